@@ -208,3 +208,30 @@ def event_weighted(readings: DataFrame, start, interval="1h", *, end=None, keys=
                  F.stddev_samp("value").alias("std"), F.count(F.lit(1)).alias("n"))
             .select(*keys, F.timestamp_micros(F.lit(lo) + F.col("_k") * F.lit(interval_us)).alias("bucket_ts"),
                     "avg", "min", "max", "std", "n"))
+
+
+def state_durations(readings: DataFrame, start, end, interval="1d", *, chunk="1h", keys=KEYS) -> DataFrame:
+    """Time each tag holds each state text per bucket.
+
+    A good sample (flagged good with a state text) holds its ``value_str`` until
+    the tag's next sample; the last one until ``end``. Returns keys,
+    ``bucket_ts``, ``state`` and ``held_us``.
+    """
+    interval_us = interval_micros(interval)
+    _, chunk_us = _plan_grain(interval_us, chunk)
+    good = F.coalesce(F.col("is_good"), F.lit(False)) & F.col("value_str").isNotNull()
+    seq = sample_sequence(readings, lo=_lit_us(start), hi=_lit_us(end), chunk_us=chunk_us, keys=keys,
+                          value="value_str", good=good, scan_hi=end)
+    t, lo, hi = F.col("_t"), F.col("_lo"), F.col("_hi")
+    s0 = F.greatest(t, lo)
+    s1 = F.least(F.coalesce(F.col("_next_t"), hi), hi)
+    segs = seq.where(F.col("_good") & (s0 < s1)).withColumn("_s0", s0).withColumn("_s1", s1)
+    k = F.explode(F.sequence(floor_div(F.col("_s0") - lo, interval_us),
+                             floor_div(F.col("_s1") - F.lit(1) - lo, interval_us)))
+    p = segs.withColumn("_k", k)
+    bstart = lo + F.col("_k") * F.lit(interval_us)
+    w = F.least(F.col("_s1"), bstart + F.lit(interval_us)) - F.greatest(F.col("_s0"), bstart)
+    p = p.select(*keys, "_lo", "_k", F.col("_v").alias("state"), w.alias("_w"))
+    out = p.groupBy(*keys, "_lo", "_k", "state").agg(F.sum("_w").alias("held_us"))
+    return out.select(*keys, F.timestamp_micros(F.col("_lo") + F.col("_k") * F.lit(interval_us)).alias("bucket_ts"),
+                      "state", F.col("held_us").cast("double").alias("held_us"))
