@@ -145,7 +145,7 @@ def summarize(readings: DataFrame, start=None, end=None, interval="1h", *, metho
     if bounds is not None:
         b = bounds.select(*keys, F.unix_micros("range_start").alias("_blo"),
                           F.unix_micros("range_end").alias("_bhi"))
-        r = r.join(b, on=list(keys), how="inner")
+        r = r.join(b, on=[k for k in keys if k in readings.columns], how="inner")
         lo, hi = F.col("_blo"), F.col("_bhi")
     else:
         lo, hi = _lit_us(start), _lit_us(end)
