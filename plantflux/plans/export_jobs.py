@@ -7,14 +7,19 @@ jobs return the long rows that the files hold; ``run_export`` in
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflux.functions.tagfuncs import trim_tag
-from plantflux.functions.timefuncs import export_cutoff, floor_div, instant_micros, interval_micros
+from plantflux.functions.timefuncs import export_cutoff, floor_div, instant_micros, interval_micros, to_datetime
 from plantflux.operators import channels as ch
 from plantflux.operators import incremental as inc
 from plantflux.plans import exports as ex
+from plantflux.plans.stream_jobs import new_state_dir
+from plantflux.sinks import files
 from plantflux.sources import tables
 
 # The run every export report is planned for: as of the end of the two weeks, UTC.
@@ -155,3 +160,100 @@ def late_data_rewind(spark: SparkSession, folder: str) -> DataFrame:
     k = floor_div(F.unix_micros("first_late_ts") - F.lit(anchor), step)
     rewind = F.timestamp_micros(F.lit(anchor) + k * F.lit(step) - F.lit(step))
     return agg.select("export", "plant", "tag", "late_rows", "first_late_ts", rewind.alias("rewind_to"))
+
+
+# Daily replay: runs on 2024-03-02 .. 2024-03-15, each as of midnight.
+REPLAY_FIRST, REPLAY_RUNS = "2024-03-01 00:00:00", 14
+
+
+def replay_daily_runs(spark: SparkSession, folder: str, spec: ex.ExportSpec, first, runs: int,
+                      state_dir: str) -> DataFrame:
+    """Run an export once a day, each run seeing only rows received before it, chaining checkpoints.
+
+    Run ``r`` uses ``as_of = first + r days``; its checkpoint snapshot is the next
+    run's input. Returns every exported bucket once with the run that exported it.
+    """
+    readings, cells = tables.readings(spark, folder), tables.cells(spark, folder)
+    catalog, tag_map = tables.tag_catalog(spark, folder), tables.tag_map(spark, folder)
+    cps = tables.checkpoints(spark, folder)
+    out = os.path.join(state_dir, "exported")
+    first_dt = to_datetime(first)
+    for r in range(1, runs + 1):
+        as_of = first_dt + dt.timedelta(days=r)
+        seen = readings.where(F.col("received_at") < F.lit(as_of))
+        run = ex.run_export(spark, seen, cells, catalog, cps, tag_map, spec, as_of,
+                            state_dir=os.path.join(state_dir, "export"), copy=None, run_ts=as_of)
+        (run.values.where(F.col("statistic") == spec.statistics[0])
+         .select("plant", "tag", "bucket_ts", F.lit(r).alias("run_no"), "value")
+         .write.mode("append").parquet(out))
+        cps = run.checkpoints
+    return spark.read.parquet(out)
+
+
+def daily_catch_up_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The solar export run once a day over two weeks, each run seeing only rows received before it."""
+    state = new_state_dir(spark, "daily-runs")
+    return replay_daily_runs(spark, folder, ex.SOLAR, REPLAY_FIRST, REPLAY_RUNS, state)
+
+
+def publish_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the solar export files and deliver them with bounded retries; the per-file audit."""
+    state = new_state_dir(spark, "publish")
+    run = ex.run_export(spark, tables.readings(spark, folder), tables.cells(spark, folder),
+                        tables.tag_catalog(spark, folder), tables.checkpoints(spark, folder),
+                        tables.tag_map(spark, folder), ex.SOLAR, AS_OF, state_dir=state,
+                        copy=files.folder_publisher(os.path.join(state, "delivered")), run_ts=RUN_TS)
+    return run.audit
+
+
+# Which exports a run executes, in order, and whether files and logs are transferred.
+DEFAULT_SETTINGS = {"solar": True, "tracker": True, "turbines": True, "wind_plant": True, "battery": True,
+                    "transfer": True}
+
+
+def run_enabled_exports(spark: SparkSession, folder: str, settings: dict | None = None) -> DataFrame:
+    """Run the enabled exports in turn, each starting from the previous one's checkpoints, then ship the
+    log folder. Returns the manifests of all runs and the shipped log archive."""
+    cfg = dict(DEFAULT_SETTINGS, **(settings or {}))
+    state = new_state_dir(spark, "exports")
+    dest = os.path.join(state, "delivered")
+    copy = files.folder_publisher(dest) if cfg["transfer"] else None
+    readings, cells = tables.readings(spark, folder), tables.cells(spark, folder)
+    catalog, tag_map = tables.tag_catalog(spark, folder), tables.tag_map(spark, folder)
+    cps = tables.checkpoints(spark, folder)
+    manifests = []
+    for key, spec in ex.SPECS.items():
+        if not cfg.get(key):
+            continue
+        run = ex.run_export(spark, readings, cells, catalog, cps, tag_map, spec, AS_OF,
+                            state_dir=os.path.join(state, key), copy=copy, run_ts=RUN_TS)
+        manifests.append(run.manifest.join(run.audit.select("file", "delivered"), on="file", how="left")
+                         .withColumn("run", F.lit(key)))
+        cps = run.checkpoints
+    shipped = ship_logs(spark, cps, os.path.join(state, "logs"), dest if cfg["transfer"] else None)
+    out = manifests[0] if manifests else None
+    for m in manifests[1:]:
+        out = out.unionByName(m)
+    log_row = shipped.select(F.lit("logs").alias("run"), "file", "delivered")
+    if out is None:
+        return log_row
+    return out.select("run", "file", "delivered").unionByName(log_row)
+
+
+def ship_logs(spark: SparkSession, checkpoints: DataFrame, log_dir: str, destination: str | None) -> DataFrame:
+    """Write the progress log as headed CSV per export, zip the log folder and deliver the archive."""
+    snapshot = inc.effective_checkpoints(checkpoints)
+    files.write_report(snapshot, os.path.join(log_dir, "progress"), partition_by="export")
+    archive = files.zip_folder(log_dir, os.path.join(os.path.dirname(log_dir), "logs.zip"))
+    delivered = False
+    if destination is not None:
+        files.folder_publisher(destination)(archive)
+        delivered = True
+    return spark.createDataFrame([(os.path.basename(archive), delivered)], "file string, delivered boolean")
+
+
+def ship_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Zip the whole log folder (the progress log) and deliver it when transfer is on."""
+    state = new_state_dir(spark, "logs")
+    return ship_logs(spark, tables.checkpoints(spark, folder), os.path.join(state, "logs"),
+                     os.path.join(state, "delivered"))

@@ -36,27 +36,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for stream state and lineage cuts.
+    """The shared folder for stream state, run folders and lineage cuts.
 
     The cluster names it in ``spark.checkpoint.dir``; only when that is unset
     (a local session) does the library pick a fresh folder of its own.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    current = sc.getCheckpointDir()
     if current:
         return current
-    folder = tempfile.mkdtemp(prefix="plantflux-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
-    return folder
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new sub-folder of the shared checkpoint folder for one run's files."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, name)
-    os.makedirs(path, exist_ok=True) if "://" not in base else None
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="plantflux-ckpt-"))
+    return sc.getCheckpointDir()
