@@ -35,7 +35,7 @@ def _csv_bytes(pdf: pd.DataFrame) -> bytes:
     wide.index = pd.to_datetime(wide.index).strftime("%Y-%m-%d %H:%M:%S")
     wide.index.name = "timestamp"
     buf = io.StringIO()
-    wide.to_csv(buf, float_format="%.10g")
+    wide.to_csv(buf)
     return buf.getvalue().encode("utf-8")
 
 

@@ -11,8 +11,9 @@ from plantflux.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", shuffle_partitions=4)
+def spark(tmp_path_factory):
+    ckpt = str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session("local[4]", shuffle_partitions=4, extra={"spark.checkpoint.dir": ckpt})
     yield session
     session.stop()
 
@@ -26,6 +27,16 @@ def data_root() -> str:
     return root
 
 
+@pytest.fixture(scope="session")
+def small_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def mid_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
 def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
 
@@ -44,3 +55,16 @@ def make_readings(spark, rows):
         t = ts(when)
         out.append(("S1", tag, t, value, value_str, good, seq, t))
     return spark.createDataFrame(out, READING_SCHEMA)
+
+
+CELL_SCHEMA = "source string, sheet string, row_no int, col_no int, text string"
+
+
+def make_cells(spark, source, sheet, grid):
+    """Cells from a list of rows (lists of texts; None leaves the cell out)."""
+    rows = []
+    for r, line in enumerate(grid):
+        for c, text in enumerate(line):
+            if text is not None:
+                rows.append((source, sheet, r, c, text))
+    return spark.createDataFrame(rows, CELL_SCHEMA)
