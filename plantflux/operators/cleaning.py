@@ -20,13 +20,22 @@ def dedupe_timestamps(readings: DataFrame, keys=KEYS) -> DataFrame:
         *keys, "ts", "value", "value_str", "is_good", "seq", "received_at")
 
 
-def successive_samples(readings: DataFrame, *, chunk="1h", keys=KEYS, payload=()) -> DataFrame:
-    """Kept samples (good or bad) of all time, each with its tag's next kept sample."""
-    return sample_sequence(readings, lo=F.lit(_EPOCH_US).cast("long"), hi=F.lit(_FOREVER_US).cast("long"), chunk_us=interval_micros(chunk), keys=keys,
-                           good=F.lit(True), carry_in=False, payload=payload)
+# Chunks of all-time sequences are whole hours, sized per tag.
+_CHUNK_UNIT = "1h"
 
 
-def find_gaps(readings: DataFrame, threshold="10m", *, chunk="1h", keys=KEYS) -> DataFrame:
+def successive_samples(readings: DataFrame, *, chunk=None, keys=KEYS, payload=()) -> DataFrame:
+    """Kept samples (good or bad) of all time, each with its tag's next kept sample.
+
+    ``chunk`` fixes the window chunk length; by default chunks are sized per tag.
+    """
+    return sample_sequence(readings, lo=F.lit(_EPOCH_US).cast("long"), hi=F.lit(_FOREVER_US).cast("long"),
+                           chunk_us=interval_micros(chunk) if chunk is not None else None, keys=keys,
+                           good=F.lit(True), carry_in=False, payload=payload,
+                           chunk_unit_us=interval_micros(_CHUNK_UNIT))
+
+
+def find_gaps(readings: DataFrame, threshold="10m", *, chunk=None, keys=KEYS) -> DataFrame:
     """Consecutive kept samples of a tag more than ``threshold`` apart (exactly the threshold is no gap)."""
     limit = interval_micros(threshold)
     s = successive_samples(readings, chunk=chunk, keys=keys)
@@ -36,7 +45,7 @@ def find_gaps(readings: DataFrame, threshold="10m", *, chunk="1h", keys=KEYS) ->
                        ((F.col("_next_t") - F.col("_t")) / F.lit(60e6)).alias("gap_minutes"))
 
 
-def fill_gaps(readings: DataFrame, step="10m", *, chunk="1h", keys=KEYS) -> DataFrame:
+def fill_gaps(readings: DataFrame, step="10m", *, chunk=None, keys=KEYS) -> DataFrame:
     """All kept samples plus, inside every gap longer than ``step``, grid rows copying the sample before it."""
     step_us = interval_micros(step)
     s = successive_samples(readings, chunk=chunk, keys=keys, payload=("value", "value_str"))

@@ -52,27 +52,67 @@ def chunk_micros(interval_us: int, chunk) -> int:
 
 
 def kept_samples(readings: DataFrame, keys=KEYS, payload=()) -> DataFrame:
-    """One row per ``(keys, ts)``: the lowest-``seq`` delivery (map-side combined)."""
-    fields = ["seq", "value", "value_str", "is_good", *payload]
-    fields = [f for f in dict.fromkeys(fields) if f in readings.columns]
-    first = F.min(F.struct(*[F.col(f) for f in fields])).alias("_first")
-    out = readings.groupBy(*keys, "ts").agg(first)
-    return out.select(*keys, "ts", *[F.col(f"_first.{f}").alias(f) for f in fields])
+    """One row per ``(keys, ts)``: the lowest-``seq`` delivery (map-side combined).
+
+    Rows sharing a ``seq`` are copies, so ``min_by`` over ``seq`` picks one
+    delivery consistently for every field; with numeric fields only the
+    aggregation stays hash-based.
+    """
+    fields = ["value", "value_str", "is_good", *payload]
+    fields = [f for f in dict.fromkeys(fields) if f in readings.columns and f != "seq"]
+    picked = [F.min_by(F.col(f), F.col("seq")).alias(f) for f in fields]
+    out = readings.groupBy(*keys, "ts").agg(F.min("seq").alias("seq"), *picked)
+    return out.select(*keys, "ts", "seq", *fields)
+
+
+def order_key(t: Column, seq: Column, latest_first: bool = False) -> Column:
+    """An exact single-value ordering of (time, seq): ``min`` picks the earliest time, lowest seq;
+    with ``latest_first``, ``max`` picks the latest time, lowest seq.
+
+    A decimal keeps aggregation hash-based (struct keys force sort-based aggregation).
+    """
+    scaled = t.cast("decimal(38,0)") * F.lit(10 ** 18).cast("decimal(38,0)")
+    return scaled - seq.cast("decimal(38,0)") if latest_first else scaled + seq.cast("decimal(38,0)")
+
+
+# Most rows one (tag, chunk) window group may hold when chunks are sized per tag.
+MAX_CHUNK_ROWS = 2_000_000
+
+
+def chunk_lengths(inside: DataFrame, keys, unit_us: int, max_rows: int) -> DataFrame:
+    """Per tag, a chunk length (a multiple of ``unit_us``) so a chunk holds about ``max_rows`` rows.
+
+    Sparse tags get one chunk over their whole range; a dense tag is cut finer.
+    The count is a map-side-combined aggregate over the tag's rows in range.
+    """
+    stats = inside.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("_hi") - F.col("_lo")).alias("_span"))
+    units = F.greatest(F.lit(1), F.ceil(F.col("_span") / F.lit(unit_us)))
+    per = F.greatest(F.lit(1), F.floor(units * F.lit(max_rows) / F.col("_n")))
+    return stats.select(*keys, (F.least(per, units) * F.lit(unit_us)).cast("long").alias("_chunk_us"))
 
 
-def sample_sequence(readings: DataFrame, *, lo, hi, chunk_us: int, keys=KEYS, value: str = "value",
+def sample_sequence(readings: DataFrame, *, lo, hi, chunk_us: int | None = None, keys=KEYS, value: str = "value",
                     good: Column | None = None, payload=(), carry_in: bool = True, look_ahead: bool = False,
-                    lookback_us: int | None = None, scan_lo=None, scan_hi=None) -> DataFrame:
+                    lookback_us: int | None = None, scan_lo=None, scan_hi=None, chunk_unit_us: int | None = None,
+                    max_chunk_rows: int = MAX_CHUNK_ROWS) -> DataFrame:
     """Kept samples in ``[lo, hi)`` with carry-in and look-ahead, each with its successor.
 
     ``lo``/``hi`` are Columns of epoch microseconds (literals or per-tag columns
     already present on ``readings``). ``scan_lo``/``scan_hi`` are optional
     instants used as literal filters so the Parquet scan prunes row groups.
 
+    Chunks are ``chunk_us`` long, or, when that is None, sized per tag as a
+    multiple of ``chunk_unit_us`` holding about ``max_chunk_rows`` rows.
+
     Output columns: keys, ``_t`` (µs), ``seq``, ``_v`` (the value column),
-    ``_good``, payload columns, ``_chunk``, ``_ref`` (first good value of the
-    chunk), ``_next_t``, ``_next_v``, ``_next_good``, ``_next_chunk``, ``_next_ref``,
-    plus ``_lo``/``_hi``.
+    ``_good``, payload columns, ``_chunk``, ``_chunk_us``, ``_ref`` (first good
+    value of the chunk), ``_next_t``, ``_next_v``, ``_next_good``,
+    ``_next_chunk``, ``_next_ref``, plus ``_lo``/``_hi``.
+
+    One exchange by ``(keys, chunk)`` feeds a single sort and two window passes
+    (first-delivery filter, then successor). The successor of a chunk's last
+    sample comes from a per-chunk table built by a map-side-combined aggregate
+    over the same rows, so the windows run once.
     """
     good_col = good if good is not None else good_value("is_good", value)
     base = (readings
@@ -97,46 +137,48 @@ def sample_sequence(readings: DataFrame, *, lo, hi, chunk_us: int, keys=KEYS, va
         before = base.where(F.col("_t") < F.col("_lo"))
         if lookback_us is not None:
             before = before.where(F.col("_t") >= F.col("_lo") - F.lit(lookback_us))
-        latest = F.max(F.struct(F.col("_t"), (-F.col("seq")).alias("_nseq"), *[F.col(c) for c in carried],
-                                F.col("_lo"), F.col("_hi"))).alias("_m")
-        before = before.groupBy(*keys).agg(latest).select(
-            *keys, "_m._t", (-F.col("_m._nseq")).alias("seq"), *[F.col(f"_m.{c}").alias(c) for c in carried],
-            "_m._lo", "_m._hi")
+        key = order_key(F.col("_t"), F.col("seq"), latest_first=True)
+        picked = [F.max_by(F.col(c), key).alias(c) for c in ("_t", "seq", *carried)]
+        before = before.groupBy(*keys, "_lo", "_hi").agg(*picked)
         parts.append(before.select(*cols))
     if look_ahead:
         after = base.where(F.col("_t") >= F.col("_hi"))
-        earliest = F.min(F.struct(F.col("_t"), F.col("seq"), *[F.col(c) for c in carried],
-                                  F.col("_lo"), F.col("_hi"))).alias("_m")
-        after = after.groupBy(*keys).agg(earliest).select(*keys, "_m.*")
+        key = order_key(F.col("_t"), F.col("seq"))
+        picked = [F.min_by(F.col(c), key).alias(c) for c in ("_t", "seq", *carried)]
+        after = after.groupBy(*keys, "_lo", "_hi").agg(*picked)
         parts.append(after.select(*cols))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
+    if chunk_us is not None:
+        rows = rows.withColumn("_chunk_us", F.lit(chunk_us).cast("long"))
+    else:
+        sizes = chunk_lengths(inside, keys, chunk_unit_us, max_chunk_rows)
+        rows = rows.join(sizes, on=list(keys), how="left").withColumn(
+            "_chunk_us", F.coalesce(F.col("_chunk_us"), F.lit(chunk_unit_us).cast("long")))
+    rows = rows.withColumn("_chunk", floor_div(F.col("_t") - F.col("_lo"), F.col("_chunk_us")))
+
+    # Per tag and chunk: the first kept sample and the first good value (both by time, then seq).
+    first_key = order_key(F.col("_t"), F.col("seq"))
+    per_chunk = rows.groupBy(*keys, "_chunk").agg(
+        F.min("_t").alias("_f_t"), F.min_by("_v", first_key).alias("_f_v"),
+        F.min_by("_good", first_key).alias("_f_good"),
+        F.min_by("_v", F.when(F.col("_good"), first_key)).alias("_cref"))
+    wc = Window.partitionBy(*keys).orderBy("_chunk")
+    stitch = per_chunk.select(
+        *keys, "_chunk", F.col("_cref").alias("_ref"),
+        F.lead("_f_t").over(wc).alias("_s_t"), F.lead("_f_v").over(wc).alias("_s_v"),
+        F.lead("_f_good").over(wc).alias("_s_good"), F.lead("_cref").over(wc).alias("_s_ref"),
+        F.lead("_chunk").over(wc).alias("_s_chunk"))
 
-    rows = rows.withColumn("_chunk", floor_div(F.col("_t") - F.col("_lo"), chunk_us))
     w = Window.partitionBy(*keys, "_chunk").orderBy("_t", "seq")
     rows = (rows.withColumn("_prev_t", F.lag("_t").over(w))
             .where(F.col("_prev_t").isNull() | (F.col("_prev_t") != F.col("_t")))
             .drop("_prev_t"))
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = (rows
             .withColumn("_next_t", F.lead("_t").over(w))
             .withColumn("_next_v", F.lead("_v").over(w))
-            .withColumn("_next_good", F.lead("_good").over(w))
-            .withColumn("_ref", F.first(F.when(F.col("_good"), F.col("_v")), ignorenulls=True).over(whole)))
-
-    # Per tag and chunk: its first sample, then the next non-empty chunk's first sample.
-    per_chunk = (rows.groupBy(*keys, "_chunk")
-                 .agg(F.min(F.struct("_t", "_v", "_good")).alias("_f"), F.max("_ref").alias("_cref")))
-    wc = Window.partitionBy(*keys).orderBy("_chunk")
-    stitch = per_chunk.select(
-        *keys, "_chunk",
-        F.lead("_f").over(wc).alias("_nf"),
-        F.lead("_cref").over(wc).alias("_s_ref"),
-        F.lead("_chunk").over(wc).alias("_s_chunk"))
-    stitch = stitch.where(F.col("_nf").isNotNull()).select(
-        *keys, "_chunk", F.col("_nf._t").alias("_s_t"), F.col("_nf._v").alias("_s_v"),
-        F.col("_nf._good").alias("_s_good"), "_s_ref", "_s_chunk")
+            .withColumn("_next_good", F.lead("_good").over(w)))
 
     joined = rows.join(stitch, on=[*keys, "_chunk"], how="left")
     tail = F.col("_next_t").isNull()

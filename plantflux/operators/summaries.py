@@ -34,9 +34,14 @@ def _lit_us(value) -> Column:
     return F.lit(instant_micros(value)).cast("long")
 
 
-def _plan_grain(interval_us: int, chunk) -> tuple[int, int]:
-    """Sub-bucket length and chunk length: sub divides the interval and the chunk is a multiple of sub."""
-    target = interval_micros(chunk)
+# Buckets longer than this are built from sub-buckets so a dense tag can be cut finer than one bucket.
+MAX_SUB_BUCKET = "1d"
+
+
+def _plan_grain(interval_us: int, chunk) -> tuple[int, int | None]:
+    """Sub-bucket length (divides the interval) and a fixed chunk length (a multiple of it), or None
+    for chunks sized per tag."""
+    target = interval_micros(chunk if chunk is not None else MAX_SUB_BUCKET)
     if interval_us <= target:
         sub = interval_us
     else:
@@ -44,11 +49,12 @@ def _plan_grain(interval_us: int, chunk) -> tuple[int, int]:
         while interval_us % n:
             n += 1
         sub = interval_us // n
-    chunk_us = sub * max(1, round(target / sub))
-    return sub, chunk_us
+    if chunk is None:
+        return sub, None
+    return sub, sub * max(1, round(target / sub))
 
 
-def pieces(seq: DataFrame, *, interval_us: int, chunk_us: int, method: str = "step", max_hold_us: int | None = None,
+def pieces(seq: DataFrame, *, interval_us: int, method: str = "step", max_hold_us: int | None = None,
            where: Column | None = None, counts: bool = False, keys=KEYS) -> DataFrame:
     """Cut each sample's held segment at bucket edges.
 
@@ -85,7 +91,7 @@ def pieces(seq: DataFrame, *, interval_us: int, chunk_us: int, method: str = "st
     bstart = lo + F.col("_k") * F.lit(interval_us)
     p0 = F.greatest(F.col("_s0"), bstart)
     p1 = F.least(F.col("_s1"), bstart + F.lit(interval_us))
-    bchunk = floor_div(F.col("_k") * F.lit(interval_us), chunk_us)
+    bchunk = floor_div(F.col("_k") * F.lit(interval_us), F.col("_chunk_us"))
     ref = (F.when(bchunk == F.col("_chunk"), F.col("_ref"))
            .when(bchunk == F.col("_next_chunk"), F.coalesce(F.col("_next_ref"), F.col("_v")))
            .otherwise(F.col("_v")))
@@ -124,7 +130,7 @@ def _finish(df: DataFrame) -> DataFrame:
 
 
 def summarize(readings: DataFrame, start=None, end=None, interval="1h", *, method: str = "step",
-              label: str = "start", max_hold=None, chunk="1h", where: Column | None = None,
+              label: str = "start", max_hold=None, chunk=None, where: Column | None = None,
               counts: bool = False, bounds: DataFrame | None = None, keys=KEYS,
               keep_empty: bool = False) -> DataFrame:
     """Time-weighted statistics per ``(keys, bucket)``.
@@ -150,8 +156,9 @@ def summarize(readings: DataFrame, start=None, end=None, interval="1h", *, metho
     else:
         lo, hi = _lit_us(start), _lit_us(end)
     seq = sample_sequence(r, lo=lo, hi=hi, chunk_us=chunk_us, keys=keys, look_ahead=(method == "linear"),
-                          lookback_us=max_hold_us, scan_hi=end if method != "linear" else None)
-    p = pieces(seq, interval_us=sub_us, chunk_us=chunk_us, method=method, max_hold_us=max_hold_us,
+                          lookback_us=max_hold_us, scan_hi=end if method != "linear" else None,
+                          chunk_unit_us=sub_us)
+    p = pieces(seq, interval_us=sub_us, method=method, max_hold_us=max_hold_us,
                where=where, counts=counts, keys=keys)
     level1 = _finish(_moments(p, [*keys, "_lo", "_k"]))
     if sub_us == interval_us:
@@ -210,7 +217,7 @@ def event_weighted(readings: DataFrame, start, interval="1h", *, end=None, keys=
                     "avg", "min", "max", "std", "n"))
 
 
-def state_durations(readings: DataFrame, start, end, interval="1d", *, chunk="1h", keys=KEYS) -> DataFrame:
+def state_durations(readings: DataFrame, start, end, interval="1d", *, chunk=None, keys=KEYS) -> DataFrame:
     """Time each tag holds each state text per bucket.
 
     A good sample (flagged good with a state text) holds its ``value_str`` until
@@ -221,7 +228,7 @@ def state_durations(readings: DataFrame, start, end, interval="1d", *, chunk="1h
     _, chunk_us = _plan_grain(interval_us, chunk)
     good = F.coalesce(F.col("is_good"), F.lit(False)) & F.col("value_str").isNotNull()
     seq = sample_sequence(readings, lo=_lit_us(start), hi=_lit_us(end), chunk_us=chunk_us, keys=keys,
-                          value="value_str", good=good, scan_hi=end)
+                          value="value_str", good=good, scan_hi=end, chunk_unit_us=interval_us)
     t, lo, hi = F.col("_t"), F.col("_lo"), F.col("_hi")
     s0 = F.greatest(t, lo)
     s1 = F.least(F.coalesce(F.col("_next_t"), hi), hi)

@@ -170,7 +170,7 @@ def export_layout(tags: DataFrame, spec: ExportSpec, cutoff, tag_map: DataFrame
 
 
 def export_frame(readings: DataFrame, cells: DataFrame, catalog: DataFrame, checkpoints: DataFrame,
-                 tag_map: DataFrame | None, spec: ExportSpec, as_of, *, chunk="1h") -> DataFrame:
+                 tag_map: DataFrame | None, spec: ExportSpec, as_of, *, chunk=None) -> DataFrame:
     """The long export: one row per (plant, tag, statistic, bucket) from each tag's start to the cutoff.
 
     Columns: export, plant, asset, server, tag, source_name, statistic, file,
