@@ -77,17 +77,20 @@ def order_key(t: Column, seq: Column, latest_first: bool = False) -> Column:
 
 # Most rows one (tag, chunk) window group may hold when chunks are sized per tag.
 MAX_CHUNK_ROWS = 2_000_000
+# Longest event-time span of one chunk: keeps the moment reference near every bucket's values.
+MAX_CHUNK_SPAN_US = 24 * 3600 * 1_000_000
 
 
 def chunk_lengths(inside: DataFrame, keys, unit_us: int, max_rows: int) -> DataFrame:
     """Per tag, a chunk length (a multiple of ``unit_us``) so a chunk holds about ``max_rows`` rows.
 
-    Sparse tags get one chunk over their whole range; a dense tag is cut finer.
-    The count is a map-side-combined aggregate over the tag's rows in range.
+    Sparse tags get chunks of up to a day; a dense tag is cut finer. The count
+    is a map-side-combined aggregate over the tag's rows in range.
     """
-    stats = inside.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(F.col("_hi") - F.col("_lo")).alias("_span"))
-    units = F.greatest(F.lit(1), F.ceil(F.col("_span") / F.lit(unit_us)))
-    per = F.greatest(F.lit(1), F.floor(units * F.lit(max_rows) / F.col("_n")))
+    stats = inside.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                      F.max(F.col("_hi") - F.col("_lo")).alias("_span"))
+    units = F.greatest(F.lit(1), F.ceil(F.least(F.col("_span"), F.lit(MAX_CHUNK_SPAN_US)) / F.lit(unit_us)))
+    per = F.greatest(F.lit(1), F.floor(F.ceil(F.col("_span") / F.lit(unit_us)) * F.lit(max_rows) / F.col("_n")))
     return stats.select(*keys, (F.least(per, units) * F.lit(unit_us)).cast("long").alias("_chunk_us"))
 
 

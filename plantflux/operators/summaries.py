@@ -124,6 +124,7 @@ def _finish(df: DataFrame) -> DataFrame:
     W = F.col("_W")
     mean = F.col("_ref") + F.col("_M1") / W
     var = F.greatest(F.col("_M2") / W - (F.col("_M1") / W) * (F.col("_M1") / W), F.lit(0.0))
+    var = F.when(F.col("min") == F.col("max"), F.lit(0.0)).otherwise(var)
     return (df.withColumn("avg", F.when(W > 0, mean))
             .withColumn("var", F.when(W > 0, var))
             .withColumn("covered", F.coalesce(W, F.lit(0.0))))
@@ -176,7 +177,9 @@ def summarize(readings: DataFrame, start=None, end=None, interval="1h", *, metho
             F.sum(F.when(F.col("_W") > 0, F.col("covered") * (F.col("var") + dev * dev))).alias("_S"),
             F.min("min").alias("min"), F.max("max").alias("max"),
             F.sum("n_good").cast("long").alias("n_good"), F.sum("n_bad").cast("long").alias("n_bad"))
-        out = (out.withColumn("var", F.when(F.col("_W") > 0, F.greatest(F.col("_S") / F.col("_W"), F.lit(0.0))))
+        flat = F.col("min") == F.col("max")
+        out = (out.withColumn("var", F.when(F.col("_W") > 0, F.when(flat, F.lit(0.0)).otherwise(
+            F.greatest(F.col("_S") / F.col("_W"), F.lit(0.0)))))
                .withColumn("avg", F.when(F.col("_W") > 0, F.col("avg")))
                .withColumn("covered", F.coalesce(F.col("_W"), F.lit(0.0))))
     if not keep_empty:

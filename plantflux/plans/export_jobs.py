@@ -17,6 +17,7 @@ from plantflux.functions.tagfuncs import trim_tag
 from plantflux.functions.timefuncs import export_cutoff, floor_div, instant_micros, interval_micros, to_datetime
 from plantflux.operators import channels as ch
 from plantflux.operators import incremental as inc
+from plantflux.operators import reshape
 from plantflux.plans import exports as ex
 from plantflux.plans.stream_jobs import new_state_dir
 from plantflux.sinks import files
@@ -257,3 +258,30 @@ def ship_log_folder(spark: SparkSession, folder: str) -> DataFrame:
     state = new_state_dir(spark, "logs")
     return ship_logs(spark, tables.checkpoints(spark, folder), os.path.join(state, "logs"),
                      os.path.join(state, "delivered"))
+
+
+def _widen(v: DataFrame) -> DataFrame:
+    n = v.agg(F.max("ordinal").alias("n")).first()["n"] or 1
+    return reshape.to_wide(v, file_cols=("file",), max_columns=int(n))
+
+
+def to_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Solar export rows widened: one row per file and timestamp, column ``k`` holding the file's k-th tag
+    in channel-list order (names come from the same ordinals)."""
+    return _widen(ex.export_values(spark, folder, ex.SOLAR, AS_OF))
+
+
+def align_outer(spark: SparkSession, folder: str) -> DataFrame:
+    """Every turbine's statistic series aligned on timestamp: one row per turbine file and timestamp."""
+    return _widen(ex.export_values(spark, folder, ex.TURBINES, AS_OF))
+
+
+def unknown_export_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed tags of every export that the catalog does not hold on their server, per export and server."""
+    cells, catalog = tables.cells(spark, folder), tables.tag_catalog(spark, folder)
+    out = None
+    for key, spec in ex.SPECS.items():
+        u = ex.unknown_tags(cells, catalog, spec).select(F.lit(key).alias("export"), "server", "plant",
+                                                         F.col("source_name").alias("tag"))
+        out = u if out is None else out.unionByName(u)
+    return out.distinct()
