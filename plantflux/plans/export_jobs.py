@@ -178,12 +178,13 @@ def replay_daily_runs(spark: SparkSession, folder: str, spec: ex.ExportSpec, fir
     catalog, tag_map = tables.tag_catalog(spark, folder), tables.tag_map(spark, folder)
     cps = tables.checkpoints(spark, folder)
     out = os.path.join(state_dir, "exported")
+    listed = ex.saved_listed_tags(spark, cells, catalog, spec, os.path.join(state_dir, "listed"))
     first_dt = to_datetime(first)
     for r in range(1, runs + 1):
         as_of = first_dt + dt.timedelta(days=r)
         seen = readings.where(F.col("received_at") < F.lit(as_of))
         run = ex.run_export(spark, seen, cells, catalog, cps, tag_map, spec, as_of,
-                            state_dir=os.path.join(state_dir, "export"), copy=None, run_ts=as_of)
+                            state_dir=os.path.join(state_dir, "export"), copy=None, run_ts=as_of, listed=listed)
         (run.values.where(F.col("statistic") == spec.statistics[0])
          .select("plant", "tag", "bucket_ts", F.lit(r).alias("run_no"), "value")
          .write.mode("append").parquet(out))
@@ -285,3 +286,19 @@ def unknown_export_tags(spark: SparkSession, folder: str) -> DataFrame:
                                                          F.col("source_name").alias("tag"))
         out = u if out is None else out.unionByName(u)
     return out.distinct()
+
+
+LATE_DATA_REWIND_SQL = f"""
+WITH ck AS (
+  SELECT export, regexp_replace(plant, '^[ \\t]+|[ \\t]+$', '', 'g') AS plant,
+         regexp_replace(tag, '^[ \\t]+|[ \\t]+$', '', 'g') AS tag, last_ts, run_ts
+  FROM checkpoints WHERE last_ts IS NOT NULL),
+e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY export, plant, tag
+                                                 ORDER BY last_ts DESC, run_ts DESC) AS rn FROM ck) WHERE rn = 1),
+late AS (SELECT e.export, e.plant, e.tag, r.seq, r.ts FROM readings r JOIN e ON r.tag = e.tag
+         WHERE epoch_us(r.ts) < epoch_us(e.last_ts) + {interval_micros(SOLAR_INTERVAL)} AND r.received_at > e.run_ts)
+SELECT export, plant, tag, count(DISTINCT seq) AS late_rows, min(ts) AS first_late_ts,
+       make_timestamp({instant_micros(REWIND_ANCHOR)}
+         + ((epoch_us(min(ts)) - {instant_micros(REWIND_ANCHOR)}) // {interval_micros(SOLAR_INTERVAL)})
+         * {interval_micros(SOLAR_INTERVAL)} - {interval_micros(SOLAR_INTERVAL)}) AS rewind_to
+FROM late GROUP BY ALL"""

@@ -99,9 +99,15 @@ def unknown_tags(cells: DataFrame, catalog: DataFrame, spec: ExportSpec) -> Data
     return t.where(F.col("tag").isNull()).select("plant", "server", "source_name")
 
 
-def planned_tags(cells: DataFrame, catalog: DataFrame, checkpoints: DataFrame, spec: ExportSpec, cutoff) -> DataFrame:
-    """Known export tags with their start (checkpoint + interval, else start date) and batch."""
-    t = listed_export_tags(cells, catalog, spec).where(F.col("tag").isNotNull())
+def planned_tags(cells: DataFrame, catalog: DataFrame, checkpoints: DataFrame, spec: ExportSpec, cutoff,
+                 listed: DataFrame | None = None) -> DataFrame:
+    """Known export tags with their start (checkpoint + interval, else start date) and batch.
+
+    ``listed`` may carry a saved ``listed_export_tags`` result, so repeated runs
+    over the same channel lists do not normalise the workbooks again.
+    """
+    t = listed if listed is not None else listed_export_tags(cells, catalog, spec)
+    t = t.where(F.col("tag").isNotNull())
     step = interval_micros(spec.interval)
     ck = inc.effective_checkpoints(checkpoints, spec.name).select("plant", "tag", "last_ts")
     t = t.join(ck, on=["plant", "tag"], how="left")
@@ -170,7 +176,8 @@ def export_layout(tags: DataFrame, spec: ExportSpec, cutoff, tag_map: DataFrame
 
 
 def export_frame(readings: DataFrame, cells: DataFrame, catalog: DataFrame, checkpoints: DataFrame,
-                 tag_map: DataFrame | None, spec: ExportSpec, as_of, *, chunk=None) -> DataFrame:
+                 tag_map: DataFrame | None, spec: ExportSpec, as_of, *, chunk=None,
+                 listed: DataFrame | None = None) -> DataFrame:
     """The long export: one row per (plant, tag, statistic, bucket) from each tag's start to the cutoff.
 
     Columns: export, plant, asset, server, tag, source_name, statistic, file,
@@ -181,7 +188,7 @@ def export_frame(readings: DataFrame, cells: DataFrame, catalog: DataFrame, chec
     step = interval_micros(spec.interval)
     span = spec.max_days * MICROS_PER_DAY
     cut_us = instant_micros(cutoff)
-    tags = planned_tags(cells, catalog, checkpoints, spec, cutoff)
+    tags = planned_tags(cells, catalog, checkpoints, spec, cutoff, listed)
     layout = export_layout(tags, spec, cutoff, tag_map)
     bounds = tags.select("plant", "server", "tag", F.col("start").alias("range_start"),
                          F.lit(cutoff).alias("range_end"))
@@ -224,7 +231,7 @@ def _delivery_log(spark: SparkSession, state_dir: str) -> DataFrame:
 def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catalog: DataFrame,
                checkpoints: DataFrame, tag_map: DataFrame | None, spec: ExportSpec, as_of, *,
                state_dir: str, copy: Callable[[str], None] | None = None, run_ts=None,
-               attempts: int = 3) -> ExportRun:
+               attempts: int = 3, listed: DataFrame | None = None) -> ExportRun:
     """Write, publish and checkpoint one export run.
 
     ``state_dir`` is the export's shared folder: it keeps the delivery log and a
@@ -236,7 +243,7 @@ def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catal
     run_dir = os.path.join(state_dir, run_id)
     staging = os.path.join(run_dir, "staging")
     os.makedirs(staging, exist_ok=True)
-    long = export_frame(readings, cells, catalog, checkpoints, tag_map, spec, as_of)
+    long = export_frame(readings, cells, catalog, checkpoints, tag_map, spec, as_of, listed=listed)
     long = long.withColumn("zipped", F.lit(spec.zipped))
     done = _delivery_log(spark, state_dir).where(F.col("delivered")).select("file").distinct()
     long.write.mode("overwrite").parquet(os.path.join(run_dir, "values"))
@@ -270,3 +277,10 @@ def export_values(spark: SparkSession, folder: str, spec: ExportSpec, as_of) ->
     return export_frame(tables.readings(spark, folder), tables.cells(spark, folder),
                         tables.tag_catalog(spark, folder), tables.checkpoints(spark, folder),
                         tables.tag_map(spark, folder), spec, as_of)
+
+
+def saved_listed_tags(spark: SparkSession, cells: DataFrame, catalog: DataFrame, spec: ExportSpec,
+                      path: str) -> DataFrame:
+    """``listed_export_tags`` written once as a table under ``path`` and read back."""
+    listed_export_tags(cells, catalog, spec).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
