@@ -20,6 +20,7 @@ from plantflux.operators import incremental as inc
 from plantflux.operators import reshape
 from plantflux.plans import exports as ex
 from plantflux.plans.stream_jobs import new_state_dir
+from plantflux.session import cut_lineage
 from plantflux.sinks import files
 from plantflux.sources import tables
 
@@ -131,8 +132,8 @@ def upsert_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     cutoff = export_cutoff(AS_OF)
     cells, catalog = tables.cells(spark, folder), tables.tag_catalog(spark, folder)
     cps = tables.checkpoints(spark, folder)
-    tags = ex.planned_tags(cells, catalog, cps, ex.SOLAR, cutoff)
-    layout = ex.export_layout(tags, ex.SOLAR, cutoff, None)
+    tags = cut_lineage(ex.planned_tags(cells, catalog, cps, ex.SOLAR, cutoff))
+    layout = cut_lineage(ex.export_layout(tags, ex.SOLAR, cutoff, None))
     step = interval_micros(ex.SOLAR.interval)
     slices = layout.select(F.lit("solar").alias("export"), "plant", F.col("source_name").alias("tag"), "slice_no",
                            "file", F.timestamp_micros(F.unix_micros("slice_end") - F.lit(step)).alias("last_bucket"))

@@ -29,6 +29,7 @@ from plantflux.operators import incremental as inc
 from plantflux.operators.reshape import WIND_STATISTICS
 from plantflux.operators.summaries import summarize
 from plantflux.operators.validation import catalog_lookup
+from plantflux.session import cut_lineage
 from plantflux.sinks import files
 from plantflux.sources import tables
 from plantflux.sources.tag_map import read_tag_map
@@ -188,8 +189,8 @@ def export_frame(readings: DataFrame, cells: DataFrame, catalog: DataFrame, chec
     step = interval_micros(spec.interval)
     span = spec.max_days * MICROS_PER_DAY
     cut_us = instant_micros(cutoff)
-    tags = planned_tags(cells, catalog, checkpoints, spec, cutoff, listed)
-    layout = export_layout(tags, spec, cutoff, tag_map)
+    tags = cut_lineage(planned_tags(cells, catalog, checkpoints, spec, cutoff, listed))
+    layout = cut_lineage(export_layout(tags, spec, cutoff, tag_map))
     bounds = tags.select("plant", "server", "tag", F.col("start").alias("range_start"),
                          F.lit(cutoff).alias("range_end"))
     s = summarize(readings, end=cutoff, interval=spec.interval, bounds=bounds, keys=("plant", "server", "tag"),
@@ -248,6 +249,9 @@ def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catal
     done = _delivery_log(spark, state_dir).where(F.col("delivered")).select("file").distinct()
     long.write.mode("overwrite").parquet(os.path.join(run_dir, "values"))
     long = spark.read.parquet(os.path.join(run_dir, "values"))
+    clashes = name_collisions(long)
+    if clashes:
+        raise ValueError(f"export columns collide after renaming: {clashes}")
     todo = long.join(done, on="file", how="left_anti")
     manifest = files.write_export_files(todo, staging, os.path.join(run_dir, "manifest"))
     if copy is None:
@@ -272,6 +276,13 @@ def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catal
     return ExportRun(manifest, audit, spark.read.parquet(snap), long, run_dir)
 
 
+def name_collisions(long: DataFrame, limit: int = 20) -> list:
+    """Files where two source columns got the same name after renaming (a bounded sample of them)."""
+    per = (long.select("file", "column_name", "ordinal").distinct()
+           .groupBy("file", "column_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
+    return [(r["file"], r["column_name"]) for r in per.limit(limit).collect()]
+
+
 def export_values(spark: SparkSession, folder: str, spec: ExportSpec, as_of) -> DataFrame:
     """The long export of one spec over the tables in ``folder``."""
     return export_frame(tables.readings(spark, folder), tables.cells(spark, folder),

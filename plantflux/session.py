@@ -50,3 +50,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="plantflux-ckpt-"))
     return sc.getCheckpointDir()
+
+
+def cut_lineage(df):
+    """Materialise a (small) DataFrame in the shared checkpoint folder and return it.
+
+    Used for per-tag planning tables that several branches of a plan read, so
+    they are computed once instead of once per branch.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
