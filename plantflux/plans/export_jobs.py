@@ -228,8 +228,9 @@ def run_enabled_exports(spark: SparkSession, folder: str, settings: dict | None
     for key, spec in ex.SPECS.items():
         if not cfg.get(key):
             continue
+        listed = ex.saved_listed_tags(spark, cells, catalog, spec, os.path.join(state, key, "listed"))
         run = ex.run_export(spark, readings, cells, catalog, cps, tag_map, spec, AS_OF,
-                            state_dir=os.path.join(state, key), copy=copy, run_ts=RUN_TS)
+                            state_dir=os.path.join(state, key), copy=copy, run_ts=RUN_TS, listed=listed)
         manifests.append(run.manifest.join(run.audit.select("file", "delivered"), on="file", how="left")
                          .withColumn("run", F.lit(key)))
         cps = run.checkpoints
