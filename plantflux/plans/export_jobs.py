@@ -304,3 +304,17 @@ SELECT export, plant, tag, count(DISTINCT seq) AS late_rows, min(ts) AS first_la
          + ((epoch_us(min(ts)) - {instant_micros(REWIND_ANCHOR)}) // {interval_micros(SOLAR_INTERVAL)})
          * {interval_micros(SOLAR_INTERVAL)} - {interval_micros(SOLAR_INTERVAL)}) AS rewind_to
 FROM late GROUP BY ALL"""
+
+
+def export_file_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The files the solar run as of the cutoff would write: per file its plant, batch, slice, tag count and
+    bucket count, before any reading is summarised."""
+    cutoff = export_cutoff(AS_OF)
+    tags = cut_lineage(ex.planned_tags(tables.cells(spark, folder), tables.tag_catalog(spark, folder),
+                                       tables.checkpoints(spark, folder), ex.SOLAR, cutoff))
+    layout = ex.export_layout(tags, ex.SOLAR, cutoff, tables.tag_map(spark, folder))
+    step = interval_micros(ex.SOLAR.interval)
+    return layout.groupBy("file", "plant", "batch", "slice_start", "slice_end").agg(
+        F.count_distinct("tag").alias("n_tags"),
+        F.max(F.ceil((F.unix_micros("slice_end") - F.unix_micros("slice_start")) / F.lit(step))).cast("long")
+        .alias("n_buckets"))

@@ -153,12 +153,16 @@ def export_layout(tags: DataFrame, spec: ExportSpec, cutoff, tag_map: DataFrame
                         F.lit("_"), F.date_format("slice_start", "yyyyMMdd"), F.lit(".csv"))
         t = t.withColumn("file", name)
     else:
-        keys = ["plant", "asset", "batch", "start", "slice_no"]
+        if spec.scope == "tags":
+            t = t.withColumn("asset", F.lit(None).cast("string"))
+            keys = ["plant", "batch", "start", "slice_no"]
+        else:
+            keys = ["plant", "asset", "batch", "start", "slice_no"]
         h = t.groupBy(*keys).agg(
             F.substring(F.sha2(F.concat_ws("|", F.array_sort(F.collect_set("tag"))), 256), 1, 8).alias("_h"))
         t = t.join(h, on=keys, how="left")
         plant = F.regexp_replace(F.col("plant"), " ", "_")
-        asset = F.regexp_replace(F.coalesce(F.col("asset"), F.lit("")), "[ /\\\\]", "_")
+        asset = F.regexp_replace(F.col("asset"), "[ /\\\\]", "_")
         name = F.concat_ws("_", plant, asset, F.concat(F.lit("B"), F.lpad(F.col("batch").cast("string"), 2, "0")),
                            F.date_format("slice_start", "yyyyMMddHHmm"), F.col("_h"))
         t = t.withColumn("file", F.concat(name, F.lit(".csv.zip" if spec.zipped else ".csv"))).drop("_h")
