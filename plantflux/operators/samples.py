@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from plantflux.functions.numeric import good_value
 from plantflux.functions.timefuncs import floor_div, instant_micros, interval_micros, to_datetime
+from plantflux.session import bounded_broadcast
 
 KEYS = ("server", "tag")
 
@@ -142,31 +143,26 @@ def sample_sequence(readings: DataFrame, *, lo, hi, chunk_us: int | None = None,
         rows = rows.unionByName(p)
     first_key = order_key(F.col("_t"), F.col("seq"))
     good_key = F.when(F.col("_good"), first_key)
-    unit_us = chunk_us if chunk_us is not None else chunk_unit_us
-    # One map-side-combined pass per (tag, unit): row counts size the chunks, first samples stitch them.
-    units = rows.withColumn("_unit", floor_div(F.col("_t") - F.col("_lo"), unit_us)).groupBy(*keys, "_unit").agg(
-        F.count(F.lit(1)).alias("_n"), F.max(F.col("_hi") - F.col("_lo")).alias("_span"),
-        F.min(first_key).alias("_fk"), F.min("_t").alias("_f_t"), F.min_by("_v", first_key).alias("_f_v"),
-        F.min_by("_good", first_key).alias("_f_good"), F.min(good_key).alias("_gk"),
-        F.min_by("_v", good_key).alias("_cref"))
     if chunk_us is not None:
-        sizes = units.select(*keys).distinct().withColumn("_chunk_us", F.lit(chunk_us).cast("long"))
+        rows = rows.withColumn("_chunk_us", F.lit(chunk_us).cast("long"))
     else:
-        per_tag = units.groupBy(*keys).agg(F.sum("_n").alias("_n"), F.max("_span").alias("_span"))
+        # Chunk length per tag from a map-side-combined row count; the table has one row per tag.
+        unit_us = chunk_unit_us
+        per_tag = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                          F.max(F.col("_hi") - F.col("_lo")).alias("_span"))
         span_units = F.greatest(F.lit(1), F.ceil(F.col("_span") / F.lit(unit_us)))
         cap = F.greatest(F.lit(1), F.ceil(F.least(F.col("_span"), F.lit(MAX_CHUNK_SPAN_US)) / F.lit(unit_us)))
         fit = F.greatest(F.lit(1), F.floor(span_units * F.lit(max_chunk_rows) / F.col("_n")))
-        sizes = per_tag.select(*keys, (F.least(fit, cap) * F.lit(unit_us)).cast("long").alias("_chunk_us"))
-    rows = rows.join(sizes, on=list(keys), how="left").withColumn(
-        "_chunk_us", F.coalesce(F.col("_chunk_us"), F.lit(unit_us).cast("long")))
+        sizes = bounded_broadcast(per_tag.select(
+            *keys, (F.least(fit, cap) * F.lit(unit_us)).cast("long").alias("_chunk_us")))
+        rows = rows.join(sizes, on=list(keys), how="left").withColumn(
+            "_chunk_us", F.coalesce(F.col("_chunk_us"), F.lit(unit_us).cast("long")))
     rows = rows.withColumn("_chunk", floor_div(F.col("_t") - F.col("_lo"), F.col("_chunk_us")))
 
     # Per tag and chunk: the first kept sample and the first good value (both by time, then seq).
-    per_chunk = (units.join(sizes, on=list(keys), how="left")
-                 .withColumn("_chunk", floor_div(F.col("_unit") * F.lit(unit_us), F.col("_chunk_us")))
-                 .groupBy(*keys, "_chunk").agg(
-                     F.min("_f_t").alias("_f_t"), F.min_by("_f_v", "_fk").alias("_f_v"),
-                     F.min_by("_f_good", "_fk").alias("_f_good"), F.min_by("_cref", "_gk").alias("_cref")))
+    per_chunk = rows.groupBy(*keys, "_chunk").agg(
+        F.min("_t").alias("_f_t"), F.min_by("_v", first_key).alias("_f_v"),
+        F.min_by("_good", first_key).alias("_f_good"), F.min_by("_v", good_key).alias("_cref"))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
     stitch = per_chunk.select(
         *keys, "_chunk", F.col("_cref").alias("_ref"),

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from plantflux.functions.timefuncs import floor_div, instant_micros, interval_micros, to_datetime
 from plantflux.operators.samples import KEYS, sample_sequence
+from plantflux.session import bounded_broadcast
 
 ALL_STATS = ("avg", "min", "max", "std", "covered", "n_good", "n_bad")
 
@@ -150,8 +151,8 @@ def summarize(readings: DataFrame, start=None, end=None, interval="1h", *, metho
     max_hold_us = interval_micros(max_hold) if max_hold is not None else None
     r = readings
     if bounds is not None:
-        b = bounds.select(*keys, F.unix_micros("range_start").alias("_blo"),
-                          F.unix_micros("range_end").alias("_bhi"))
+        b = bounded_broadcast(bounds.select(*keys, F.unix_micros("range_start").alias("_blo"),
+                                            F.unix_micros("range_end").alias("_bhi")))
         r = r.join(b, on=[k for k in keys if k in readings.columns], how="inner")
         lo, hi = F.col("_blo"), F.col("_bhi")
     else:

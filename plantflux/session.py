@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -52,11 +54,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Most rows a per-key table (one row per tag, or per tag and pick) may have to be broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """Materialise a per-key table and broadcast it only when its row count is within ``max_rows``.
+
+    Joining the readings with such a table then never shuffles the readings for
+    the join; above the bound the join falls back to a shuffle join.
+    """
+    from pyspark.sql import functions as F
+
+    m = cut_lineage(df)
+    return F.broadcast(m) if m.count() <= max_rows else m
+
+
 def cut_lineage(df):
-    """Materialise a (small) DataFrame in the shared checkpoint folder and return it.
+    """Write a (small) DataFrame as a table in the shared checkpoint folder and read it back.
 
     Used for per-tag planning tables that several branches of a plan read, so
-    they are computed once instead of once per branch.
+    they are computed once instead of once per branch, and for tables whose
+    size must be known before they are broadcast.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
