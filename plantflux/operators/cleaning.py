@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantflux.functions.numeric import is_finite, nan_to_null
 from plantflux.functions.timefuncs import interval_micros, round_to_second, truncate_to_second
 from plantflux.operators.samples import KEYS, kept_samples, sample_sequence
+from plantflux.session import bounded_broadcast
 
 # Anchor and horizon (epoch microseconds) for sequences over all of a tag's history.
 _EPOCH_US = 0
@@ -73,7 +74,7 @@ def duplicate_conflicts(readings: DataFrame, keys=KEYS) -> DataFrame:
 
 def typed_values(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Readings cast by their point's type; bad samples give NULLs. Readings without a point are dropped."""
-    points = catalog.dropDuplicates(["server", "tag"]).select("server", "tag", "point_type")
+    points = bounded_broadcast(catalog.dropDuplicates(["server", "tag"]).select("server", "tag", "point_type"))
     r = readings.join(points, on=["server", "tag"], how="inner")
     pt, good, v = F.col("point_type"), F.col("is_good"), F.col("value")
     is_float = pt.isin("Float16", "Float32", "Float64")

@@ -11,6 +11,7 @@ from plantflux.functions.timefuncs import floor_div, instant_micros, interval_mi
 from plantflux.operators import channels as ch
 from plantflux.operators.catalog import catalog_points
 from plantflux.operators.samples import kept_samples
+from plantflux.session import bounded_broadcast
 
 
 def catalog_lookup(catalog: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def tag_health(listed: DataFrame, catalog: DataFrame, readings: DataFrame, start
     step = interval_micros(interval)
     r = readings.where((F.col("ts") >= F.lit(to_datetime(start))) & (F.col("ts") < F.lit(to_datetime(end))))
     known = m.where(F.col("exists")).select("server", F.col("catalog_tag").alias("tag")).distinct()
-    r = r.join(known, on=["server", "tag"], how="left_semi")
+    r = r.join(bounded_broadcast(known), on=["server", "tag"], how="left_semi")
     kept = kept_samples(r.select("server", "tag", "ts", "seq", "value", "is_good"))
     good = kept.where(good_value("is_good", "value"))
     buckets = (good.withColumn("_k", floor_div(F.unix_micros("ts") - F.lit(lo), step))

@@ -20,9 +20,9 @@ from plantflux.operators import incremental as inc
 from plantflux.operators import reshape
 from plantflux.plans import exports as ex
 from plantflux.plans.stream_jobs import new_state_dir
-from plantflux.session import cut_lineage
 from plantflux.sinks import files
 from plantflux.sources import tables
+from plantflux.session import bounded_broadcast, cut_lineage
 
 # The run every export report is planned for: as of the end of the two weeks, UTC.
 AS_OF = "2024-03-15 00:00:00"
@@ -154,7 +154,7 @@ def late_data_rewind(spark: SparkSession, folder: str) -> DataFrame:
         "export", "plant", "tag", "_m.last_ts", "_m.run_ts")
     step = interval_micros(SOLAR_INTERVAL)
     r = tables.readings(spark, folder).select("tag", "ts", "seq", "received_at")
-    late = r.join(eff, on="tag").where(
+    late = r.join(bounded_broadcast(eff), on="tag").where(
         (F.unix_micros("ts") < F.unix_micros("last_ts") + F.lit(step)) & (F.col("received_at") > F.col("run_ts")))
     agg = late.groupBy("export", "plant", "tag").agg(F.count_distinct("seq").alias("late_rows"),
                                                      F.min("ts").alias("first_late_ts"))
