@@ -136,3 +136,12 @@ def test_extract_columns_leftmost_label(spark):
         ["note"], ["PlantName", "Tracker Position Tags", "Tracker Position Tags"], ["P", "T1", "T2"]])
     got = [(r["label"], r["text"]) for r in ch.extract_columns(t).collect()]
     assert sorted(got) == [("PlantName", "P"), ("Tracker Position Tags", "T1")]
+
+
+def test_cell_order_and_copies_do_not_matter(spark, cells):
+    shuffled = cells.unionByName(cells.limit(7)).orderBy(F.rand(3)).repartition(3)
+    cols = ["source", "sheet", "row_no", "col_no", "export", "plant", "server", "cod", "asset", "label", "role",
+            "tag"]
+    a = sorted(tuple(r) for r in ch.channels(cells).select(*cols).collect())
+    b = sorted(tuple(r) for r in ch.channels(shuffled).select(*cols).collect())
+    assert a == b
