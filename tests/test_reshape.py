@@ -32,3 +32,9 @@ def test_wide_on_ordinals(spark):
                                  "file string, bucket_ts timestamp, ordinal int, column_name string, value double")
     wide = {r["bucket_ts"]: r for r in reshape.to_wide(long, file_cols=("file",), max_columns=2).collect()}
     assert (wide[t0]["1"], wide[t0]["2"]) == (1.0, 2.0) and (wide[t1]["1"], wide[t1]["2"]) == (None, 3.0)
+
+
+def test_command_line_finds_jobs():
+    from plantflux.__main__ import find_job
+    from plantflux.plans.summary_reports import time_weighted_avg
+    assert find_job("time_weighted_avg") is time_weighted_avg
