@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +21,7 @@ SPACE = "▁"  # stands for a space in pieces
 LONGEST = 16  # characters of the longest piece
 # No piece holds a space after its first character or a line break, so texts can be cut there.
 SEGMENT = re.compile(r" ?[^ \n]+|[ \n]")
+HASH, SPREAD, ONE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(1)
 SAMPLED = "doc_id long, ids array<int>, n_pieces long, lossless boolean"
 
 
@@ -49,13 +51,13 @@ class Pieces:
         order = np.argsort(keys)
         self.keys, self.ids, self.log_weight = keys[order], np.array(plain)[order], self.log_weight[order]
         self.maybe = np.zeros(1 << 20, dtype=bool)  # quick refusal of most strings
-        self.maybe[self.keys >> np.uint64(44)] = True
+        self.maybe[(self.keys * SPREAD) >> np.uint64(44)] = True
 
     @staticmethod
     def key(codes: np.ndarray) -> np.uint64:
         h = np.zeros(1, np.uint64)
         for c in codes:
-            h = mix(h + c + np.uint64(1))
+            h = h * HASH + c + ONE
         return h[0]
 
 
@@ -64,53 +66,62 @@ def load_pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def lattice(segments: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Forward filtering of distinct segments.
+@dataclass
+class Lattice:
+    """All ways to cut distinct segments into pieces, as nodes between characters.
 
-    Returns the first node of each segment (one node before each character and one at the end); for
-    every node the cumulative probability that the last piece before it has 1, 2, ... characters;
-    and the piece that begins at each node with that length (a negative code point: its bytes).
+    Nodes lie by position, longest segment first: that before character t of a segment is
+    ``at[t] + rank``. A node's row tells for the pieces that end there, by length, the cumulative
+    probability to come by one so short, and the piece (a negative code point: its bytes).
     """
+
+    lengths: np.ndarray
+    rank: np.ndarray
+    at: np.ndarray
+    chance: np.ndarray
+    piece: np.ndarray
+
+
+def lattice(segments: list[str], pieces: Pieces) -> Lattice:
+    """Forward filtering: sum the weights of all ways to each node."""
     lengths = np.array([len(s) for s in segments])
-    codes = np.frombuffer("".join(segments).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    base = np.concatenate([[0], np.cumsum(lengths + 1)])
-    total = int(base[-1])
-    code = np.full(total + LONGEST, -1, dtype=np.int64)  # -1 ends a segment
-    code[np.arange(len(codes)) + np.repeat(np.arange(len(segments)), lengths)] = codes
-
-    weight = np.full((total, LONGEST), -np.inf, dtype=np.float32)
-    piece = np.zeros((total, LONGEST), dtype=np.int32)
-    at, h = np.flatnonzero(code[:total] >= 0), None
-    h = np.zeros(len(at), np.uint64)
-    for size in range(LONGEST):
-        c = code[at + size]
-        at, h, c = at[c >= 0], h[c >= 0], c[c >= 0]
-        h = mix(h + c.astype(np.uint64) + np.uint64(1))
-        test = np.flatnonzero(pieces.maybe[h >> np.uint64(44)])
-        place = np.minimum(np.searchsorted(pieces.keys, h[test]), len(pieces.keys) - 1)
-        hit = pieces.keys[place] == h[test]
-        weight[at[test[hit]], size] = pieces.log_weight[place[hit]]
-        piece[at[test[hit]], size] = pieces.ids[place[hit]]
-    bare = np.flatnonzero((code[:total] >= 0) & ~np.isfinite(weight[:, 0]))  # characters spelt as bytes
-    weight[bare, 0], piece[bare, 0] = -25.0, -code[bare]
-
-    reach = np.full(total + LONGEST, -np.inf)  # log weight of all ways to a node; padded for sizes past the start
-    reach[base[:-1]] = 0
-    chance = np.zeros((total, LONGEST), dtype=np.float32)
+    codes = np.frombuffer("".join(segments).encode("utf-32-le"), np.uint32).astype(np.uint64)
     order = np.argsort(-lengths, kind="stable")
-    ends = np.searchsorted(-lengths[order], -np.arange(1, int(lengths.max(initial=0)) + 1), side="right")
-    for t, n in enumerate(ends, start=1):
-        node = base[order[:n]] + t
-        wide = min(t, LONGEST)
-        back = node[:, None] - np.arange(1, wide + 1)
-        ways = reach[back] + weight[back, np.arange(wide)]
-        top = ways.max(axis=1, keepdims=True)
-        part = np.exp(ways - top)
-        whole = part.sum(axis=1, keepdims=True)
-        reach[node] = (top + np.log(whole))[:, 0]
-        chance[node, :wide] = np.cumsum(part / whole, axis=1)
-        chance[node, wide - 1:] = 1
-    return base, chance, piece
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    longest = int(lengths.max())
+    alive = np.searchsorted(-lengths[order], -np.arange(longest + 1), side="right")  # segments that reach position t
+    at = np.concatenate([[0], np.cumsum(alive)])
+    begin = (np.cumsum(lengths) - lengths)[order]
+    char = [codes[begin[:n] + t] for t, n in enumerate(alive[1:])]
+
+    weight = np.full((at[-1], LONGEST), -np.inf, dtype=np.float32)
+    piece = np.zeros((at[-1], LONGEST), dtype=np.int32)
+    for start in range(longest):
+        h = np.zeros(alive[start + 1], np.uint64)
+        for size in range(min(LONGEST, longest - start)):
+            end = start + size + 1
+            h = h[:alive[end]] * HASH + char[end - 1] + ONE
+            test = np.flatnonzero(pieces.maybe[(h * SPREAD) >> np.uint64(44)])
+            place = np.minimum(np.searchsorted(pieces.keys, h[test]), len(pieces.keys) - 1)
+            hit = pieces.keys[place] == h[test]
+            node = at[end] + test[hit]
+            weight[node, size], piece[node, size] = pieces.log_weight[place[hit]], pieces.ids[place[hit]]
+            if size == 0:  # characters without a piece are spelt as bytes
+                bare = np.flatnonzero(np.isinf(weight[at[end]:at[end + 1], 0]))
+                weight[at[end] + bare, 0], piece[at[end] + bare, 0] = -25.0, -char[start][bare].astype(np.int64)
+
+    reach = np.zeros(at[-1], dtype=np.float64)
+    chance = np.ones((at[-1], LONGEST), dtype=np.float32)
+    for t in range(1, longest + 1):
+        n, wide = alive[t], min(t, LONGEST)
+        ways = np.stack([reach[at[t - k]:at[t - k] + n] for k in range(1, wide + 1)], axis=1)
+        ways += weight[at[t]:at[t] + n, :wide]
+        top = ways.max(axis=1)
+        part = np.cumsum(np.exp((ways - top[:, None]).astype(np.float32)), axis=1)
+        reach[at[t]:at[t] + n] = top + np.log(part[:, -1])
+        chance[at[t]:at[t] + n, :wide - 1] = part[:, :-1] / part[:, -1:]
+    return Lattice(lengths, rank, at, chance, piece)
 
 
 def sample(texts: list[str], keys: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -124,20 +135,20 @@ def sample(texts: list[str], keys: np.ndarray, pieces: Pieces) -> tuple[np.ndarr
     number, distinct = pd.factorize(np.array([s for part in split for s in part], dtype=object))
     if not len(number):
         return np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64)
-    base, chance, piece = lattice(list(distinct), pieces)
+    ways = lattice(list(distinct), pieces)
     begin = np.cumsum(count) - count
     draw = np.repeat(mix(keys.astype(np.int64).view(np.uint64)), count)
     draw = mix(draw + (np.arange(len(number)) - np.repeat(begin, count)).astype(np.uint64))
-    node, start = base[number + 1] - 1, base[number]
+    left, rank = ways.lengths[number], ways.rank[number]
     active, steps = np.arange(len(number)), []
     while len(active):
         draw[active] = mix(draw[active] + np.uint64(0x9E3779B97F4A7C15))
         u = (draw[active] >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-        here = node[active]
-        size = (chance[here] <= u[:, None]).sum(axis=1)
-        node[active] = here - size - 1
-        steps.append((active, piece[node[active], size]))
-        active = active[node[active] > start[active]]
+        node = ways.at[left[active]] + rank[active]
+        size = (ways.chance[node] <= u[:, None]).sum(axis=1)
+        steps.append((active, ways.piece[node, size]))
+        left[active] -= size + 1
+        active = active[left[active] > 0]
     pieces_of = np.zeros(len(number), dtype=np.int64)
     for which, _ in steps:
         pieces_of[which] += 1
@@ -180,7 +191,7 @@ def sample_pieces(docs: DataFrame, model: str | None = None, seed: int = 0) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(path)
         for batch in batches:
-            for part in slices(batch, "text", 1_500_000):
+            for part in slices(batch, "text", 3_000_000):
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 keys = part.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
                 ids, at = sample(texts, keys ^ (seed << 32), pieces)

@@ -100,14 +100,13 @@ class ToxicityModel:
     prior: float = 0.0
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``docs`` (only its ``doc_id`` and ``text``) with ``score`` in 0 to 1."""
-        rows = docs.select("doc_id", "text")
+        """``docs`` as a struct ``row`` and its ``score`` in 0 to 1."""
+        rows = docs.select(F.struct("*").alias("row"))
         if self.trees is None:
             return rows.withColumn("score", F.lit(self.prior))
-        rows = rows.withColumn("features", feature_column(F.col("text"), self.lexicon))
-        rows = with_margin(self.trees, rows)
+        rows = with_margin(self.trees, rows.withColumn("features", feature_column(F.col("row.text"), self.lexicon)))
         return (self.calibration.transform(rows)
-                .select("doc_id", "text", F.least(F.greatest("calibrated", F.lit(0.0)), F.lit(1.0)).alias("score")))
+                .select("row", F.least(F.greatest("calibrated", F.lit(0.0)), F.lit(1.0)).alias("score")))
 
 
 def with_margin(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -154,14 +153,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     least 0.5). Null and empty texts are scored as texts without words. Other columns are ignored.
     """
     model = fit_toxicity(docs, labels.where(~held_out()), **options)
-    return model.score(docs).select("doc_id", held_out().alias("held_out"), "score",
-                                    (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return model.score(docs.select("doc_id", "text")).select(
+        "row.doc_id", held_out("row.doc_id").alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """Remove the documents predicted toxic; rows without ``doc_id`` stay."""
-    bad = score_toxicity(docs, labels, **options).where("predicted = 1").select(F.col("doc_id").alias("toxic_doc_id"))
-    return docs.join(bad, docs["doc_id"] == bad["toxic_doc_id"], "left_anti")
+    """Remove the documents that score at least 0.5; the others keep all their columns."""
+    model = fit_toxicity(docs, labels.where(~held_out()), **options)
+    return model.score(docs).where("score < 0.5").select("row.*")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
