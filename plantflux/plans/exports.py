@@ -7,8 +7,8 @@ One pipeline serves all five: channel lists -> catalog match -> resume points
 ``export_frame`` builds the long result (one row per tag, statistic and
 bucket, NULL where a bucket has no covered time). ``run_export`` writes the
 files, publishes them, and commits a new checkpoint snapshot that advances
-each tag only over slices delivered without a gap from its start. A delivery
-log in the state folder makes reruns write only what is still missing.
+each tag only over slices delivered without a gap from its start. A log of
+delivered slices per tag makes reruns write only what is still missing.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import os
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,9 +65,9 @@ _STAT_COLUMN = {"Avg": "avg", "Min": "min", "Max": "max", "StD": "std"}
 
 
 def listed_export_tags(cells: DataFrame, catalog: DataFrame, spec: ExportSpec) -> DataFrame:
-    """Listed tags of an export matched to catalog points (same server, name ignoring case).
+    """Listed tags of an export matched to catalog points (server and name ignoring case).
 
-    One row per ``(plant, server, tag)`` where ``tag`` is the catalog name and
+    One row per ``(plant, server, tag)``, for turbines also per ``asset``, where ``tag`` is the catalog name and
     ``source_name`` the listed (trimmed) name, with the first listing's position,
     asset and role. Unmatched listings have ``tag`` NULL.
     """
@@ -82,13 +83,16 @@ def listed_export_tags(cells: DataFrame, catalog: DataFrame, spec: ExportSpec) -
         c = c.withColumn("role", F.col("_role")).withColumn(
             "asset", F.when(F.col("_role") == "plant", F.lit("Plant")).otherwise(F.col("asset")))
         c = c.drop("_role", "_turbine")
-    look = catalog_lookup(catalog)
-    m = c.withColumn("_ltag", F.lower("tag")).join(look, on=["server", "_ltag"], how="left")
+    look = catalog_lookup(catalog).withColumn("_lserver", F.lower("server")).withColumnRenamed("server", "_server")
+    m = c.withColumn("_ltag", F.lower("tag")).withColumn("_lserver", F.lower("server"))
+    m = m.join(look, on=["_lserver", "_ltag"], how="left").withColumn("server", F.coalesce("_server", "server"))
+    own = ["asset"] if spec.scope == "turbines" else []
     first = F.min(F.struct("source", "sheet", "col_no", "row_no")).alias("_pos")
     g = m.groupBy("plant", "server", F.coalesce("catalog_tag", F.col("tag")).alias("_key"),
-                  F.col("catalog_tag").isNotNull().alias("known")).agg(
+                  F.col("catalog_tag").isNotNull().alias("known"), *own).agg(
         first, F.min_by("tag", F.struct("source", "sheet", "col_no", "row_no")).alias("source_name"),
-        F.min("cod").alias("cod"), F.first("asset").alias("asset"), F.first("role").alias("role"))
+        F.min("cod").alias("cod"), F.min("role").alias("role"),
+        *([] if own else [F.min_by("asset", F.struct("source", "sheet", "col_no", "row_no")).alias("asset")]))
     return g.select("plant", "server", F.when(F.col("known"), F.col("_key")).alias("tag"), "source_name", "cod",
                     "asset", "role", F.col("_pos.source").alias("_src"), F.col("_pos.sheet").alias("_sheet"),
                     F.col("_pos.col_no").alias("_col"), F.col("_pos.row_no").alias("_row"))
@@ -101,13 +105,19 @@ def unknown_tags(cells: DataFrame, catalog: DataFrame, spec: ExportSpec) -> Data
 
 
 def planned_tags(cells: DataFrame, catalog: DataFrame, checkpoints: DataFrame, spec: ExportSpec, cutoff,
-                 listed: DataFrame | None = None) -> DataFrame:
-    """Known export tags with their start (checkpoint + interval, else start date) and batch.
+                 listed: DataFrame | None = None, whole_files: bool = False) -> DataFrame:
+    """Known export tags with their start (checkpoint + interval, else start date), batch and anchor.
+
+    The anchor is where the slices of a tag's files begin: the earliest start among the tags that
+    share them. With ``whole_files`` all tags of a numbered battery file start there (but not before
+    their plant), so a file written again under its fixed name holds everything it held before.
 
     ``listed`` may carry a saved ``listed_export_tags`` result, so repeated runs
     over the same channel lists do not normalise the workbooks again.
     """
     t = listed if listed is not None else listed_export_tags(cells, catalog, spec)
+    if spec.batch_by_plant:  # unknown tags keep their positions, so batches stay when the catalog changes
+        t = inc.tag_batches(t, spec.batch_size, group_cols=("plant",))
     t = t.where(F.col("tag").isNotNull())
     step = interval_micros(spec.interval)
     ck = inc.effective_checkpoints(checkpoints, spec.name).select("plant", "tag", "last_ts")
@@ -117,11 +127,16 @@ def planned_tags(cells: DataFrame, catalog: DataFrame, checkpoints: DataFrame, s
     t = t.withColumn("start", start).where(F.col("start").isNotNull())
     if spec.batch_size is None:
         t = t.withColumn("batch", F.lit(1))
-    elif spec.batch_by_plant:
-        t = inc.tag_batches(t, spec.batch_size, group_cols=("plant",))
-    else:
+    elif not spec.batch_by_plant:
         t = inc.tag_batches(t, spec.batch_size, group_cols=("plant", "start"))
-    return t.where(F.col("start") < F.lit(to_datetime(cutoff)))
+    t = t.where(F.col("start") < F.lit(to_datetime(cutoff)))
+    together = {"turbines": ["plant", "asset"], "plant_tag": ["plant"]}.get(spec.scope, ["plant", "batch"])
+    if not spec.batch_by_plant and spec.scope == "tags":
+        return t.withColumn("anchor", F.col("start"))
+    t = t.withColumn("anchor", F.min("start").over(Window.partitionBy(*together)))
+    if whole_files and spec.batch_by_plant:
+        t = t.withColumn("start", F.greatest("anchor", F.least("cod", "start")))
+    return t
 
 
 def _statistics(spec: ExportSpec) -> F.Column:
@@ -136,14 +151,15 @@ def export_layout(tags: DataFrame, spec: ExportSpec, cutoff, tag_map: DataFrame
 
     A small table (tags x slices x statistics). Files are deterministic: battery
     ``<plant>BEST-File<NN>_<yyyyMMdd>.csv``; the others carry plant, asset, batch,
-    slice start and a short hash of the file's tags, so a backfill never
-    overwrites another run's file for the same slice.
+    slice start and end and a short hash of the file's tags, so equal names mean
+    equal tags and times.
     """
     span = spec.max_days * MICROS_PER_DAY
     cut_us = instant_micros(cutoff)
-    s0 = F.unix_micros("start")
+    s0 = F.unix_micros("anchor")
+    first = F.floor((F.unix_micros("start") - s0) / F.lit(span)).cast("int")
     n_slices = F.ceil((F.lit(cut_us) - s0) / F.lit(span)).cast("int")
-    t = tags.withColumn("slice_no", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    t = tags.withColumn("slice_no", F.explode(F.sequence(first, n_slices - 1)))
     lo = s0 + F.col("slice_no").cast("long") * F.lit(span)
     t = (t.withColumn("slice_start", F.timestamp_micros(lo))
          .withColumn("slice_end", F.timestamp_micros(F.least(lo + F.lit(span), F.lit(cut_us))))
@@ -155,16 +171,17 @@ def export_layout(tags: DataFrame, spec: ExportSpec, cutoff, tag_map: DataFrame
     else:
         if spec.scope == "tags":
             t = t.withColumn("asset", F.lit(None).cast("string"))
-            keys = ["plant", "batch", "start", "slice_no"]
+            keys = ["plant", "batch", "anchor", "slice_no"]
         else:
-            keys = ["plant", "asset", "batch", "start", "slice_no"]
+            keys = ["plant", "asset", "batch", "anchor", "slice_no"]
         h = t.groupBy(*keys).agg(
             F.substring(F.sha2(F.concat_ws("|", F.array_sort(F.collect_set("tag"))), 256), 1, 8).alias("_h"))
         t = t.join(h, on=keys, how="left")
         plant = F.regexp_replace(F.col("plant"), " ", "_")
         asset = F.regexp_replace(F.col("asset"), "[ /\\\\]", "_")
         name = F.concat_ws("_", plant, asset, F.concat(F.lit("B"), F.lpad(F.col("batch").cast("string"), 2, "0")),
-                           F.date_format("slice_start", "yyyyMMddHHmm"), F.col("_h"))
+                           F.date_format("slice_start", "yyyyMMddHHmm"), F.date_format("slice_end", "yyyyMMddHHmm"),
+                           F.col("_h"))
         t = t.withColumn("file", F.concat(name, F.lit(".csv.zip" if spec.zipped else ".csv"))).drop("_h")
     stat_order = F.array_position(F.array(*[F.lit(x) for x in WIND_STATISTICS]), F.col("statistic"))
     w = Window.partitionBy("file").orderBy("_src", "_sheet", "_col", "_row", "tag", stat_order)
@@ -182,7 +199,7 @@ def export_layout(tags: DataFrame, spec: ExportSpec, cutoff, tag_map: DataFrame
 
 def export_frame(readings: DataFrame, cells: DataFrame, catalog: DataFrame, checkpoints: DataFrame,
                  tag_map: DataFrame | None, spec: ExportSpec, as_of, *, chunk=None,
-                 listed: DataFrame | None = None) -> DataFrame:
+                 listed: DataFrame | None = None, whole_files: bool = False) -> DataFrame:
     """The long export: one row per (plant, tag, statistic, bucket) from each tag's start to the cutoff.
 
     Columns: export, plant, asset, server, tag, source_name, statistic, file,
@@ -193,20 +210,21 @@ def export_frame(readings: DataFrame, cells: DataFrame, catalog: DataFrame, chec
     step = interval_micros(spec.interval)
     span = spec.max_days * MICROS_PER_DAY
     cut_us = instant_micros(cutoff)
-    tags = cut_lineage(planned_tags(cells, catalog, checkpoints, spec, cutoff, listed))
+    tags = cut_lineage(planned_tags(cells, catalog, checkpoints, spec, cutoff, listed, whole_files))
     layout = cut_lineage(export_layout(tags, spec, cutoff, tag_map))
     bounds = tags.select("plant", "server", "tag", F.col("start").alias("range_start"),
-                         F.lit(cutoff).alias("range_end"))
+                         F.lit(cutoff).alias("range_end")).distinct()
     s = summarize(readings, end=cutoff, interval=spec.interval, bounds=bounds, keys=("plant", "server", "tag"),
                   chunk=chunk)
     s0 = F.unix_micros("start")
     n = F.ceil((F.lit(cut_us) - s0) / F.lit(step)).cast("long")
-    grid = bounds.withColumnRenamed("range_start", "start").drop("range_end")
+    grid = tags.select("plant", "server", "tag", "start", "anchor").distinct()
     grid = grid.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
     grid = grid.withColumn("bucket_ts", F.timestamp_micros(s0 + F.col("_k") * F.lit(step)))
-    grid = grid.withColumn("slice_no", F.floor(F.col("_k") * F.lit(step) / F.lit(span)).cast("int")).drop("_k")
+    since = F.unix_micros("bucket_ts") - F.unix_micros("anchor")
+    grid = grid.withColumn("slice_no", F.floor(since / F.lit(span)).cast("int")).drop("_k")
     vals = grid.join(s, on=["plant", "server", "tag", "bucket_ts"], how="left")
-    vals = vals.join(layout.drop("start"), on=["plant", "server", "tag", "slice_no"], how="inner")
+    vals = vals.join(layout.drop("start"), on=["plant", "server", "tag", "anchor", "slice_no"], how="inner")
     value = F.lit(None).cast("double")
     for stat, col in _STAT_COLUMN.items():
         value = F.when(F.col("statistic") == stat, F.col(col)).otherwise(value)
@@ -226,11 +244,18 @@ class ExportRun:
     run_dir: str
 
 
+# What was delivered: one tag's slice in one file.
+DELIVERY = ["file", "plant", "server", "tag", "slice_start", "slice_end"]
+
+
 def _delivery_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    path = os.path.join(state_dir, "deliveries")
-    if os.path.exists(path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], "file string, delivered boolean")
+    """The last run's log: delivered slices past each tag's checkpoint, and that checkpoint (``reached``)."""
+    try:
+        log = spark.read.parquet(os.path.join(state_dir, "deliveries"))
+    except AnalysisException:  # no run yet
+        return spark.createDataFrame([], "file string, plant string, server string, tag string, slice_start timestamp, "
+                                         "slice_end timestamp, reached timestamp")
+    return log.where(F.col("run") == log.agg(F.max("run")).first()[0]).drop("run")
 
 
 def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catalog: DataFrame,
@@ -240,23 +265,31 @@ def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catal
     """Write, publish and checkpoint one export run.
 
     ``state_dir`` is the export's shared folder: it keeps the delivery log and a
-    new checkpoint snapshot per run. Files already delivered by an earlier run
-    are not written again. With ``copy`` None, transfer is off and staged files
+    new checkpoint snapshot per run. A file is not written again if every tag in
+    it was delivered for the same slice, unless the tag's checkpoint was set back
+    since. With ``copy`` None, transfer is off and staged files
     count as delivered.
     """
-    run_id = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run_id = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
     run_dir = os.path.join(state_dir, run_id)
     staging = os.path.join(run_dir, "staging")
     os.makedirs(staging, exist_ok=True)
-    long = export_frame(readings, cells, catalog, checkpoints, tag_map, spec, as_of, listed=listed)
+    long = export_frame(readings, cells, catalog, checkpoints, tag_map, spec, as_of, listed=listed,
+                        whole_files=True)
     long = long.withColumn("zipped", F.lit(spec.zipped))
-    done = _delivery_log(spark, state_dir).where(F.col("delivered")).select("file").distinct()
+    before = inc.effective_checkpoints(checkpoints, spec.name).select("plant", "tag", "last_ts")
+    known = (_delivery_log(spark, state_dir).join(before, on=["plant", "tag"], how="left")
+             .where(F.col("reached").isNull() | (F.col("last_ts") >= F.col("reached")))
+             .select(*DELIVERY, F.lit(True).alias("known")))
     long.write.mode("overwrite").parquet(os.path.join(run_dir, "values"))
     long = spark.read.parquet(os.path.join(run_dir, "values"))
     clashes = name_collisions(long)
     if clashes:
         raise ValueError(f"export columns collide after renaming: {clashes}")
-    todo = long.join(done, on="file", how="left_anti")
+    parts = long.select(*DELIVERY).distinct()
+    done = (parts.join(known, on=DELIVERY, how="left").groupBy("file")
+            .agg(F.every(F.coalesce("known", F.lit(False))).alias("delivered")).where("delivered"))
+    todo = long.join(done.select("file"), on="file", how="left_anti")
     manifest = files.write_export_files(todo, staging, os.path.join(run_dir, "manifest"))
     if copy is None:
         audit = manifest.select("file", F.lit(0).alias("attempts"), F.lit(True).alias("delivered"),
@@ -266,18 +299,27 @@ def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catal
     else:
         audit = files.publish(manifest, staging, copy, os.path.join(run_dir, "audit"), attempts=attempts,
                               delete_delivered=True)
-    audit.select("file", "delivered").write.mode("append").parquet(os.path.join(state_dir, "deliveries"))
-    delivered = _delivery_log(spark, state_dir)
-    slices = long.select(F.lit(spec.name).alias("export"), "plant", "tag", "slice_no", "file",
-                         "slice_end").distinct()
+    delivered = audit.select("file", "delivered").unionByName(done.select("file", "delivered"))
+    keys = ["export", "plant", "tag"]
+    slices = long.select(*keys, "asset", "slice_no", "file", "slice_end").distinct()
     step = interval_micros(spec.interval)
     slices = slices.withColumn("last_bucket", F.timestamp_micros(F.unix_micros("slice_end") - F.lit(step)))
-    updates = inc.advance_checkpoints(slices, delivered)
+    # A tag in the files of several turbines stands where the slowest of them does.
+    per_asset = inc.advance_checkpoints(slices, delivered, keys=(*keys, "asset"))
+    assets = slices.select(*keys, "asset").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("assets"))
+    updates = (per_asset.groupBy(*keys).agg(F.min("last_ts").alias("last_ts"), F.count(F.lit(1)).alias("n"))
+               .join(assets, on=keys).where("n = assets").select(*keys, "last_ts"))
     old = inc.effective_checkpoints(checkpoints)
     new = inc.upsert_checkpoints(old, updates, run_ts or dt.datetime.now(dt.timezone.utc))
     snap = os.path.join(run_dir, "checkpoints")
     new.write.mode("overwrite").parquet(snap)
-    return ExportRun(manifest, audit, spark.read.parquet(snap), long, run_dir)
+    snapshot = spark.read.parquet(snap)
+    reached = snapshot.where(F.col("export") == spec.name).select("plant", "tag", F.col("last_ts").alias("reached"))
+    sent = parts.join(audit.where("delivered").select("file"), on="file", how="left_semi")
+    log = sent.unionByName(known.drop("known")).distinct().join(reached, on=["plant", "tag"], how="left")
+    (log.where(F.col("reached").isNull() | (F.unix_micros("slice_end") - F.lit(step) > F.unix_micros("reached")))
+     .write.parquet(os.path.join(state_dir, "deliveries", f"run={run_id}")))
+    return ExportRun(manifest, audit, snapshot, long, run_dir)
 
 
 def name_collisions(long: DataFrame, limit: int = 20) -> list:

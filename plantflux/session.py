@@ -41,7 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for stream state, run folders and lineage cuts.
 
     The cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (a local session) does the library pick a fresh folder of its own.
+    (a local session) does the library pick a fresh folder of its own; on a
+    cluster, where no other host would see it, that is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -50,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all hosts share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="plantflux-ckpt-"))
     return sc.getCheckpointDir()
 
