@@ -86,7 +86,7 @@ def fit_grades(texts: pa.Array, grades: np.ndarray, levels: int, rounds: int = 8
     mean, spread = [np.zeros_like(v) for v in value], [np.zeros_like(v) for v in value]
     owner = np.repeat(np.arange(len(size)), np.diff(at))
     rows = np.arange(len(grades))
-    for step in range(1, rounds + 1):
+    for step in range(1, rounds + 1 if len(grades) else 1):
         place = sums(value[0][grams], at) / size + rates @ value[1]
         below = np.column_stack([np.zeros(len(place)), _sigmoid(value[2] - place[:, None]), np.ones(len(place))])
         slope = below * (1 - below)
