@@ -19,7 +19,7 @@ from plantflux.session import checkpoint_dir, cut_lineage
 
 DICTIONARY_FRAME = 0x184D2A5D  # skippable frame that holds the dictionary, first in the file
 DICTIONARY_BYTES = 110_000
-SAMPLE_PAGES, SAMPLE_CHARS = 500, 16_000  # most that a dictionary is trained on
+SAMPLE_PAGES, SAMPLE_CHARS = 500, 16_000  # about as much trains a dictionary
 ARCHIVE_BYTES = 1 << 30  # a new file begins after so many compressed bytes
 DATE = "1970-01-01T00:00:00Z"  # of records whose fetch time is not known
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -48,9 +48,9 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from a bounded sample of pages chosen by hash; empty if there is too little text."""
-    rows = (pages.where("html <> ''").select(F.substring("html", 1, SAMPLE_CHARS).alias("html"),
-                                             F.xxhash64("page_id", "url").alias("draw"))
-            .orderBy("draw").limit(SAMPLE_PAGES).collect())
+    share = int(1_000_000_000 * min(1.0, SAMPLE_PAGES / max(1, pages.count())))
+    drawn = F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000_000)) < share
+    rows = pages.where(drawn & (F.col("html") != "")).select(F.substring("html", 1, SAMPLE_CHARS).alias("html")).collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [r["html"].encode() for r in rows]).as_bytes()
     except (zstandard.ZstdError, ValueError):  # fewer samples than training needs
@@ -173,7 +173,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.repartition("archive").mapInArrow(read, RECORDS)
+    # The table of names is tiny, so a number is given: otherwise Spark would read all files in one task.
+    return archives.repartition(max(1, archives.count()), "archive").mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
