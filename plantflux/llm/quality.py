@@ -46,7 +46,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rates = np.column_stack([distinct / np.maximum(counts, 1), np.log1p(counts) / 10, share(upper),
                              1 - letters - share(words.data == 32), share(words.data == 10) * 10,
                              np.minimum(sizes / np.maximum(counts, 1), 30) / 10])
-    return grams[inside].astype(np.int64), at, rates
+    return grams[inside].astype(np.int32), at, rates
 
 
 def sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -84,7 +84,7 @@ def fit_grades(texts: pa.Array, grades: np.ndarray, levels: int, rounds: int = 8
     start = np.log(np.cumsum(seen)[:-1] / (seen.sum() - np.cumsum(seen)[:-1]))
     value = [np.zeros(1 << BITS), np.zeros(rates.shape[1]), start]
     mean, spread = [np.zeros_like(v) for v in value], [np.zeros_like(v) for v in value]
-    owner = np.repeat(np.arange(len(size)), np.diff(at))
+    owner = np.repeat(np.arange(len(size), dtype=np.int32), np.diff(at))
     rows = np.arange(len(grades))
     for step in range(1, rounds + 1 if len(grades) else 1):
         place = sums(value[0][grams], at) / size + rates @ value[1]
@@ -106,7 +106,7 @@ def fit_grades(texts: pa.Array, grades: np.ndarray, levels: int, rounds: int = 8
     return GradeModel(*value)
 
 
-def grade_documents(docs: DataFrame, ratings: DataFrame, levels: int, max_rows: int = 4_000,
+def grade_documents(docs: DataFrame, ratings: DataFrame, levels: int, max_rows: int = 2_500,
                     least: int = 1, tail: float = 0.5) -> DataFrame:
     """Expected grade of every whole text, learnt from ``ratings(doc_id, grade)`` with grades 0 to levels - 1.
 
