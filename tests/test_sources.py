@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import zipfile
 
+from plantflux.sources import sheets
 from plantflux.sources.fetch import fetch_batches
 from plantflux.sources.responses import parse_pages, rejected_pages
 from plantflux.sources.sheets import read_sheets
@@ -111,3 +112,12 @@ def test_fetch_halves_a_failing_batch(spark):
 
     assert tags(1, "dropped") == ["BAD"] and tags(1, "point") == ["A", "B", "C", "D", "E"]
     assert tags(2, "dropped") == ["A", "BAD"] and tags(2, "point") == ["C", "D"]
+
+
+def test_workbooks_held_as_rows(spark, tmp_path):
+    _write_xlsx(tmp_path / "a.xlsx", {"Channel_Tags": {"A1": "Plant", "B1": "", "C1": "Tag"}})
+    files = spark.createDataFrame([("a.xlsx", bytearray((tmp_path / "a.xlsx").read_bytes())), ("~$a.xlsx", bytearray(b"lock")),
+                                   ("none.xlsx", None)], "source string, content binary")
+    got = {(r["source"], r["row_no"], r["text"]) for r in sheets.decode_workbooks(files).collect()}
+    assert got == {("a.xlsx", 0, "Plant"), ("a.xlsx", 0, "Tag")}
+    assert {r["source"] for r in sheets.not_workbooks(files).collect()} == {"~$a.xlsx", "none.xlsx"}
