@@ -28,14 +28,6 @@ PAGE = "urn:page:"
 RECORDS = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
            "url string, archive string")
 
-PAGE_RECORDS_SQL = """
-WITH p AS (SELECT page_id, coalesce(html, '') AS html, max(page_id) OVER (PARTITION BY coalesce(html, '')) AS first FROM pages)
-SELECT page_id, strlen(html) AS payload_bytes,
-       CASE WHEN page_id = first THEN 'response' ELSE 'revisit' END AS record_type,
-       CASE WHEN page_id <> first THEN first END AS refers_to
-FROM p
-"""
-
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()

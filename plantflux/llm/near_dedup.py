@@ -26,23 +26,6 @@ BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 1_500_000  # most of one group that a task c
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
-NEAR_DUPLICATES_SQL = """
-WITH words AS (
-  SELECT doc_id, list_filter(string_split_regex(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-    '[\\x20\\x09-\\x0D]+'), w -> w <> '') AS w
-  FROM documents),
-shingles AS (
-  SELECT DISTINCT doc_id, unnest(CASE WHEN len(w) = 0 THEN [] WHEN len(w) < 5 THEN [w]
-    ELSE list_transform(range(1, len(w) - 3), i -> w[i:i + 4]) END) AS s
-  FROM words),
-sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id)
-SELECT x.doc_id AS a, y.doc_id AS b
-FROM shingles x JOIN shingles y ON x.s = y.s AND x.doc_id < y.doc_id
-JOIN sizes p ON p.doc_id = x.doc_id JOIN sizes q ON q.doc_id = y.doc_id
-GROUP BY ALL HAVING 100 * count(*) >= 85 * (any_value(p.n) + any_value(q.n) - count(*))
-"""
-
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, one after the other, and where each text's begin."""

@@ -26,7 +26,7 @@ SHARED = "block long, keys binary, first binary"
 
 REPEATED_PASSAGES_SQL = """
 WITH words AS (
-  SELECT doc_id, list_filter(string_split_regex(coalesce(text, ''), '[\\x20\\x09-\\x0D]+'), w -> w <> '') AS w
+  SELECT doc_id, list_filter(string_split_regex(coalesce(text, ''), '[\\x20\\x09-\\x0D]+'), lambda x: x <> '') AS w
   FROM documents),
 windows AS (
   SELECT doc_id, unnest(range(1, len(w) - 11)) AS i, w[i:i + 12] AS seq FROM words),
@@ -34,9 +34,9 @@ repeated AS (
   SELECT doc_id, i FROM (SELECT doc_id, i, min(doc_id) OVER (PARTITION BY seq) AS first FROM windows)
   WHERE first < doc_id),
 removed AS (SELECT DISTINCT doc_id, i + k AS i FROM repeated, range(0, 13) r(k)),
-removal AS (SELECT doc_id, list(i) AS at FROM removed GROUP BY doc_id)
-SELECT doc_id, len(w) AS n_words, coalesce(len(at), 0) AS n_removed,
-  sha256(array_to_string(list_filter(w, (x, i) -> NOT list_contains(coalesce(at, []), i)), ' ')) AS kept_sha256
+removal AS (SELECT doc_id, list(i) AS gone FROM removed GROUP BY doc_id)
+SELECT doc_id, len(w) AS n_words, coalesce(len(gone), 0) AS n_removed,
+  sha256(array_to_string(list_filter(w, lambda x, i: NOT list_contains(coalesce(gone, []), i)), ' ')) AS kept_sha256
 FROM words LEFT JOIN removal USING (doc_id)
 """
 
