@@ -56,11 +56,13 @@ def _plan_grain(interval_us: int, chunk) -> tuple[int, int | None]:
 
 
 def pieces(seq: DataFrame, *, interval_us: int, method: str = "step", max_hold_us: int | None = None,
-           where: Column | None = None, counts: bool = False, keys=KEYS) -> DataFrame:
+           where: Column | None = None, where_at_start: bool = False, counts: bool = False, keys=KEYS) -> DataFrame:
     """Cut each sample's held segment at bucket edges.
 
     Returns keys, ``_lo``, ``_k`` (bucket index), ``w`` (µs, NULL on count-only
     rows), ``x``/``y`` (value at piece start/end), ``ref``, ``n_good``, ``n_bad``.
+    With ``where_at_start`` no piece is left out; instead ``passes`` marks the piece that
+    opens its bucket if the sample held there meets ``where``.
     """
     if method not in ("step", "linear"):
         raise ValueError("method must be 'step' or 'linear'")
@@ -70,7 +72,7 @@ def pieces(seq: DataFrame, *, interval_us: int, method: str = "step", max_hold_u
     if max_hold_us is not None:
         s1 = F.least(s1, t + F.lit(max_hold_us))
     opens = F.col("_good")
-    if where is not None:
+    if where is not None and not where_at_start:
         opens = opens & F.coalesce(where, F.lit(False))
     valid = opens & (s0 < s1)
     if method == "linear":
@@ -97,6 +99,8 @@ def pieces(seq: DataFrame, *, interval_us: int, method: str = "step", max_hold_u
            .when(bchunk == F.col("_next_chunk"), F.coalesce(F.col("_next_ref"), F.col("_v")))
            .otherwise(F.col("_v")))
     own = F.col("_inside") & (F.col("_k") == F.col("_kt"))
+    passes = [(F.col("_valid") & (p0 == bstart) & F.coalesce(where, F.lit(False))).alias("passes")] \
+        if where_at_start else []
     return df.select(
         *keys, "_lo", "_k",
         F.when(F.col("_valid"), (p1 - p0).cast("double")).alias("w"),
@@ -104,7 +108,7 @@ def pieces(seq: DataFrame, *, interval_us: int, method: str = "step", max_hold_u
         F.when(F.col("_valid"), F.col("_v") + F.col("_slope") * (p1 - t).cast("double")).alias("y"),
         F.when(F.col("_valid"), ref).alias("ref"),
         F.when(own & F.col("_good"), 1).otherwise(0).alias("n_good"),
-        F.when(own & ~F.col("_good"), 1).otherwise(0).alias("n_bad"))
+        F.when(own & ~F.col("_good"), 1).otherwise(0).alias("n_bad"), *passes)
 
 
 def _moments(df: DataFrame, group_cols) -> DataFrame:
@@ -118,7 +122,8 @@ def _moments(df: DataFrame, group_cols) -> DataFrame:
         F.min(F.least("x", "y")).alias("min"),
         F.max(F.greatest("x", "y")).alias("max"),
         F.sum("n_good").cast("long").alias("n_good"),
-        F.sum("n_bad").cast("long").alias("n_bad"))
+        F.sum("n_bad").cast("long").alias("n_bad"),
+        *([F.max("passes").alias("passes")] if "passes" in df.columns else []))
 
 
 def _finish(df: DataFrame) -> DataFrame:
@@ -132,7 +137,7 @@ def _finish(df: DataFrame) -> DataFrame:
 
 
 def summarize(readings: DataFrame, start=None, end=None, interval="1h", *, method: str = "step",
-              label: str = "start", max_hold=None, chunk=None, where: Column | None = None,
+              label: str = "start", max_hold=None, chunk=None, where: Column | None = None, test_every=None,
               counts: bool = False, bounds: DataFrame | None = None, keys=KEYS,
               keep_empty: bool = False) -> DataFrame:
     """Time-weighted statistics per ``(keys, bucket)``.
@@ -145,9 +150,18 @@ def summarize(readings: DataFrame, start=None, end=None, interval="1h", *, metho
     ``covered_us`` and, with ``counts``, ``n_good``/``n_bad`` (kept samples with
     ``ts`` in the bucket). Buckets without covered time are dropped unless
     ``keep_empty`` (then they appear with NULL statistics when they hold samples).
+
+    ``where`` is a condition on a sample's value ``_v``. It decides for the time that the
+    sample holds, or, with ``test_every``, is tested at set times counted from the range
+    start: each test of the sample held then decides for all covered time up to the next one.
     """
     interval_us = interval_micros(interval)
     sub_us, chunk_us = _plan_grain(interval_us, chunk)
+    if test_every is not None:
+        sub_us = interval_micros(test_every)
+        if where is None or interval_us % sub_us or sub_us > interval_micros(MAX_SUB_BUCKET):
+            raise ValueError("test_every needs a condition and must divide the interval, at most a day long")
+        chunk_us = None
     max_hold_us = interval_micros(max_hold) if max_hold is not None else None
     r = readings
     if bounds is not None:
@@ -161,8 +175,10 @@ def summarize(readings: DataFrame, start=None, end=None, interval="1h", *, metho
                           lookback_us=max_hold_us, scan_hi=end if method != "linear" else None,
                           chunk_unit_us=sub_us)
     p = pieces(seq, interval_us=sub_us, method=method, max_hold_us=max_hold_us,
-               where=where, counts=counts, keys=keys)
+               where=where, where_at_start=test_every is not None, counts=counts, keys=keys)
     level1 = _finish(_moments(p, [*keys, "_lo", "_k"]))
+    if test_every is not None:
+        level1 = level1.where("passes")
     if sub_us == interval_us:
         out = level1
     else:

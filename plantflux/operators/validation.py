@@ -113,6 +113,26 @@ def health_summary(report: DataFrame, first_n: int = 20) -> DataFrame:
         F.greatest(F.col("silent") - F.size(sf), F.lit(0)).cast("long").alias("silent_more"))
 
 
+def review_listings(current: DataFrame, following: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Listings that only one of two channel-list revisions has: 'added' or 'removed', and whether the catalog
+    knows the tag on a server that the listing gives.
+
+    A listing is an (export, plant, tag); plants and tags are trimmed and tags compared ignoring case, so
+    repeats and moves between files or rows give no row.
+    """
+    def side(listed, name):
+        return listed.select("export", trim_tag("plant").alias("plant"), F.lower(trim_tag("tag")).alias("tag"),
+                             F.lower("server").alias("_lserver"), F.lit(name).alias("change"))
+
+    rows = side(current, "removed").unionByName(side(following, "added")).distinct()
+    points = catalog.select(F.lower("server").alias("_lserver"), F.lower("tag").alias("tag"),
+                            F.lit(True).alias("_known")).distinct()
+    return (rows.join(points, on=["_lserver", "tag"], how="left").groupBy("export", "plant", "tag")
+            .agg(F.min("change").alias("change"), F.max("change").alias("_other"),
+                 F.max(F.coalesce("_known", F.lit(False))).alias("known"))
+            .where("change = _other").drop("_other"))
+
+
 def missing_by_plant(listed: DataFrame, catalog: DataFrame, readings: DataFrame) -> DataFrame:
     """Per plant: distinct listed tags (ignoring case), those unknown to the catalog, and known but silent ones."""
     lt = listed.select("plant", "server", F.lower("tag").alias("_ltag")).distinct()

@@ -20,6 +20,9 @@ SCAN_START, SCAN_END = "2024-03-05 00:00:00", "2024-03-06 00:00:00"
 WINDOW_START, WINDOW_END = "2024-03-05 06:00:00", "2024-03-05 18:00:00"
 LOOKUP_INSTANT = "2024-03-10 12:00:00"
 GRID_START, GRID_END = "2024-03-10 00:00:00", "2024-03-11 00:00:00"
+# Ranges of the filtered reads: a week of samples, two weeks of hourly values.
+FILTER_WEEK_START, FILTER_WEEK_END = "2024-03-04 00:00:00", "2024-03-11 00:00:00"
+FILTER_GRID_START, FILTER_GRID_END = "2024-03-01 00:00:00", "2024-03-15 00:00:00"
 STALE_AS_OF = "2024-03-15 00:00:00"
 # Points whose engineering units are exactly this form the tag set of the range reports.
 TAG_SET_UNITS = "MW"
@@ -56,6 +59,19 @@ def recorded_values_interpolated(spark: SparkSession, folder: str) -> DataFrame:
     return r.select("server", "tag", "ts", "interpolated", "value", "is_good")
 
 
+def recorded_values_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """A week's samples of every tag, each marked whether it is good and above zero."""
+    r = retrieval.recorded_values(tables.readings(spark, folder), None, FILTER_WEEK_START, FILTER_WEEK_END)
+    return retrieval.filter_samples(r, F.col("value") > 0, keep_failed=True).select(
+        "server", "tag", "ts", "value", "value_str", "is_good", "passed")
+
+
+def interpolate_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly interpolated values of two weeks, where they are above zero."""
+    return retrieval.interpolated_values(tables.readings(spark, folder), FILTER_GRID_START, FILTER_GRID_END, "1h",
+                                         where=F.col("value") > 0)
+
+
 def value_at(spark: SparkSession, folder: str) -> DataFrame:
     """Every tag's sample at one instant under each retrieval mode."""
     return retrieval.value_at(tables.readings(spark, folder), LOOKUP_INSTANT)
@@ -194,6 +210,17 @@ INTERPOLATE_GRID_SQL = _interp_sql(f"""
         (SELECT unnest(generate_series(TIMESTAMPTZ '{GRID_START}+00', TIMESTAMPTZ '{GRID_END}+00',
                                        INTERVAL 1 HOUR)) AS g)""")
 
+INTERPOLATE_FILTERED_SQL = "SELECT server, tag, ts, value FROM (" + _interp_sql(f"""
+      SELECT DISTINCT server, tag, g FROM readings,
+        (SELECT unnest(generate_series(TIMESTAMPTZ '{FILTER_GRID_START}+00', TIMESTAMPTZ '{FILTER_GRID_END}+00',
+                                       INTERVAL 1 HOUR)) AS g)""") + ") WHERE value > 0"
+
+RECORDED_VALUES_FILTERED_SQL = f"""
+WITH {_KEPT}
+SELECT server, tag, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, value_str, is_good,
+       coalesce(is_good AND isfinite(value) AND value > 0, false) AS passed
+FROM kept WHERE ts BETWEEN TIMESTAMPTZ '{FILTER_WEEK_START}+00' AND TIMESTAMPTZ '{FILTER_WEEK_END}+00'"""
+
 VALUE_AT_SQL = f"""
 WITH {_KEPT},
 t AS (SELECT TIMESTAMPTZ '{LOOKUP_INSTANT}+00' AS t),

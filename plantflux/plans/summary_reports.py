@@ -64,6 +64,13 @@ def summarize_filtered(spark: SparkSession, folder: str) -> DataFrame:
     return s.select(*KEY, "avg", (F.col("covered_us") / F.lit(float(MICROS_PER_MINUTE))).alias("pass_minutes"))
 
 
+def summarize_filtered_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mean over the ten-minute steps that open with a held value of at least zero."""
+    s = summarize(tables.readings(spark, folder), PERIOD_START, PERIOD_END, "1h", where=F.col("_v") >= 0,
+                  test_every="10m")
+    return s.select(*KEY, "avg", (F.col("covered_us") / F.lit(float(MICROS_PER_MINUTE))).alias("pass_minutes"))
+
+
 def good_coverage_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Per tag and day: minutes covered by good data and counts of good and bad samples."""
     s = summarize(tables.readings(spark, folder), PERIOD_START, PERIOD_END, "1d", counts=True, keep_empty=True)
@@ -147,6 +154,16 @@ LINEAR_TIME_WEIGHTED_AVG_SQL = _select(
 SUMMARIZE_FILTERED_SQL = _select(
     time_weighted_sql(PERIOD_START, PERIOD_END, MICROS_PER_HOUR, where="value >= 0"),
     "server, tag, bucket_ts, avg, covered_us / 60e6 AS pass_minutes")
+_TEN_MINUTES = 10 * MICROS_PER_MINUTE
+SUMMARIZE_FILTERED_INTERVAL_SQL = f"""
+WITH steps AS ({time_weighted_sql(PERIOD_START, PERIOD_END, _TEN_MINUTES)}),
+{_kept_sql().strip()},
+tested AS (SELECT steps.*, epoch_us(bucket_ts) AS bs, nexts.good AND nexts.value >= 0 AS passes
+           FROM steps JOIN nexts ON steps.server = nexts.server AND steps.tag = nexts.tag
+             AND nexts.t <= epoch_us(bucket_ts) AND coalesce(nexts.nt > epoch_us(bucket_ts), true))
+SELECT server, tag, make_timestamp(bs // {MICROS_PER_HOUR} * {MICROS_PER_HOUR}) AS bucket_ts,
+       sum(avg * covered_us) / sum(covered_us) AS avg, sum(covered_us) / 60e6 AS pass_minutes
+FROM tested WHERE passes GROUP BY ALL"""
 SUMMARIZE_RANGE_SQL = _select(
     time_weighted_sql(WEEK_START, WEEK_END, 7 * MICROS_PER_DAY),
     "server, tag, avg, min, max, std, covered_us / 60e6 AS covered_minutes")

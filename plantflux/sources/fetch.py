@@ -53,3 +53,52 @@ def fetch_batches(requests: DataFrame, fetch: Callable[[list[str], object, objec
             yield pd.DataFrame(rows, columns=["request_id", "kind", "tag", "ts", "value", "error"])
 
     return requests.select("request_id", "tags", "slice_start", "slice_end").mapInPandas(run, RESULT_SCHEMA)
+
+
+HISTORY_SCHEMA = "fetch_id long, kind string, tag string, ts timestamp, value double, error string"
+
+
+def answer_from_pages(pages: pd.DataFrame) -> Callable[[list[str]], list[tuple]]:
+    """A fetch function that answers tag lists from received pages (``tag``, ``page_no``, ``status``, ``points``).
+
+    A list fails if any of its tags has a page whose status is not ``Good``. Of points repeated on a later page the
+    first page's counts.
+    """
+    failed, series = {}, {}
+    for tag, status, points in pages.sort_values(["tag", "page_no"])[["tag", "status", "points"]].itertuples(
+            index=False):
+        if status != "Good":
+            failed.setdefault(tag, status)
+        for point in (points if points is not None else []):
+            series.setdefault(tag, {}).setdefault(point["ts"], point["value"])
+
+    def fetch(tags: list[str]) -> list[tuple]:
+        for tag in tags:
+            if tag in failed:
+                raise ValueError(failed[tag])
+        return [(tag, ts, value) for tag in tags for ts, value in series.get(tag, {}).items()]
+
+    return fetch
+
+
+def replay_fetches(fetches: DataFrame, replies: DataFrame, min_tags: int = 2) -> DataFrame:
+    """Bulk requests answered from the pages received for them, with failing tag lists halved.
+
+    Every request (``fetch_id``, ``tags``; NULL and repeated tags are asked for once or not at all) meets its pages in
+    one task; a request is bounded by its tag list and time range. Rows are ``kind='point'`` or, for the tags
+    of a list that still fails at ``min_tags``, ``kind='dropped'`` with the error.
+    """
+    def replay(request: pd.DataFrame, pages: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        fetch = answer_from_pages(pages)
+        for fetch_id, tags in zip(request["fetch_id"], request["tags"]):
+            wanted = list(dict.fromkeys(t for t in tags if t is not None))
+            points, dropped = fetch_with_halving(wanted, fetch, min_tags)
+            rows += [(fetch_id, "point", tag, ts, value, None) for tag, ts, value in points]
+            rows += [(fetch_id, "dropped", tag, None, None, error) for tag, error in dropped]
+        out = pd.DataFrame(rows, columns=["fetch_id", "kind", "tag", "ts", "value", "error"])
+        return out.astype({"ts": "datetime64[us]", "value": "float64"})
+
+    pages = replies.select("fetch_id", "tag", "page_no", "status", "points")
+    return (fetches.select("fetch_id", "tags").groupBy("fetch_id").cogroup(pages.groupBy("fetch_id"))
+            .applyInPandas(replay, HISTORY_SCHEMA))

@@ -17,6 +17,8 @@ TAG_CATALOG = "tag_catalog"
 CELLS = "cells"
 CHECKPOINTS = "checkpoints"
 TAG_MAP = "tag_map"
+FETCHES = "fetches"
+FETCH_REPLIES = "fetch_replies"
 
 CHECKPOINT_SCHEMA = "export string, plant string, tag string, last_ts timestamp, run_ts timestamp"
 
