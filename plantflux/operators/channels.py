@@ -168,11 +168,6 @@ def annotate(cells: DataFrame, fail_without_header: bool = True) -> DataFrame:
             .drop("_val", "_fplant", "_fserver", "_fcod", "_bhs", "_bhc", "_bs", "_bc"))
 
 
-def unique_cells(cells: DataFrame) -> DataFrame:
-    """Cells with repeated copies of a position collapsed."""
-    return cells.dropDuplicates(["source", "sheet", "row_no", "col_no"])
-
-
 def tag_cells(annotated: DataFrame) -> DataFrame:
     """Non-blank tag cells of every layout with label and role.
 

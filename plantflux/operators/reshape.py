@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantflux.session import bounded_broadcast
+
 # Statistic suffixes of wind export columns, in file order.
 WIND_STATISTICS = ("Avg", "Min", "Max", "StD")
 
@@ -34,22 +36,21 @@ def apply_tag_map(names: DataFrame, mapping: DataFrame, *, map_file: str, source
     return out.withColumn("collides", F.size(F.collect_set(source_col).over(w)) > 1)
 
 
-def to_wide(long: DataFrame, *, file_cols, time_col: str = "bucket_ts", ordinal_col: str = "ordinal",
-            value_col: str = "value", max_columns: int = 1000) -> DataFrame:
-    """One row per file and timestamp with columns ``c1..cN`` holding the value of column ordinal ``k``.
-
-    Ordinals are positions in the file's column order (1-based, at most
-    ``max_columns``); names are attached by the writer from the same ordinals.
-    """
-    return (long.groupBy(*file_cols, time_col)
-            .pivot(ordinal_col, list(range(1, max_columns + 1)))
-            .agg(F.first(value_col)))
-
-
-def align_outer(long: DataFrame, *, file_cols, time_col: str = "bucket_ts") -> DataFrame:
-    """All timestamps of a file's series, each once: the outer alignment of per-tag series.
+def to_wide(long: DataFrame, table_cols, time_col: str = "bucket_ts") -> DataFrame:
+    """One row per table and timestamp, the outer alignment of the table's series.
 
-    A union of the series with one row per (file, timestamp) replaces a chain
-    of pairwise full outer joins.
+    Tables (say, files or turbines) differ in their series, so value columns are numbered ``1`` to the widest
+    table's count in the series' ``ordinal`` order, and ``names`` lists what each of a row's columns holds. ``long``
+    needs ``tag``, ``statistic``, ``column_name``, ``ordinal`` and ``value``, and is read more than once.
     """
-    return long.select(*file_cols, time_col).distinct()
+    keys = [*table_cols, "tag", "statistic", "column_name"]
+    place = F.row_number().over(Window.partitionBy(*table_cols).orderBy("_o", "tag", "statistic", "column_name"))
+    series = long.groupBy(*keys).agg(F.max("ordinal").alias("_o")).withColumn("_place", place).drop("_o")
+    series = bounded_broadcast(series)
+    names = series.groupBy(*table_cols).agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("_place", "column_name"))), lambda s: s["column_name"]).alias("names"))
+    widest = series.agg(F.max("_place")).first()[0] or 1
+    wide = (long.join(series, on=keys).groupBy(*table_cols, time_col)
+            .pivot("_place", list(range(1, widest + 1))).agg(F.first("value")))
+    return names.join(wide, on=list(table_cols)).select(*table_cols, time_col, "names",
+                                                        *[str(i) for i in range(1, widest + 1)])

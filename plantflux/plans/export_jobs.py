@@ -1,8 +1,8 @@
 """Export jobs and their planning reports over a folder of input tables.
 
-Each job takes ``(spark, folder)`` and returns a lazy DataFrame. The export
-jobs return the long rows that the files hold; ``run_export`` in
-``plantflux.plans.exports`` writes, delivers and checkpoints them.
+Each job takes ``(spark, folder)`` and returns a DataFrame. The export jobs write
+their files, deliver them and log checkpoints in a run folder of their own, and
+return the exported rows.
 """
 
 from __future__ import annotations
@@ -31,34 +31,45 @@ RUN_TS = "2024-03-15 01:00:00"
 SOLAR_INTERVAL, SOLAR_MAX_DAYS = "10m", 4
 
 
+def _exported(spark: SparkSession, folder: str, spec: ex.ExportSpec) -> DataFrame:
+    """Run one export with delivery into its run folder; the rows from each tag's resume point on."""
+    state = new_state_dir(spark, f"export-{spec.name}")
+    cells, catalog = tables.cells(spark, folder), tables.tag_catalog(spark, folder)
+    listed = ex.saved_listed_tags(spark, cells, catalog, spec, os.path.join(state, "listed"))
+    run = ex.run_export(spark, tables.readings(spark, folder), cells, catalog, tables.checkpoints(spark, folder),
+                        tables.tag_map(spark, folder), spec, AS_OF, state_dir=state,
+                        copy=files.folder_publisher(os.path.join(state, "delivered")), run_ts=RUN_TS, listed=listed)
+    return run.values.where("bucket_ts >= due")
+
+
 def export_solar(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed solar tag as 10-minute time-weighted means from its resume point to the cutoff."""
-    v = ex.export_values(spark, folder, ex.SOLAR, AS_OF)
+    v = _exported(spark, folder, ex.SOLAR)
     return v.select("plant", "tag", "column_name", "bucket_ts", "value")
 
 
 def export_trackers(spark: SparkSession, folder: str) -> DataFrame:
     """Every tracker position tag as daily time-weighted standard deviations."""
-    v = ex.export_values(spark, folder, ex.TRACKER, AS_OF)
+    v = _exported(spark, folder, ex.TRACKER)
     return v.select("plant", "tag", "bucket_ts", "value")
 
 
 def export_turbines(spark: SparkSession, folder: str) -> DataFrame:
     """Each wind turbine's signals as 10-minute mean, extremes and deviation; its state as a mean."""
-    v = ex.export_values(spark, folder, ex.TURBINES, AS_OF)
+    v = _exported(spark, folder, ex.TURBINES)
     return v.select("plant", F.col("asset").alias("turbine"), "tag", "statistic", "column_name", "bucket_ts",
                     "value")
 
 
 def export_wind_plant(spark: SparkSession, folder: str) -> DataFrame:
     """Each wind plant's power tag as 10-minute mean, extremes and deviation."""
-    v = ex.export_values(spark, folder, ex.WIND_PLANT, AS_OF)
+    v = _exported(spark, folder, ex.WIND_PLANT)
     return v.select("plant", "tag", "statistic", "column_name", "bucket_ts", "value")
 
 
 def export_battery(spark: SparkSession, folder: str) -> DataFrame:
     """Every battery tag as 10-minute time-weighted means in numbered batches of 500 tags."""
-    v = ex.export_values(spark, folder, ex.BATTERY, AS_OF)
+    v = _exported(spark, folder, ex.BATTERY)
     return v.select("plant", "server", "tag", "column_name", "batch", "bucket_ts", "value")
 
 
@@ -128,18 +139,21 @@ def estimate_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
-    """The progress log after a completed solar run: exported tags at their last bucket, the rest unchanged."""
+    """The progress log after a completed solar run, written as a new snapshot: exported tags at their last bucket,
+    the rest unchanged."""
     cutoff = export_cutoff(AS_OF)
     cells, catalog = tables.cells(spark, folder), tables.tag_catalog(spark, folder)
     cps = tables.checkpoints(spark, folder)
     tags = cut_lineage(ex.planned_tags(cells, catalog, cps, ex.SOLAR, cutoff))
     layout = cut_lineage(ex.export_layout(tags, ex.SOLAR, cutoff, None))
     step = interval_micros(ex.SOLAR.interval)
-    slices = layout.select(F.lit("solar").alias("export"), "plant", F.col("source_name").alias("tag"), "slice_no",
-                           "file", F.timestamp_micros(F.unix_micros("slice_end") - F.lit(step)).alias("last_bucket"))
+    slices = layout.select(F.lit("solar").alias("export"), "plant", "tag", "slice_no", "file",
+                            F.timestamp_micros(F.unix_micros("slice_end") - F.lit(step)).alias("last_bucket"))
     delivered = layout.select("file", F.lit(True).alias("delivered"))
     updates = inc.advance_checkpoints(slices.distinct(), delivered)
-    return inc.upsert_checkpoints(inc.effective_checkpoints(cps), updates, RUN_TS)
+    snapshot = os.path.join(new_state_dir(spark, "checkpoints"), "snapshot")
+    inc.upsert_checkpoints(inc.effective_checkpoints(cps), updates, RUN_TS).write.parquet(snapshot)
+    return spark.read.parquet(snapshot)
 
 
 # Buckets of the rewind report are anchored here.
@@ -263,20 +277,15 @@ def ship_log_folder(spark: SparkSession, folder: str) -> DataFrame:
                      os.path.join(state, "delivered"))
 
 
-def _widen(v: DataFrame) -> DataFrame:
-    n = v.agg(F.max("ordinal").alias("n")).first()["n"] or 1
-    return reshape.to_wide(v, file_cols=("file",), max_columns=int(n))
-
-
 def to_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """Solar export rows widened: one row per file and timestamp, column ``k`` holding the file's k-th tag
-    in channel-list order (names come from the same ordinals)."""
-    return _widen(ex.export_values(spark, folder, ex.SOLAR, AS_OF))
+    """Solar export rows widened: one row per file and timestamp, with the file's tags as columns in list order."""
+    return reshape.to_wide(cut_lineage(ex.export_values(spark, folder, ex.SOLAR, AS_OF)), ("file",))
 
 
 def align_outer(spark: SparkSession, folder: str) -> DataFrame:
-    """Every turbine's statistic series aligned on timestamp: one row per turbine file and timestamp."""
-    return _widen(ex.export_values(spark, folder, ex.TURBINES, AS_OF))
+    """Every turbine's statistic series aligned on timestamp: one row per turbine and timestamp."""
+    v = cut_lineage(ex.export_values(spark, folder, ex.TURBINES, AS_OF))
+    return reshape.to_wide(v.withColumnRenamed("asset", "turbine"), ("plant", "turbine"))
 
 
 def unknown_export_tags(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,9 +98,9 @@ def listed_export_tags(cells: DataFrame, catalog: DataFrame, spec: ExportSpec) -
                     F.col("_pos.col_no").alias("_col"), F.col("_pos.row_no").alias("_row"))
 
 
-def unknown_tags(cells: DataFrame, catalog: DataFrame, spec: ExportSpec) -> DataFrame:
+def unknown_tags(cells: DataFrame, catalog: DataFrame, spec: ExportSpec, listed: DataFrame | None = None) -> DataFrame:
     """Listed tags of an export that the catalog does not hold on their server."""
-    t = listed_export_tags(cells, catalog, spec)
+    t = listed if listed is not None else listed_export_tags(cells, catalog, spec)
     return t.where(F.col("tag").isNull()).select("plant", "server", "source_name")
 
 
@@ -124,7 +124,7 @@ def planned_tags(cells: DataFrame, catalog: DataFrame, checkpoints: DataFrame, s
     t = t.join(ck, on=["plant", "tag"], how="left")
     start = F.when(F.col("last_ts").isNotNull(), F.timestamp_micros(F.unix_micros("last_ts") + F.lit(step))) \
         .otherwise(F.col("cod"))
-    t = t.withColumn("start", start).where(F.col("start").isNotNull())
+    t = t.withColumn("start", start).withColumn("due", start).where(F.col("start").isNotNull())
     if spec.batch_size is None:
         t = t.withColumn("batch", F.lit(1))
     elif not spec.batch_by_plant:
@@ -134,8 +134,10 @@ def planned_tags(cells: DataFrame, catalog: DataFrame, checkpoints: DataFrame, s
     if not spec.batch_by_plant and spec.scope == "tags":
         return t.withColumn("anchor", F.col("start"))
     t = t.withColumn("anchor", F.min("start").over(Window.partitionBy(*together)))
-    if whole_files and spec.batch_by_plant:
-        t = t.withColumn("start", F.greatest("anchor", F.least("cod", "start")))
+    if whole_files and spec.batch_by_plant:  # whole steps back, so buckets stay where they were
+        wanted = F.unix_micros(F.greatest("anchor", F.least("cod", "start")))
+        back = F.floor((F.unix_micros("start") - wanted) / F.lit(step)).cast("long") * F.lit(step)
+        t = t.withColumn("start", F.timestamp_micros(F.unix_micros("start") - back))
     return t
 
 
@@ -203,8 +205,8 @@ def export_frame(readings: DataFrame, cells: DataFrame, catalog: DataFrame, chec
     """The long export: one row per (plant, tag, statistic, bucket) from each tag's start to the cutoff.
 
     Columns: export, plant, asset, server, tag, source_name, statistic, file,
-    column_name, ordinal, batch, start, slice_no, slice_start, slice_end,
-    bucket_ts, value.
+    column_name, ordinal, batch, start, due, slice_no, slice_start, slice_end,
+    bucket_ts, value. Buckets before ``due``, where the tag resumes, only complete a rewritten file.
     """
     cutoff = export_cutoff(as_of)
     step = interval_micros(spec.interval)
@@ -229,7 +231,7 @@ def export_frame(readings: DataFrame, cells: DataFrame, catalog: DataFrame, chec
     for stat, col in _STAT_COLUMN.items():
         value = F.when(F.col("statistic") == stat, F.col(col)).otherwise(value)
     return vals.select(F.lit(spec.name).alias("export"), "plant", "asset", "server", "tag", "source_name",
-                       "statistic", "file", "column_name", "ordinal", "batch", "start", "slice_no", "slice_start",
+                       "statistic", "file", "column_name", "ordinal", "batch", "start", "due", "slice_no", "slice_start",
                        "slice_end", "bucket_ts", value.alias("value"))
 
 
@@ -269,6 +271,9 @@ def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catal
     it was delivered for the same slice, unless the tag's checkpoint was set back
     since. With ``copy`` None, transfer is off and staged files
     count as delivered.
+
+    The run folder also gets two headed CSV reports: ``unknown_tags`` per server, and ``collisions``,
+    the files held back because two of their columns would get one name.
     """
     run_id = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
     run_dir = os.path.join(state_dir, run_id)
@@ -283,13 +288,14 @@ def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catal
              .select(*DELIVERY, F.lit(True).alias("known")))
     long.write.mode("overwrite").parquet(os.path.join(run_dir, "values"))
     long = spark.read.parquet(os.path.join(run_dir, "values"))
-    clashes = name_collisions(long)
-    if clashes:
-        raise ValueError(f"export columns collide after renaming: {clashes}")
+    files.write_report(unknown_tags(cells, catalog, spec, listed), os.path.join(run_dir, "unknown_tags"),
+                       partition_by="server")
+    clashes = cut_lineage(name_collisions(long))
+    files.write_report(clashes, os.path.join(run_dir, "collisions"))
     parts = long.select(*DELIVERY).distinct()
     done = (parts.join(known, on=DELIVERY, how="left").groupBy("file")
             .agg(F.every(F.coalesce("known", F.lit(False))).alias("delivered")).where("delivered"))
-    todo = long.join(done.select("file"), on="file", how="left_anti")
+    todo = long.join(done.select("file").unionByName(clashes.select("file")), on="file", how="left_anti")
     manifest = files.write_export_files(todo, staging, os.path.join(run_dir, "manifest"))
     if copy is None:
         audit = manifest.select("file", F.lit(0).alias("attempts"), F.lit(True).alias("delivered"),
@@ -322,11 +328,10 @@ def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catal
     return ExportRun(manifest, audit, snapshot, long, run_dir)
 
 
-def name_collisions(long: DataFrame, limit: int = 20) -> list:
-    """Files where two source columns got the same name after renaming (a bounded sample of them)."""
-    per = (long.select("file", "column_name", "ordinal").distinct()
-           .groupBy("file", "column_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
-    return [(r["file"], r["column_name"]) for r in per.limit(limit).collect()]
+def name_collisions(long: DataFrame) -> DataFrame:
+    """Names that several columns of a file got by renaming: ``file``, ``column_name``, ``n``."""
+    return (long.select("file", "column_name", "ordinal").distinct()
+            .groupBy("file", "column_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
 
 
 def export_values(spark: SparkSession, folder: str, spec: ExportSpec, as_of) -> DataFrame:

@@ -28,10 +28,13 @@ def test_renaming_flags_collisions(spark):
 
 def test_wide_on_ordinals(spark):
     t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 10)
-    long = spark.createDataFrame([("f", t0, 1, "a.b", 1.0), ("f", t0, 2, "A.B", 2.0), ("f", t1, 2, "A.B", 3.0)],
-                                 "file string, bucket_ts timestamp, ordinal int, column_name string, value double")
-    wide = {r["bucket_ts"]: r for r in reshape.to_wide(long, file_cols=("file",), max_columns=2).collect()}
-    assert (wide[t0]["1"], wide[t0]["2"]) == (1.0, 2.0) and (wide[t1]["1"], wide[t1]["2"]) == (None, 3.0)
+    long = spark.createDataFrame(
+        [("f", t0, 4, "a.b", 1.0), ("f", t0, 7, "A.B", 2.0), ("f", t1, 7, "A.B", 3.0), ("g", t0, 1, "c", 4.0)],
+        "file string, bucket_ts timestamp, ordinal int, column_name string, value double").selectExpr(
+        "*", "column_name AS tag", "'Avg' AS statistic")
+    wide = {(r["file"], r["bucket_ts"]): (r["names"], r["1"], r["2"]) for r in reshape.to_wide(long, ("file",)).collect()}
+    assert wide == {("f", t0): (["a.b", "A.B"], 1.0, 2.0), ("f", t1): (["a.b", "A.B"], None, 3.0),
+                    ("g", t0): (["c"], 4.0, None)}
 
 
 def test_command_line_finds_jobs():
