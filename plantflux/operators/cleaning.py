@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantflux.functions.numeric import is_finite, nan_to_null
 from plantflux.functions.timefuncs import interval_micros, round_to_second, truncate_to_second
-from plantflux.operators.samples import KEYS, kept_samples, sample_sequence
+from plantflux.operators.samples import KEYS, MAX_CHUNK_ROWS, kept_samples, sample_sequence
 from plantflux.session import bounded_broadcast
 
 # Anchor and horizon (epoch microseconds) for sequences over all of a tag's history.
@@ -21,19 +21,20 @@ def dedupe_timestamps(readings: DataFrame, keys=KEYS) -> DataFrame:
         *keys, "ts", "value", "value_str", "is_good", "seq", "received_at")
 
 
-# Chunks of all-time sequences are whole hours, sized per tag.
-_CHUNK_UNIT = "1h"
+# Chunks of all-time sequences are whole minutes, sized per tag.
+_CHUNK_UNIT = "1m"
 
 
-def successive_samples(readings: DataFrame, *, chunk=None, keys=KEYS, payload=()) -> DataFrame:
+def successive_samples(readings: DataFrame, *, chunk=None, keys=KEYS, payload=(),
+                       max_chunk_rows: int = MAX_CHUNK_ROWS) -> DataFrame:
     """Kept samples (good or bad) of all time, each with its tag's next kept sample.
 
-    ``chunk`` fixes the window chunk length; by default chunks are sized per tag.
+    ``chunk`` fixes the window chunk length; by default chunks are sized per tag to hold about ``max_chunk_rows``.
     """
     return sample_sequence(readings, lo=F.lit(_EPOCH_US).cast("long"), hi=F.lit(_FOREVER_US).cast("long"),
                            chunk_us=interval_micros(chunk) if chunk is not None else None, keys=keys,
                            good=F.lit(True), carry_in=False, payload=payload,
-                           chunk_unit_us=interval_micros(_CHUNK_UNIT))
+                           chunk_unit_us=interval_micros(_CHUNK_UNIT), max_chunk_rows=max_chunk_rows)
 
 
 def find_gaps(readings: DataFrame, threshold="10m", *, chunk=None, keys=KEYS) -> DataFrame:

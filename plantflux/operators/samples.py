@@ -149,8 +149,11 @@ def sample_sequence(readings: DataFrame, *, lo, hi, chunk_us: int | None = None,
         # Chunk length per tag from a map-side-combined row count; the table has one row per tag.
         unit_us = chunk_unit_us
         per_tag = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                          F.max(F.col("_hi") - F.col("_lo")).alias("_span"))
-        span_units = F.greatest(F.lit(1), F.ceil(F.col("_span") / F.lit(unit_us)))
+                                          F.max(F.col("_hi") - F.col("_lo")).alias("_span"),
+                                          (F.max("_t") - F.min(F.when(F.col("_t") >= F.col("_lo"), F.col("_t"))))
+                                          .alias("_held"))
+        # Density over the time that the tag's samples span, which may be far shorter than the range.
+        span_units = F.greatest(F.lit(1), F.ceil(F.coalesce("_held", F.lit(0)) / F.lit(unit_us)))
         cap = F.greatest(F.lit(1), F.ceil(F.least(F.col("_span"), F.lit(MAX_CHUNK_SPAN_US)) / F.lit(unit_us)))
         fit = F.greatest(F.lit(1), F.floor(span_units * F.lit(max_chunk_rows) / F.col("_n")))
         sizes = bounded_broadcast(per_tag.select(

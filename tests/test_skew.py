@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from plantflux.functions.timefuncs import instant_micros
+from plantflux.operators.cleaning import successive_samples
 from plantflux.operators.samples import sample_sequence
 from plantflux.operators.summaries import pieces
 
@@ -42,3 +43,14 @@ def test_hot_tag_is_split_and_results_match(spark):
         return {(r["tag"], r["_k"]): r["w"] for r in p.groupBy("tag", "_k").agg(F.sum("w").alias("w")).collect()}
 
     assert moments(split) == moments(whole)
+
+
+def test_hot_tag_is_split_below_a_day_when_all_time_is_read(spark):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    split = successive_samples(df, max_chunk_rows=200)
+    groups = split.groupBy("tag", "_chunk").count().collect()
+    assert max(r["count"] for r in groups) <= 400
+    assert sum(r["tag"] == "COLD" for r in groups) <= 2
+    cols = ["tag", "_t", "_next_t"]
+    assert sorted(map(tuple, split.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, successive_samples(df, chunk="30d").select(*cols).collect()), key=str)
