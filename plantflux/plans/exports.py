@@ -279,6 +279,8 @@ def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catal
     run_dir = os.path.join(state_dir, run_id)
     staging = os.path.join(run_dir, "staging")
     os.makedirs(staging, exist_ok=True)
+    if listed is None:
+        listed = cut_lineage(listed_export_tags(cells, catalog, spec))
     long = export_frame(readings, cells, catalog, checkpoints, tag_map, spec, as_of, listed=listed,
                         whole_files=True)
     long = long.withColumn("zipped", F.lit(spec.zipped))

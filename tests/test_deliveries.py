@@ -92,3 +92,22 @@ def test_shared_tag_stays_in_both_turbines_files(spark, tmp_path):
     files = run.manifest.select("asset", "slice_start").collect()
     assert len(files) == len(set(files)) == 4  # two turbines, two slices, whatever the tags' starts
     assert set(last(run)) == {"W.T1.STATE", "W.T2.STATE", "W.MAST.WS"}
+
+
+def test_battery_tag_known_later_gets_its_history(spark, tmp_path):
+    sheet = make_cells(spark, "best.xlsx", "BEST_Tags", [
+        ["PlantName", "PI Server Name", "Plant Start (COD)", "BEST Tags"], ["B", "S1", "2024-01-01", "B.A"],
+        [None, None, None, r"\\S1\B.B"]])
+    readings = make_readings(spark, hourly("B.A", 7) + hourly("B.B", 7))
+    none = spark.createDataFrame([], LOG)
+    first = ex.run_export(spark, readings, sheet, catalog(spark, "B.A"), none, None, ex.BATTERY, "2024-01-06",
+                          state_dir=str(tmp_path / "a"))
+    both = catalog(spark, "B.A", "B.B")
+    second = ex.run_export(spark, readings, sheet, both, first.checkpoints, None, ex.BATTERY, "2024-01-07",
+                           state_dir=str(tmp_path / "a"))
+    clean = ex.run_export(spark, readings, sheet, both, none, None, ex.BATTERY, "2024-01-07",
+                          state_dir=str(tmp_path / "b"))
+    assert delivered(first) | delivered(second) == delivered(clean)
+    assert last(second) == last(clean) == {"B.A": "2024-01-06 23:50:00", "B.B": "2024-01-06 23:50:00"}
+    new = second.values.where("bucket_ts >= due").groupBy("tag").count().collect()
+    assert {r["tag"]: r["count"] for r in new} == {"B.A": 144, "B.B": 6 * 144}
