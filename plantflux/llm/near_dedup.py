@@ -171,19 +171,47 @@ def _confirmed(table: pa.Table) -> pa.Table:
     return _edges(pairs)
 
 
-def in_parts(members: DataFrame, key: str, blocks: Column, shards: int) -> DataFrame:
-    """Deal the members of each ``key`` to ``part``s of bounded size in which any two of them meet.
+def links(members: DataFrame, key: str, limit: int, per_task: int, content: DataFrame, compare) -> DataFrame:
+    """Links ``(a, b)`` that join all similar members of each ``key``, directly or through others.
 
-    A group of several ``blocks`` becomes one part for every two blocks; ``shard`` gathers parts
-    for a task.
+    ``members`` holds ``key``, ``doc_id`` and ``weight``; ``compare`` gets the rows of ``content`` for whole
+    ``part``s and returns their links. A group heavier than ``limit`` is cut into blocks, each joined by the
+    group's first member. Only members that are then not connected with the first one meet every block. So a
+    large group of copies is compared in about one pass, and no task holds more than two blocks of a group.
     """
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    others = F.when(F.col("blocks") > 1, F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-                                                 lambda b: b != F.col("own"))).otherwise(F.array(F.lit(0).cast("long")))
-    return (members.withColumn("blocks", blocks.cast("long")).withColumn("own", own)
-            .withColumn("other", F.explode(others))
-            .withColumn("part", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")))
-            .withColumn("shard", F.pmod("part", F.lit(shards))).drop("blocks", "own", "other"))
+    groups = cut_lineage(members.groupBy(key).agg(F.sum("weight").alias("total"), F.min("doc_id").alias("head"),
+                                                  F.count(F.lit(1)).alias("n")).where("n > 1")
+                         .withColumn("blocks", F.ceil(F.col("total") / limit).cast("long")).drop("n"))
+    ids = members.join(groups, key).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+
+    def upto(n: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+
+    def meet(parts: DataFrame, total: int) -> DataFrame:
+        parts = parts.withColumn("shard", F.pmod("part", F.lit(1 + (total or 0) // per_task)))
+        return cut_lineage(parts.select("shard", "part", "doc_id").join(content, "doc_id")
+                           .groupBy("shard").applyInArrow(compare, "a long, b long"))
+
+    total, most = groups.agg(F.sum("total"), F.max("blocks")).first()
+    block = F.explode(F.when(F.col("doc_id") == F.col("head"), upto("blocks")).otherwise(F.array("own")))
+    found = meet(ids.withColumn("block", block).withColumn("part", F.xxhash64(key, "block")), total)
+    if (most or 0) < 2:
+        return found
+
+    large = ids.where("blocks > 1")
+    joined = components(found)
+    apart = (large.join(joined.select(F.col("node").alias("doc_id"), F.col("component").alias("root")), "doc_id", "left")
+             .join(joined.select(F.col("node").alias("head"), F.col("component").alias("main")), "head", "left")
+             .where(F.coalesce("root", "doc_id") != F.coalesce("main", "head")))
+    apart = cut_lineage(apart.select(key, "doc_id", "weight", "blocks"))
+    turns = cut_lineage(apart.groupBy(key).agg(F.sum("weight").alias("rest"))
+                        .withColumn("turns", F.ceil(F.col("rest") / limit).cast("long")))
+    everyone = large.join(turns, key).withColumn("turn", F.explode(upto("turns"))).withColumn("block", F.col("own"))
+    rest = (apart.join(turns, key).withColumn("turn", F.pmod(F.xxhash64("doc_id", F.lit("turn")), F.col("turns")))
+            .withColumn("block", F.explode(upto("blocks"))))
+    again = [rows.select("doc_id", F.xxhash64(key, "block", "turn").alias("part")) for rows in (everyone, rest)]
+    total = groups.join(turns, key).agg(F.sum(F.col("total") * F.col("turns") + F.col("rest") * F.col("blocks"))).first()[0]
+    return found.unionByName(meet(again[0].unionByName(again[1]).distinct(), total))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -194,8 +222,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Equal sets are merged first. The rest meet in bands of MinHash values; within a band, batches
     of values are compared until a posterior bound rules a pair out. What stays is compared by its
-    full sets. Groups of any size are split into parts that are compared pairwise, so no link is
-    lost; only links that join something are written, never all pairs.
+    full sets. Large groups are split into blocks (see ``links``), and no group of linked documents is
+    torn apart; only links that join something are written, never all pairs.
 
     Returns for every row ``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id`` of the
     group) and ``kept`` (whether it is that one). Texts without words, and rows without ``doc_id``,
@@ -207,22 +235,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = cut_lineage(full.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "signature"))
                                                       .alias("s")).select("set_id", "s.*"))
 
-    banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    crowded = cut_lineage(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    shards = 1 + (crowded.agg(F.sum("n")).first()[0] or 0) // 40_000
-    members = banded.join(crowded, "band").join(distinct.select("doc_id", "signature"), "doc_id")
-    plausible = (in_parts(members, "band", F.ceil(F.col("n") / BLOCK_DOCS), shards)
-                 .select("shard", "part", "doc_id", "signature")
-                 .groupBy("shard").applyInArrow(_plausible, "a long, b long"))
+    banded = distinct.select("doc_id", F.explode("bands").alias("band"), F.lit(1).alias("weight"))
+    plausible = links(banded, "band", BLOCK_DOCS, 40_000, distinct.select("doc_id", "signature"), _plausible)
 
     clusters = components(plausible).withColumnRenamed("node", "doc_id")
-    clusters = clusters.join(distinct.select("doc_id", "n_shingles"), "doc_id")
-    sizes = cut_lineage(clusters.groupBy("component").agg(F.sum("n_shingles").alias("n")))
-    shards = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES
-    texts = clusters.join(sizes, "component").join(docs.select("doc_id", "text"), "doc_id")
-    confirmed = (in_parts(texts, "component", F.ceil(F.col("n") / BLOCK_SHINGLES), shards)
-                 .select("shard", "part", "doc_id", "text")
-                 .groupBy("shard").applyInArrow(_confirmed, "a long, b long"))
+    clusters = clusters.join(distinct.select("doc_id", F.col("n_shingles").alias("weight")), "doc_id")
+    confirmed = links(clusters, "component", BLOCK_SHINGLES, BLOCK_SHINGLES, docs.select("doc_id", "text"), _confirmed)
 
     groups = components(confirmed).withColumnRenamed("node", "first_id")
     firsts = distinct.select("set_id", F.col("doc_id").alias("first_id")).join(groups, "first_id", "left")

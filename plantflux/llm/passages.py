@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import ahocorasick
@@ -19,6 +18,7 @@ BLOCK_BYTES = 4_000_000  # text of the documents that one task reads together
 BUCKET_KEYS = 2_000_000  # about as many keys are compared in one task
 AUTOMATON_BYTES = 2_000_000  # most text compiled into one automaton
 SLICE_BYTES = 1_000_000
+RUN_WINDOWS = 20_000  # most windows of one passage; longer ones are cut into overlapping passages
 LAST = np.iinfo(np.int64).max  # stands for a missing doc_id
 
 KEYS = "block long, bucket long, keys binary, first binary, last binary"
@@ -127,8 +127,10 @@ def _passages(part: pa.Table, known: _Known, ids: np.ndarray) -> Iterator[tuple[
         return
     begins = np.flatnonzero(np.append(True, (np.diff(at) > 1) | (np.diff(owner[at]) > 0)))
     latest = np.maximum.reduceat(first[at], begins)
-    for a, b, doc in zip(at[begins], at[np.append(begins[1:], len(at)) - 1] + WINDOW - 1, latest):
-        yield b" ".join(words.data[words.starts[a]:words.ends[b]].tobytes().split()), int(doc)
+    for first_window, last_window, doc in zip(at[begins], at[np.append(begins[1:], len(at)) - 1], latest):
+        for a in range(first_window, last_window + 1, RUN_WINDOWS):
+            b = min(a + RUN_WINDOWS - 1, last_window) + WINDOW - 1
+            yield b" ".join(words.data[words.starts[a]:words.ends[b]].tobytes().split()), int(doc)
 
 
 def _automata(passages: dict[bytes, int]) -> Iterator[ahocorasick.Automaton]:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantflux.llm import exact_dedup, near_dedup, packing, passages, pseudonyms, quality, sampling, tokens, toxicity
+from plantflux.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keep_id long, score string, row int"
@@ -99,7 +100,22 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert by_id(near_dedup.near_duplicates(docs)) == whole
 
 
-def test_repeated_passages(docs, empty):
+def test_chains_across_blocks_stay_whole(spark):
+    """Each made-up text differs from the next in two words, so only neighbours in the chain are similar."""
+    words = [f"w{i}" for i in range(140)]
+    rows = [(1, " ".join(words[:100]))]
+    for k in range(1, 40):
+        words = words[2:] + [f"n{k}", f"m{k}"]
+        rows.append(((k * 37) % 40 * 100 + 1, " ".join(words[:100])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    edges = near_dedup.links(docs.select("doc_id", F.lit("all").alias("k"), F.lit(1).alias("weight")), "k", 3, 10,
+                             docs, near_dedup._confirmed)
+    assert {r["component"] for r in components(edges).collect()} == {1} and components(edges).count() == 40
+
+
+@pytest.mark.parametrize("longest", [passages.RUN_WINDOWS, 7])
+def test_repeated_passages(docs, empty, monkeypatch, longest):
+    monkeypatch.setattr(passages, "RUN_WINDOWS", longest)
     got = by_id(passages.remove_repeated_passages(docs))
     words = {i: WORD.findall(t or "") for i, t in sorted(texts().items())}
     first: dict[tuple, int] = {}
