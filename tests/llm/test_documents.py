@@ -8,11 +8,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from plantflux.llm import exact_dedup, near_dedup, packing, passages, pseudonyms, quality, sampling, tokens, toxicity
 from plantflux.llm.components import components
+from plantflux.llm.words import ngrams, same_text, split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keep_id long, score string, row int"
@@ -113,9 +115,23 @@ def test_chains_across_blocks_stay_whole(spark):
     assert {r["component"] for r in components(edges).collect()} == {1} and components(edges).count() == 40
 
 
-@pytest.mark.parametrize("longest", [passages.RUN_WINDOWS, 7])
-def test_repeated_passages(docs, empty, monkeypatch, longest):
-    monkeypatch.setattr(passages, "RUN_WINDOWS", longest)
+def test_long_passages_are_cut_without_loss(monkeypatch):
+    rnd = random.Random(1)
+    base = [f"w{rnd.randrange(500)}" for _ in range(300)]
+    texts = [" ".join(w) for w in (base, ["a", *base[10:200], "b"], base[5:90])]
+    docs = pa.table({"doc_id": [1, 2, 3], "text": texts})
+    words = split_words(docs.column("text"))
+    keys, inside = ngrams(words.hashes, passages.WINDOW), same_text(words.first, passages.WINDOW)
+    keys, begins = np.unique(keys[inside], return_index=True)
+    first = words.owner()[:len(inside)][inside][begins] + 1
+    shared = pa.table({"keys": [keys.tobytes()], "first": [first.astype(np.int64).tobytes()]})
+    whole = passages._cleaned(docs, shared)
+    monkeypatch.setattr(passages, "RUN_WINDOWS", 7)
+    assert passages._cleaned(docs, shared).equals(whole)
+    assert whole.column("n_removed").to_pylist() == [0, 190, 85]
+
+
+def test_repeated_passages(docs, empty):
     got = by_id(passages.remove_repeated_passages(docs))
     words = {i: WORD.findall(t or "") for i, t in sorted(texts().items())}
     first: dict[tuple, int] = {}
