@@ -76,6 +76,33 @@ def order_key(t: Column, seq: Column, latest_first: bool = False) -> Column:
     return scaled - seq.cast("decimal(38,0)") if latest_first else scaled + seq.cast("decimal(38,0)")
 
 
+# How long before the earliest range the samples that carry into it are looked for first.
+CARRY_REACH = "7d"
+
+
+def needed_readings(readings: DataFrame, starts: DataFrame, keys=KEYS, reach=CARRY_REACH) -> DataFrame:
+    """The readings that ranges of known tags need, without reading all history.
+
+    ``starts`` holds keys and ``_blo``, where each tag's range starts (epoch microseconds). Returned are
+    all readings from ``reach`` before the earliest start, a bound that the Parquet scan gets, and for
+    tags silent between the two their last kept sample before. Only for such tags is older history read.
+    """
+    first = starts.agg(F.min("_blo")).first()[0]
+    if first is None:
+        return readings
+    begin, edge = (F.lit(to_datetime(t)) for t in (first - interval_micros(reach), first))
+    fields = [*keys, "ts", "seq", "value", "is_good"]
+    recent = readings.where(F.col("ts") >= begin).select(*fields)
+    heard = recent.where(F.col("ts") < edge).select(*keys).distinct()
+    silent = bounded_broadcast(starts.select(*keys).distinct().join(heard, on=list(keys), how="left_anti"))
+    if silent.isEmpty():
+        return recent
+    key = order_key(F.unix_micros("ts"), F.col("seq"), latest_first=True)
+    older = (readings.where(F.col("ts") < begin).join(silent, on=list(keys)).groupBy(*keys)
+             .agg(*[F.max_by(F.col(c), key).alias(c) for c in fields[len(keys):]]))
+    return recent.unionByName(older)
+
+
 # Most rows one (tag, chunk) window group may hold when chunks are sized per tag.
 MAX_CHUNK_ROWS = 2_000_000
 # Longest event-time span of one chunk: keeps the moment reference near every bucket's values.

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantflux.functions.timefuncs import floor_div, instant_micros, interval_micros, to_datetime
-from plantflux.operators.samples import KEYS, sample_sequence
+from plantflux.operators.samples import KEYS, needed_readings, sample_sequence
 from plantflux.session import bounded_broadcast
 
 ALL_STATS = ("avg", "min", "max", "std", "covered", "n_good", "n_bad")
@@ -36,7 +36,7 @@ def _lit_us(value) -> Column:
 
 
 # Buckets longer than this are built from sub-buckets so a dense tag can be cut finer than one bucket.
-MAX_SUB_BUCKET = "1d"
+MAX_SUB_BUCKET = "4h"
 
 
 def _plan_grain(interval_us: int, chunk) -> tuple[int, int | None]:
@@ -159,7 +159,7 @@ def summarize(readings: DataFrame, start=None, end=None, interval="1h", *, metho
     sub_us, chunk_us = _plan_grain(interval_us, chunk)
     if test_every is not None:
         sub_us = interval_micros(test_every)
-        if where is None or interval_us % sub_us or sub_us > interval_micros(MAX_SUB_BUCKET):
+        if where is None or interval_us % sub_us or sub_us > interval_micros("1d"):
             raise ValueError("test_every needs a condition and must divide the interval, at most a day long")
         chunk_us = None
     max_hold_us = interval_micros(max_hold) if max_hold is not None else None
@@ -167,7 +167,10 @@ def summarize(readings: DataFrame, start=None, end=None, interval="1h", *, metho
     if bounds is not None:
         b = bounded_broadcast(bounds.select(*keys, F.unix_micros("range_start").alias("_blo"),
                                             F.unix_micros("range_end").alias("_bhi")))
-        r = r.join(b, on=[k for k in keys if k in readings.columns], how="inner")
+        own = [k for k in keys if k in readings.columns]
+        if max_hold_us is None:
+            r = needed_readings(r, b, keys=own)
+        r = r.join(b, on=own, how="inner")
         lo, hi = F.col("_blo"), F.col("_bhi")
     else:
         lo, hi = _lit_us(start), _lit_us(end)
@@ -248,7 +251,7 @@ def state_durations(readings: DataFrame, start, end, interval="1d", *, chunk=Non
     _, chunk_us = _plan_grain(interval_us, chunk)
     good = F.coalesce(F.col("is_good"), F.lit(False)) & F.col("value_str").isNotNull()
     seq = sample_sequence(readings, lo=_lit_us(start), hi=_lit_us(end), chunk_us=chunk_us, keys=keys,
-                          value="value_str", good=good, scan_hi=end, chunk_unit_us=interval_us)
+                          value="value_str", good=good, scan_hi=end, chunk_unit_us=interval_micros("1h"))
     t, lo, hi = F.col("_t"), F.col("_lo"), F.col("_hi")
     s0 = F.greatest(t, lo)
     s1 = F.least(F.coalesce(F.col("_next_t"), hi), hi)

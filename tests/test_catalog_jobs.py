@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from plantflux.operators import catalog
 from plantflux.plans import catalog_reports, channel_reports, validation_reports
 from tests.conftest import make_cells, make_readings, ts
 
@@ -49,6 +50,41 @@ def test_tag_attributes(spark, plant):
     assert {r["units"] for r in rows} == {"MW"}
 
 
+def test_browse_tags(spark, plant):
+    points = catalog.browse_tags(spark.read.parquet(f"{plant}/tag_catalog.parquet"), "g.", "S")
+    assert {(r["tag"], r["depth"]) for r in points.collect()} == {("G.T1.STATE", 2), ("G.T1.WS", 2)}
+
+
+@pytest.fixture(scope="module")
+def batteries(spark, tmp_path_factory):
+    """One battery workbook that names two servers, one that names one, and a catalog in other letter case."""
+    folder = str(tmp_path_factory.mktemp("batteries"))
+    sheets = [make_cells(spark, source, "BEST_Tags", [["Plant Name", "PI Server Name", "Plant Start (COD)", "BEST Tags"],
+                                                      *[["Cell", "S1", "2024-03-01", path] for path in paths]])
+              for source, paths in {"two.xlsx": ["\\\\S1\\B.A", "\\\\S2\\B.B"], "one.xlsx": ["\\\\s1\\b.a"]}.items()]
+    sheets[0].unionByName(sheets[1]).write.parquet(f"{folder}/cells.parquet")
+    spark.createDataFrame([("S1", "B.a", 7, "Float32", None, None, [], ts("2024-01-01 00:00")),
+                           ("S1", "X.REV.P", 8, "Float32", None, None, [], ts("2024-01-01 00:00"))],
+                          CATALOG_SCHEMA).write.parquet(f"{folder}/tag_catalog.parquet")
+    return folder
+
+
+def test_resolve_paths(spark, batteries):
+    rows = {(r["source"], r["tag"]): (r["point_id"], r["catalog_tag"])
+            for r in catalog_reports.resolve_paths(spark, batteries).collect()}
+    assert rows == {("two.xlsx", "B.A"): (7, "B.a"), ("two.xlsx", "B.B"): (None, None), ("one.xlsx", "b.a"): (7, "B.a")}
+
+
+def test_display_names(spark, batteries):
+    rows = {(r["source"], r["tag"]): r["display_name"] for r in catalog_reports.display_names(spark, batteries).collect()}
+    assert rows == {("two.xlsx", "B.A"): "\\\\S1\\B.A", ("two.xlsx", "B.B"): "\\\\S2\\B.B", ("one.xlsx", "b.a"): "b.a"}
+
+
+def test_combine_tag_sets(spark, plant):
+    rows = {r["tag"]: (r["in_a"], r["in_b"], r["only_a"]) for r in catalog_reports.combine_tag_sets(spark, plant).collect()}
+    assert rows == {"S.I1.P": (True, False, True), "B.I3.P": (True, False, True)}
+
+
 def test_health_report_and_summary(spark, plant):
     rows = {r["tag"].lower(): r for r in validation_reports.tag_health_report(spark, plant).collect()}
     speed = rows["g.t1.ws"]

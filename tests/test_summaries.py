@@ -99,3 +99,32 @@ def test_input_order_and_duplicates_do_not_matter(spark):
     a = summarize(df1, "2024-01-01 00:00", "2024-01-01 00:20", "10m").orderBy("bucket_ts").collect()
     b = summarize(df2, "2024-01-01 00:00", "2024-01-01 00:20", "10m").orderBy("bucket_ts").collect()
     assert [r["avg"] for r in a] == pytest.approx([r["avg"] for r in b])
+
+
+def test_ranges_of_known_tags_read_history_only_for_silent_ones(spark, tmp_path):
+    rows = [("BUSY", f"2024-03-{d:02d} 12:00", float(d), True) for d in range(1, 15)]
+    rows += [("SILENT", "2024-01-01 00:00", 3.0, True), ("SILENT", "2024-01-02 00:00", 5.0, True),
+             ("SILENT", "2024-01-02 00:00", 6.0, True), ("NEW", "2024-03-14 06:00", 1.0, True)]
+    make_readings(spark, rows).write.parquet(str(tmp_path / "readings"))
+    readings = spark.read.parquet(str(tmp_path / "readings"))
+    bounds = spark.createDataFrame([("S1", t, ts("2024-03-14 00:00"), ts("2024-03-15 00:00"))
+                                    for t in ("BUSY", "SILENT", "NEW", "NONE")],
+                                   "server string, tag string, range_start timestamp, range_end timestamp")
+    got = summarize(readings, end="2024-03-15", interval="12h", bounds=bounds)
+    values = {(r["tag"], r["bucket_ts"].hour): (r["avg"], r["covered_us"] / 3.6e9) for r in got.collect()}
+    assert values == {("BUSY", 0): (13.0, 12), ("BUSY", 12): (14.0, 12), ("SILENT", 0): (5.0, 12),
+                      ("SILENT", 12): (5.0, 12), ("NEW", 0): (1.0, 6), ("NEW", 12): (1.0, 12)}
+    busy = summarize(readings, end="2024-03-15", interval="12h", bounds=bounds.where("tag = 'BUSY'"))
+    plan = busy._jdf.queryExecution().toString()
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line and "LessThan(ts," in line]
+    assert scans and all("GreaterThanOrEqual(ts,2024-03-07" in line for line in scans)
+
+
+def test_a_hot_day_is_cut_below_a_day(spark):
+    readings = make_readings(spark, [("HOT", f"2024-03-01 {h:02d}:{m:02d}", float(h * m % 7), m % 9 > 0)
+                                     for h in range(24) for m in range(60)])
+    day = {"start": "2024-03-01", "end": "2024-03-02", "interval": "1d", "counts": True}
+    split, whole = (summarize(readings, **day, chunk=c).first() for c in (None, "1d"))
+    assert split["avg"] == pytest.approx(whole["avg"]) and split["std"] == pytest.approx(whole["std"])
+    assert (split["min"], split["max"], split["covered_us"], split["n_good"], split["n_bad"]) == \
+        (whole["min"], whole["max"], whole["covered_us"], whole["n_good"], whole["n_bad"])
