@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections import deque
 from collections.abc import Iterator
 
@@ -25,7 +24,7 @@ LEAST_RUN = 8 * WINDOW  # tokens of one source that stay together
 CHUNK = 1 << 16  # most tokens of a document in one row
 
 TOKENS = "doc_id long, source string, task int, at long, start long, length long, doc_tokens long, ids binary"
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
+PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "source string")
 
 
@@ -110,9 +109,9 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     much of carries over to the next sequence, and a part opens with what the parts before it leave
     by their sizes. Only the last sequence of a part is short.
 
-    Returns a row per piece: ``doc_id``, ``start`` in its document, ``length``, ``ids_crc32`` of its
-    ids as little-endian 32-bit numbers, ``doc_tokens`` of the document, ``sequence_id``, ``offset``
-    in the sequence and ``source``. Null texts are empty documents, null sources one source named
+    Returns a row per piece: ``doc_id``, ``start`` in its document, ``length``, ``ids`` (its token ids
+    as little-endian 32-bit numbers), ``doc_tokens`` of the document, ``sequence_id``, ``offset`` in
+    the sequence and ``source``. A sequence is the ``ids`` of its pieces joined by ``offset``. Null texts are empty documents, null sources one source named
     ``''``. Repeated rows are packed like any others. Other columns are ignored.
     """
     tokens = cut_lineage(tokenise(docs, tokenizer or default_file()))
@@ -148,15 +147,18 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             if last.get(source, (None,))[0] != i:
                 last[source] = i, unpack_ids(rows[i]["ids"])
             ids = last[source][1]
-            out.append((rows[i]["doc_id"], rows[i]["start"] + start, n, zlib.crc32(ids[start:start + n].tobytes()),
+            out.append((rows[i]["doc_id"], rows[i]["start"] + start, n, ids[start:start + n].tobytes(),
                         rows[i]["doc_tokens"], (part << 32) + window, offset, source))
         names = [c.split()[0] for c in PIECES.split(", ")]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), [*[pa.int64()] * 7, pa.string()])], names=names)
+        types = [*[pa.int64()] * 3, pa.binary(), *[pa.int64()] * 3, pa.string()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
     return (placed.select("part", "doc_id", "source", "at", "start", "doc_tokens", "ids", "skip", "n", "total", "run",
                           "first").groupBy("part").applyInArrow(pack, PIECES))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Training sequences from the whole ``documents`` table."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Training sequences from the whole ``documents`` table, the ids of each piece as a checksum."""
+    pieces = pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset", "source")

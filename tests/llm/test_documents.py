@@ -154,11 +154,18 @@ def test_packing(docs, empty):
         for r in (r for r in pieces if r["doc_id"] == i):
             assert (r["start"], r["doc_tokens"]) == (at, len(ids))
             at += r["length"]
-            assert r["ids_crc32"] == zlib.crc32(ids[r["start"]:at].tobytes())
+            assert r["ids"] == ids[r["start"]:at].tobytes()
         assert at == len(ids)
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packed_query_sums_the_ids_up(docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = packing.packed_documents(docs.sparkSession, str(tmp_path)).where("doc_id = 6").first()
+    ids = np.append(tokens.encode(tokens.load_encoding(tokens.default_file()), "one"), 0).astype("<u4")
+    assert (got["length"], got["ids_crc32"]) == (len(ids), zlib.crc32(ids.tobytes()))
+
+
 def test_windows_hold_sources_in_their_share():
     from collections import deque
     size = {"a": 60_000, "b": 30_000, "c": 10_000}
