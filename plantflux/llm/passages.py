@@ -212,8 +212,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def runs(table: pa.Table) -> pa.Table:
         def choose(words: Words):
             rows = np.flatnonzero(same_text(words.first, WINDOW))
-            keys = anchors(words)[rows]
-            new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]  # neighbours mostly share theirs
+            keys, owner = anchors(words)[rows], words.owner()[rows]
+            # Neighbours in a text mostly share theirs; the next text holds the same key anew.
+            new = np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))[:len(keys)]
             return keys[new], rows[new]
 
         return found(table, choose)

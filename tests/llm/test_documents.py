@@ -146,6 +146,13 @@ def test_repeated_passages(docs, empty):
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_equal_neighbours_of_one_passage(spark):
+    text = " ".join(f"w{i}" for i in range(13))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string").coalesce(1)
+    got = by_id(passages.remove_repeated_passages(docs))
+    assert [got[i]["n_removed"] for i in (1, 2)] == [0, 13]
+
+
 def test_packing(docs, empty):
     encoding = tokens.load_encoding(tokens.default_file())
     pieces = sorted(packing.pack_documents(docs).where("doc_id IS NOT NULL").collect(), key=lambda r: (r["doc_id"], r["start"]))
