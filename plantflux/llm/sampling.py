@@ -19,8 +19,8 @@ from plantflux.llm.words import mix, slices
 
 SPACE = "▁"  # stands for a space in pieces
 LONGEST = 16  # characters of the longest piece
-# No piece holds a space after its first character or a line break, so texts can be cut there.
-SEGMENT = re.compile(r" ?[^ \n]+|[ \n]")
+# Pieces hold spaces only in front or nothing else, and no line breaks, so texts can be cut before runs of spaces.
+SEGMENT = re.compile(r" *[^ \n]+| +|\n")
 HASH, SPREAD, ONE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(1)
 SAMPLED = "doc_id long, ids array<int>, n_pieces long, lossless boolean"
 
@@ -38,7 +38,7 @@ class Pieces:
         n = model.get_piece_size()
         names = [model.id_to_piece(i) for i in range(n)]
         plain = [i for i in range(n) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
-                 and len(names[i]) <= LONGEST and (names[i] == SPACE or SPACE not in names[i][1:])]
+                 and len(names[i]) <= LONGEST and (not names[i].strip(SPACE) or SPACE not in names[i][1:])]
         score = np.array([model.get_score(i) for i in plain])
         if (score == np.round(score)).all():  # merge ranks; by Zipf's law the weight falls as one over the rank
             score = -np.log(2.0 - np.maximum(score, -1e6))

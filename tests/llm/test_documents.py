@@ -221,6 +221,15 @@ def test_sampled_pieces_decode_and_repeat(docs, empty):
     assert sampling.sample_pieces(empty).count() == 0
 
 
+def test_runs_of_spaces_can_be_one_piece():
+    pieces = sampling.load_pieces(sampling.default_file())
+    text = "if x:\n" + " " * 16 + "\n" + " " * 5 + "y  "
+    ids, at = sampling.sample([text] * 200, np.arange(200), pieces)
+    drawn = [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])]
+    assert all(sampling.decode(d, pieces) == text for d in drawn)
+    assert {len(pieces.text[i]) for d in drawn for i in d if not pieces.text[i].strip(b" ")} >= {2, 4, 16}
+
+
 def test_samples_follow_the_weights():
     pieces = sampling.load_pieces(sampling.default_file())
     ids, at = sampling.sample(["hello"] * 20_000, np.arange(20_000), pieces)
