@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d/-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4})(?![\d/-])"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 SECRET = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])[0-9A-Fa-f]{24,64}(?![0-9A-Za-z])"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-PERSONAL = "|".join([EMAIL, ADDRESS, DATE, PHONE, SOCIAL, SECRET, CARD])
+OTHERS = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, SECRET])
+# The usual groupings of a card, one that begins like them but is longer, and any other.
+CARD = r"(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d)"
+LONG_CARD = r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}(?!\d)"
+ANY_CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+# Numbers in a row, where a card may stand beside an expiry date, a security code or an amount.
+NUMBERS = rf"(?<!\d)(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{OTHERS})\d++)*+"
+# The North American grouping, then any other up to the next personal value.
+PHONE = (r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|"
+         rf"\+[1-9](?:(?: ?\(|\)[ ./-]?|[ ./-])?(?!(?<!\d)(?:{OTHERS}|{CARD}))\d){{7,14}}(?!\d)")
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+PERSONAL = "|".join([EMAIL, ADDRESS, DATE, PHONE, SOCIAL, SECRET, NUMBERS])
 
 ROUNDS = 8
 # Days from 1900-01-01 to 2100-01-01, as 150 * 487.
@@ -85,11 +94,40 @@ def _card(value: Column, key: str, undo: bool) -> Column:
     return _let(whole, lambda w: _refill(value, w))
 
 
+def _split(value: Column, pattern: str) -> Column:
+    """What lies before the first match, the match, what lies between it and the next, and so on."""
+    pairs = F.zip_with(F.split(value, pattern, -1), F.regexp_extract_all(value, F.lit(pattern), F.lit(0)),
+                       lambda between, match: F.array(between, match))
+    return F.filter(F.flatten(pairs), lambda part: part.isNotNull())
+
+
+def _split_cards(numbers: Column) -> Column:
+    """Numbers in a row, split like ``_split`` at what may be cards.
+
+    Wherever a number begins, the usual groupings that pass the Luhn check are cards. Only what they
+    leave is read in any other grouping.
+    """
+    def card(begin: Column) -> Column:
+        return F.coalesce(*[_let(F.regexp_extract(begin, f"^{form}", 0), lambda c: F.when(
+            F.call_function("luhn_check", _digits(c)), c)) for form in (CARD, LONG_CARD)])
+
+    def cut(done: Column, found: Column) -> Column:
+        at = F.instr(done["rest"], found)
+        return F.when(at > 0, F.struct(
+            F.concat(done["parts"], F.array(F.substring(done["rest"], F.lit(1), at - 1), found)).alias("parts"),
+            F.substring(done["rest"], at + F.length(found), F.length(done["rest"])).alias("rest"))).otherwise(done)
+
+    begins = F.regexp_extract_all(numbers, F.lit(r"(?<!\d)(?=(\d[\d -]{12,23}))"), F.lit(1))
+    cards = F.filter(F.transform(begins, card), lambda c: c.isNotNull())
+    parts = F.aggregate(cards, F.struct(F.array().cast("array<string>").alias("parts"), numbers.alias("rest")), cut,
+                        lambda done: F.concat(done["parts"], F.array(done["rest"])))
+    return F.flatten(F.transform(parts, lambda p, i: F.when(i % 2 == 1, F.array(p)).otherwise(_split(p, ANY_CARD))))
+
+
 def _phone(value: Column, key: str, undo: bool) -> Column:
-    """The last ten digits are permuted; the country code stays."""
-    return _let(_digits(value), lambda d: _refill(value, F.concat(
-        F.substring(d, F.lit(1), F.length(d) - 10),
-        permute_digits(F.substring(d, F.length(d) - 9, F.lit(10)), key, "phone", undo))))
+    """All digits after the country code are permuted."""
+    return _let(_digits(value), lambda d: _let(F.regexp_extract(d, COUNTRY, 0), lambda c: _refill(value, F.concat(
+        c, permute_digits(F.substring(d, F.length(c) + 1, F.length(d)), key, "phone", undo)))))
 
 
 def _address(value: Column, key: str, undo: bool) -> Column:
@@ -120,7 +158,7 @@ def _token(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
-    """The pseudonym of one value found by ``PERSONAL``; null if it fails validation and stays as it is.
+    """The pseudonym of one personal value; null if it fails validation and stays as it is.
 
     Cards must pass the Luhn check, addresses have parts up to 255, dates exist. E-mail names and
     hexadecimal secrets have no number format: keyed digests replace them, which ``undo`` leaves.
@@ -145,17 +183,26 @@ def pseudonymise(docs: DataFrame, key: str = TRIAL_KEY, undo: bool = False) -> D
     E-mail addresses, IPv4 addresses, dates, phone numbers with a country code, social security
     numbers, payment cards and hexadecimal secrets are replaced; what fails validation stays. Null
     texts stay null. All other columns pass through (an ``n_replaced`` among them is replaced).
+
+    Where a card stands in a row of numbers that can be read as another card too, ``undo`` may take
+    the wrong one.
     """
     text = F.col("text")
-    found = F.transform(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)),
-                        lambda v: F.struct(v.alias("old"), pseudonym(v, key, undo).alias("new")))
+
+    def replaced(value: Column) -> Column:
+        parts = F.when(value.rlike(r"^\d[\d -]{12,}$"), _split_cards(value)).otherwise(F.array(F.lit(""), value))
+        return F.transform(parts, lambda p, i: F.struct(
+            p.alias("old"), F.when(i % 2 == 1, pseudonym(p, key, undo)).alias("new")))
+
+    found = F.transform(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)), replaced)
     # Texts without a digit or an at sign hold none of the formats and skip the search.
     maybe = docs.withColumn("n_replaced", F.when(text.rlike("[0-9@]"), found))
     values = F.col("n_replaced")
     parts = F.zip_with(F.split(text, PERSONAL, -1), values, lambda between, v: F.concat(
-        between, F.coalesce(v["new"], v["old"], F.lit(""))))
+        between, F.coalesce(F.array_join(F.transform(v, lambda p: F.coalesce(p["new"], p["old"])), ""), F.lit(""))))
     return (maybe.withColumn("text", F.when(F.size(values) > 0, F.array_join(parts, "")).otherwise(text))
-            .withColumn("n_replaced", F.coalesce(F.size(F.filter(values, lambda v: v["new"].isNotNull())), F.lit(0))))
+            .withColumn("n_replaced", F.coalesce(F.size(F.filter(
+                F.flatten(values), lambda p: p["new"].isNotNull())), F.lit(0))))
 
 
 def hide_personal_data(docs: DataFrame, key: str = TRIAL_KEY) -> DataFrame:

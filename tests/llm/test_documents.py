@@ -206,6 +206,42 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert by_id(pseudonyms.pseudonymise(out, "k", undo=True))[2]["text"] == rows[1][1]
 
 
+def test_cards_beside_other_numbers(spark):
+    # Made-up texts around card numbers reserved for tests.
+    card, amex = "4111 1111 1111 1111", "3782 822463 10005"
+    rows = [f"{card} 12/26", f"{card} 123", f"2026 {card}", f"12 34 56 78 {card} 9", f"{amex} 12/26 1234",
+            f"4111111111111111 99 {amex}", f"{card} {card}", f"{card} 2001-02-28", f"{card} 123-45-6789",
+            "4111 1111 1111 1112 123", "6304 1000 0000 0000 009"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    out = pseudonyms.pseudonymise(docs, "k")
+    got = by_id(out)
+    assert [got[i]["n_replaced"] for i in range(len(rows))] == [1, 1, 1, 1, 1, 2, 2, 2, 2, 0, 1]
+    for i, text in enumerate(rows):
+        new = got[i]["text"]
+        assert re.sub(r"\d", "9", new)[:len(card)] == re.sub(r"\d", "9", text)[:len(card)]
+        assert i > 8 or not any(c in new for c in (card, amex, card.replace(" ", "")))
+    hidden = got[0]["text"][:19]
+    assert got[0]["text"] == f"{hidden} 12/26" and got[1]["text"] == f"{hidden} 123"
+    assert got[2]["text"] == f"2026 {hidden}" and got[3]["text"] == f"12 34 56 78 {hidden} 9"
+    assert got[6]["text"] == f"{hidden} {hidden}" and got[9]["text"] == rows[9]
+    back = by_id(pseudonyms.pseudonymise(out, "k", undo=True))
+    assert [back[i]["text"] for i in (0, 1, 7, 8)] == [rows[i] for i in (0, 1, 7, 8)]
+
+
+def test_phone_numbers_in_other_groupings(spark):
+    # Made-up phone numbers.
+    rows = ["+33 1 23 45 67 89", "+33123456789", "+49 30 1234567", "+49 (30) 123-4567", "+45 12 34 56 78",
+            "+44 20 7946 0958 2001-02-28", "+33 1 23 45 67 89 4111 1111 1111 1111", "+12 345 and +1.5"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    out = pseudonyms.pseudonymise(docs, "k")
+    got = by_id(out)
+    assert [got[i]["n_replaced"] for i in range(len(rows))] == [1, 1, 1, 1, 1, 2, 2, 0]
+    digits = [re.sub(r"\D", "", got[i]["text"]) for i in range(len(rows))]
+    assert digits[0] == digits[1] != "33123456789" and digits[2] == digits[3] != "49301234567"
+    assert [d[:2] for d in digits[:7]] == ["33", "33", "49", "49", "45", "44", "33"]
+    assert [r["text"] for r in by_id(pseudonyms.pseudonymise(out, "k", undo=True)).values()] == rows
+
+
 def test_feistel_is_a_permutation(spark):
     pair = pseudonyms.feistel(F.floor(F.col("id") / 487), F.col("id") % 487, F.lit(150), F.lit(487), "k", "date")
     got = spark.range(150 * 487).select((pair["high"] * 487 + pair["low"]).alias("to"))
