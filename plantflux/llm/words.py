@@ -52,13 +52,16 @@ def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
-def split_words(texts: pa.Array, fold: bool = False) -> Words:
-    """Split texts into words and hash them; ``fold`` lower-cases A-Z first."""
+def split_words(texts: pa.Array, fold: bool = False, between: np.ndarray = SPACE) -> Words:
+    """Split texts into words and hash them; ``fold`` lower-cases A-Z first.
+
+    ``between`` marks the bytes that belong to no word.
+    """
     data, at = _utf8(texts)
     if not len(data):
         none = np.empty(0, np.int64)
         return Words(np.empty(0, np.uint64), none, none, np.zeros(len(at), np.int64), data)
-    word = ~SPACE[data]
+    word = ~between[data]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]
