@@ -21,6 +21,7 @@ from plantflux.operators import reshape
 from plantflux.plans import exports as ex
 from plantflux.plans.stream_jobs import new_state_dir
 from plantflux.sinks import files
+from plantflux.sinks.progress_log import ProgressLog
 from plantflux.sources import tables
 from plantflux.session import bounded_broadcast, cut_lineage
 
@@ -31,14 +32,21 @@ RUN_TS = "2024-03-15 01:00:00"
 SOLAR_INTERVAL, SOLAR_MAX_DAYS = "10m", 4
 
 
-def _exported(spark: SparkSession, folder: str, spec: ex.ExportSpec) -> DataFrame:
-    """Run one export with delivery into its run folder; the rows from each tag's resume point on."""
+def run_with_delivery(spark: SparkSession, folder: str, spec: ex.ExportSpec) -> tuple[ex.ExportRun, str]:
+    """Run one export that delivers into a new folder; the run and that folder."""
     state = new_state_dir(spark, f"export-{spec.name}")
     cells, catalog = tables.cells(spark, folder), tables.tag_catalog(spark, folder)
     listed = ex.saved_listed_tags(spark, cells, catalog, spec, os.path.join(state, "listed"))
+    delivered = os.path.join(state, "delivered")
     run = ex.run_export(spark, tables.readings(spark, folder), cells, catalog, tables.checkpoints(spark, folder),
                         tables.tag_map(spark, folder), spec, AS_OF, state_dir=state,
-                        copy=files.folder_publisher(os.path.join(state, "delivered")), run_ts=RUN_TS, listed=listed)
+                        copy=files.folder_publisher(delivered), run_ts=RUN_TS, listed=listed)
+    return run, delivered
+
+
+def _exported(spark: SparkSession, folder: str, spec: ex.ExportSpec) -> DataFrame:
+    """Run one export with delivery into its run folder; the rows from each tag's resume point on."""
+    run, _ = run_with_delivery(spark, folder, spec)
     return run.values.where("bucket_ts >= due")
 
 
@@ -139,8 +147,8 @@ def estimate_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
-    """The progress log after a completed solar run, written as a new snapshot: exported tags at their last bucket,
-    the rest unchanged."""
+    """The progress log after a completed solar run, committed as a new version: exported tags at their last
+    bucket, the rest unchanged."""
     cutoff = export_cutoff(AS_OF)
     cells, catalog = tables.cells(spark, folder), tables.tag_catalog(spark, folder)
     cps = tables.checkpoints(spark, folder)
@@ -151,9 +159,10 @@ def upsert_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
                             F.timestamp_micros(F.unix_micros("slice_end") - F.lit(step)).alias("last_bucket"))
     delivered = layout.select("file", F.lit(True).alias("delivered"))
     updates = inc.advance_checkpoints(slices.distinct(), delivered)
-    snapshot = os.path.join(new_state_dir(spark, "checkpoints"), "snapshot")
-    inc.upsert_checkpoints(inc.effective_checkpoints(cps), updates, RUN_TS).write.parquet(snapshot)
-    return spark.read.parquet(snapshot)
+    log = ProgressLog(spark, os.path.join(new_state_dir(spark, "checkpoints"), "log"))
+    log.add_run(cps, [r["export"] for r in cps.select("export").distinct().collect()])
+    version, _ = log.add_run(updates.withColumn("run_ts", F.lit(to_datetime(RUN_TS))), ["solar"])
+    return log.read(version)
 
 
 # Buckets of the rewind report are anchored here.
@@ -230,7 +239,7 @@ DEFAULT_SETTINGS = {"solar": True, "tracker": True, "turbines": True, "wind_plan
 
 def run_enabled_exports(spark: SparkSession, folder: str, settings: dict | None = None) -> DataFrame:
     """Run the enabled exports in turn, each starting from the previous one's checkpoints, then ship the
-    log folder. Returns the manifests of all runs and the shipped log archive."""
+    progress log. Returns the files of all runs and of the log, and whether they were delivered."""
     cfg = dict(DEFAULT_SETTINGS, **(settings or {}))
     state = new_state_dir(spark, "exports")
     dest = os.path.join(state, "delivered")
@@ -259,19 +268,21 @@ def run_enabled_exports(spark: SparkSession, folder: str, settings: dict | None
 
 
 def ship_logs(spark: SparkSession, checkpoints: DataFrame, log_dir: str, destination: str | None) -> DataFrame:
-    """Write the progress log as headed CSV per export, zip the log folder and deliver the archive."""
-    snapshot = inc.effective_checkpoints(checkpoints)
-    files.write_report(snapshot, os.path.join(log_dir, "progress"), partition_by="export")
-    archive = files.zip_folder(log_dir, os.path.join(os.path.dirname(log_dir), "logs.zip"))
-    delivered = False
-    if destination is not None:
-        files.folder_publisher(destination)(archive)
-        delivered = True
-    return spark.createDataFrame([(os.path.basename(archive), delivered)], "file string, delivered boolean")
+    """Write the progress log as zipped CSV files per export and deliver them; each file and whether it arrived.
+
+    Files are written and delivered in tasks. With ``destination`` None, transfer is off and they stay in ``log_dir``.
+    """
+    staging = os.path.join(log_dir, "staging")
+    written = files.write_log_files(inc.effective_checkpoints(checkpoints), "export", staging,
+                                    os.path.join(log_dir, "manifest"))
+    if destination is None:
+        return written.select("file", F.lit(False).alias("delivered"))
+    return files.publish(written, staging, files.folder_publisher(destination), os.path.join(log_dir, "audit")).select(
+        "file", "delivered")
 
 
 def ship_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Zip the whole log folder (the progress log) and deliver it when transfer is on."""
+    """Deliver the whole progress log as zipped files per export; each file and whether it arrived."""
     state = new_state_dir(spark, "logs")
     return ship_logs(spark, tables.checkpoints(spark, folder), os.path.join(state, "logs"),
                      os.path.join(state, "delivered"))

@@ -1,7 +1,7 @@
 """A solar export whose publish fails for every second slice, followed by a clean rerun.
 
-The failing copy function exists only to exercise the library's restart
-semantics; the library itself runs unchanged.
+It proves that an export interrupted in the middle of its deliveries ends, after a rerun,
+with the progress of one clean run.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantflux import storage
 from plantflux.functions.timefuncs import export_cutoff
 from plantflux.operators import incremental as inc
 from plantflux.plans import export_jobs as jobs
@@ -25,7 +26,7 @@ def failing_for(names: set[str], destination: str):
     deliver = files.folder_publisher(destination)
 
     def copy(path: str) -> None:
-        if os.path.basename(path) in names:
+        if storage.name_of(path) in names:
             raise OSError("delivery host refused the file")
         deliver(path)
 
@@ -33,6 +34,7 @@ def failing_for(names: set[str], destination: str):
 
 
 def rerun_after_failed_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Every exported solar tag's checkpoint after a run whose second slices failed to arrive, and a rerun."""
     state = new_state_dir(spark, "rerun")
     dest = os.path.join(state, "delivered")
     readings, cells = tables.readings(spark, folder), tables.cells(spark, folder)

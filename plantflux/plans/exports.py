@@ -278,7 +278,6 @@ def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catal
     run_id = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
     run_dir = os.path.join(state_dir, run_id)
     staging = os.path.join(run_dir, "staging")
-    os.makedirs(staging, exist_ok=True)
     if listed is None:
         listed = cut_lineage(listed_export_tags(cells, catalog, spec))
     long = export_frame(readings, cells, catalog, checkpoints, tag_map, spec, as_of, listed=listed,
@@ -301,7 +300,7 @@ def run_export(spark: SparkSession, readings: DataFrame, cells: DataFrame, catal
     manifest = files.write_export_files(todo, staging, os.path.join(run_dir, "manifest"))
     if copy is None:
         audit = manifest.select("file", F.lit(0).alias("attempts"), F.lit(True).alias("delivered"),
-                                F.lit(None).cast("string").alias("error"))
+                                F.lit(None).cast("string").alias("error"), "digest")
         audit.write.mode("overwrite").parquet(os.path.join(run_dir, "audit"))
         audit = spark.read.parquet(os.path.join(run_dir, "audit"))
     else:

@@ -6,7 +6,6 @@ under the shared checkpoint folder that the session names.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,8 @@ PERIOD_START, PERIOD_END = "2024-03-01 00:00:00", "2024-03-15 00:00:00"
 
 
 def new_state_dir(spark: SparkSession, name: str) -> str:
-    path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A name for a new folder below the shared one; whoever writes there first creates it."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stream_solar_averages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Files are written by executors: the long export rows are grouped by file and
 each group (bounded by the batch size times the slice length) is widened and
 written in its task. Names are deterministic, so a retried task rewrites the
-same file; each file is written under a temporary name and renamed into place.
+same file; files go through ``storage``, so folders may lie on any shared file system.
 The manifest and the delivery audit are written as tables and read back, so
 side effects are never evaluated twice.
 """
@@ -11,18 +11,22 @@ side effects are never evaluated twice.
 from __future__ import annotations
 
 import io
-import os
-import shutil
+import json
 import time
 import zipfile
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plantflux import storage
 
 MANIFEST_SCHEMA = ("export string, plant string, asset string, batch int, slice_start timestamp, "
-                   "slice_end timestamp, file string, n_rows long, n_columns int, last_ts timestamp")
-AUDIT_SCHEMA = "file string, attempts int, delivered boolean, error string"
+                   "slice_end timestamp, file string, n_rows long, n_columns int, last_ts timestamp, digest string")
+AUDIT_SCHEMA = "file string, attempts int, delivered boolean, error string, digest string"
+# Ending of the note that a staged file was delivered.
+RECEIPT = ".delivered.json"
 
 
 def _csv_bytes(pdf: pd.DataFrame) -> bytes:
@@ -39,6 +43,14 @@ def _csv_bytes(pdf: pd.DataFrame) -> bytes:
     return buf.getvalue().encode("utf-8")
 
 
+def _zipped(name: str, data: bytes) -> bytes:
+    """A ZIP archive of one file; equal content gives equal bytes."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as archive:
+        archive.writestr(zipfile.ZipInfo(name), data, zipfile.ZIP_DEFLATED)
+    return out.getvalue()
+
+
 def export_file_writer(out_dir: str):
     """A grouped-map function writing one file per group and returning its manifest row."""
 
@@ -46,21 +58,14 @@ def export_file_writer(out_dir: str):
         first = pdf.iloc[0]
         name = first["file"]
         data = _csv_bytes(pdf)
-        target = os.path.join(out_dir, name)
-        os.makedirs(out_dir, exist_ok=True)
-        tmp = f"{target}.part-{os.getpid()}"
         if bool(first["zipped"]):
-            with zipfile.ZipFile(tmp, "w", compression=zipfile.ZIP_DEFLATED) as zf:
-                zf.writestr(name[:-4] if name.endswith(".zip") else name, data)
-        else:
-            with open(tmp, "wb") as fh:
-                fh.write(data)
-        os.replace(tmp, target)
+            data = _zipped(name.removesuffix(".zip"), data)
+        digest = storage.write_file(storage.join(out_dir, name), data)
         return pd.DataFrame([{
             "export": first["export"], "plant": first["plant"], "asset": first["asset"], "batch": int(first["batch"]),
             "slice_start": first["slice_start"], "slice_end": first["slice_end"], "file": name,
             "n_rows": int(pdf["bucket_ts"].nunique()), "n_columns": int(pdf["ordinal"].nunique()),
-            "last_ts": pdf["bucket_ts"].max()}])
+            "last_ts": pdf["bucket_ts"].max(), "digest": digest}])
 
     return write
 
@@ -83,11 +88,7 @@ def folder_publisher(destination: str) -> Callable[[str], None]:
     """A copy function delivering a staged file into a destination folder."""
 
     def copy(path: str) -> None:
-        os.makedirs(destination, exist_ok=True)
-        target = os.path.join(destination, os.path.basename(path))
-        tmp = target + ".part"
-        shutil.copyfile(path, tmp)
-        os.replace(tmp, target)
+        storage.copy_file(path, storage.join(destination, storage.name_of(path)))
 
     return copy
 
@@ -98,15 +99,21 @@ def publish(manifest: DataFrame, staging_dir: str, copy: Callable[[str], None],
 
     The copy function runs in executor tasks, one call per file and attempt.
     Failed files are kept in the staging folder and reported.
+
+    ``manifest`` holds ``file`` and the ``digest`` of its content. Before a delivered file is deleted, a receipt with
+    its digest is left in its place, so a task that runs again after losing its executor reports the file as delivered
+    and does not send it twice.
     """
     spark = manifest.sparkSession
 
     def deliver(batches):
         for pdf in batches:
             rows = []
-            for name in pdf["file"]:
-                path = os.path.join(staging_dir, name)
-                error, ok, tries = None, False, 0
+            for name, digest in zip(pdf["file"], pdf["digest"]):
+                path = storage.join(staging_dir, name)
+                receipt = json.loads(storage.read_file(path + RECEIPT) or b"{}")
+                ok = bool(receipt) and receipt["digest"] == digest
+                tries, error = receipt["attempts"] if ok else 0, None
                 while tries < attempts and not ok:
                     tries += 1
                     try:
@@ -118,12 +125,13 @@ def publish(manifest: DataFrame, staging_dir: str, copy: Callable[[str], None],
                             time.sleep(wait_s)
                 if ok:
                     error = None
-                    if delete_delivered and os.path.exists(path):
-                        os.remove(path)
-                rows.append({"file": name, "attempts": tries, "delivered": ok, "error": error})
-            yield pd.DataFrame(rows, columns=["file", "attempts", "delivered", "error"])
+                    storage.write_file(path + RECEIPT, json.dumps({"digest": digest, "attempts": tries}).encode())
+                    if delete_delivered:
+                        storage.delete_file(path)
+                rows.append({"file": name, "attempts": tries, "delivered": ok, "error": error, "digest": digest})
+            yield pd.DataFrame(rows, columns=["file", "attempts", "delivered", "error", "digest"])
 
-    audit = manifest.select("file").mapInPandas(deliver, AUDIT_SCHEMA)
+    audit = manifest.select("file", "digest").mapInPandas(deliver, AUDIT_SCHEMA)
     audit.write.mode("overwrite").parquet(audit_path)
     return spark.read.parquet(audit_path)
 
@@ -136,15 +144,28 @@ def write_report(df: DataFrame, path: str, partition_by: str | None = None) -> N
     w.csv(path)
 
 
-def zip_folder(folder: str, target: str) -> str:
-    """Zip a whole folder into one archive (a small log folder; runs where it is called)."""
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    tmp = target + ".part"
-    with zipfile.ZipFile(tmp, "w", compression=zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(folder):
-            for f in sorted(files):
-                full = os.path.join(root, f)
-                zf.write(full, os.path.relpath(full, folder))
-    os.replace(tmp, target)
-    return target
+# Rows of a log that one file holds at most, on average.
+LOG_FILE_ROWS = 200_000
+
+
+def write_log_files(log: DataFrame, key: str, out_dir: str, manifest_path: str) -> DataFrame:
+    """Write a log as zipped, headed CSV files per value of ``key`` and return their names and digests.
 
+    Values with many rows get several files, so no file is more than a task can hold.
+    """
+    spark = log.sparkSession
+    parts = log.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(LOG_FILE_ROWS)).alias("_parts"))
+    part = F.pmod(F.xxhash64(*log.columns), F.col("_parts")) + 1
+    named = log.join(parts, key).withColumn(
+        "_file", F.concat_ws("_", key, F.format_string("%03d.csv.zip", part))).drop("_parts")
+    columns = log.columns
+
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        name = pdf["_file"].iloc[0]
+        text = pdf[columns].sort_values(columns).to_csv(index=False)
+        digest = storage.write_file(storage.join(out_dir, name), _zipped(name.removesuffix(".zip"), text.encode()))
+        return pd.DataFrame([{"file": name, "n_rows": len(pdf), "digest": digest}])
+
+    manifest = named.groupBy("_file").applyInPandas(write, "file string, n_rows long, digest string")
+    manifest.write.mode("overwrite").parquet(manifest_path)
+    return spark.read.parquet(manifest_path)

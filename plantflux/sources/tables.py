@@ -6,8 +6,7 @@ lazy DataFrames so column pruning and time filters reach the scan.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,8 +53,10 @@ def tag_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     """The progress log; a missing log is an empty table (no progress)."""
-    path = table_path(folder, CHECKPOINTS)
-    if "://" not in path and not os.path.exists(path):
+    try:
+        df = spark.read.parquet(table_path(folder, CHECKPOINTS))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], CHECKPOINT_SCHEMA)
-    df = spark.read.parquet(path)
     return df.select(*[F.col(c) for c in ("export", "plant", "tag", "last_ts", "run_ts")])

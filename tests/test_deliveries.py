@@ -8,7 +8,10 @@ import pytest
 from conftest import make_cells, make_readings, ts
 from pyspark.sql import functions as F
 
+from plantflux import storage
 from plantflux.plans import exports as ex
+from plantflux.plans.delivery_audit import compare_delivered, read_delivered
+from plantflux.sinks import files
 
 CATALOG = "server string, tag string, point_id long, point_type string"
 LOG = "export string, plant string, tag string, last_ts timestamp, run_ts timestamp"
@@ -111,3 +114,31 @@ def test_battery_tag_known_later_gets_its_history(spark, tmp_path):
     assert last(second) == last(clean) == {"B.A": "2024-01-06 23:50:00", "B.B": "2024-01-06 23:50:00"}
     new = second.values.where("bucket_ts >= due").groupBy("tag").count().collect()
     assert {r["tag"]: r["count"] for r in new} == {"B.A": 144, "B.B": 6 * 144}
+
+
+def test_export_to_a_uri_and_its_audit(spark, solar, tmp_path, monkeypatch):
+    (tmp_path / "cwd").mkdir()
+    monkeypatch.chdir(tmp_path / "cwd")
+    state, host = f"file://{tmp_path}/state", f"file:{tmp_path}/host"
+    run = ex.run_export(spark, *solar, spark.createDataFrame([], LOG), None, ex.SOLAR, "2024-01-07", state_dir=state,
+                        copy=files.folder_publisher(host))
+    sent = {r["file"]: r["digest"] for r in run.manifest.collect()}
+    assert storage.names_in(host) == sorted(sent) and len(sent) == 2
+    assert os.listdir(tmp_path / "cwd") == []
+    audit = compare_delivered(run.values, read_delivered(spark, host)).collect()
+    assert len(audit) == 6 and all(r["complete"] and r["expected"] == r["delivered"] == 144 for r in audit)
+
+    # The same deliveries again, as tasks do that lost their executor after deleting the staged files.
+    calls = tmp_path / "calls"
+    again = files.publish(run.manifest, f"{run.run_dir}/staging", lambda path: calls.write_text(path), f"{state}/again")
+    assert [r["delivered"] for r in again.collect()] == [True, True] and not calls.exists()
+
+    first, second = sorted(sent)
+    storage.write_file(f"{host}/{first}", b"cut off")  # made up: a damaged file
+    cells = read_delivered(spark, host)
+    assert [r["file"] for r in cells.where("problem IS NOT NULL").collect()] == [first]
+    assert sorted((r["day"].day, r["complete"]) for r in compare_delivered(run.values, cells).collect()) == [
+        (1, False), (2, False), (3, False), (4, False), (5, True), (6, True)]
+    storage.delete_file(f"{host}/{second}")
+    assert not any(r["complete"] for r in compare_delivered(run.values, read_delivered(spark, host)).collect())
+    assert read_delivered(spark, f"{host}/none").count() == 0
