@@ -18,7 +18,7 @@ from plantflux.session import bounded_broadcast, cut_lineage
 
 SHARDS = 8
 SEED = 11
-BUCKET_ROWS = 20_000  # rows of a shard, on average, that one task puts in order
+BUCKET_ROWS = 5_000  # rows of a shard, on average, that one task puts in order
 _ROW_BITS = 33  # monotonically_increasing_id: the part above, the row below
 
 
