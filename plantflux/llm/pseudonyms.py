@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Tried once per word, or right behind the last match, so that long words take linear time.
+EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d/-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4})(?![\d/-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+IBAN = r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])"
 SECRET = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)(?=\d*[A-Fa-f])[0-9A-Fa-f]{24,64}(?![0-9A-Za-z])"
-OTHERS = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, SECRET])
+OTHERS = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, IBAN, SECRET])
 # The usual groupings of a card, one that begins like them but is longer, and any other.
 CARD = r"(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d)"
 LONG_CARD = r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}(?!\d)"
@@ -25,12 +27,16 @@ NUMBERS = rf"(?<!\d)(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{OTHERS})\d++)*+"
 PHONE = (r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|"
          rf"\+[1-9](?:(?: ?\(|\)[ ./-]?|[ ./-])?(?!(?<!\d)(?:{OTHERS}|{CARD}))\d){{7,14}}(?!\d)")
 COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-PERSONAL = "|".join([EMAIL, ADDRESS, DATE, PHONE, SOCIAL, SECRET, NUMBERS])
+# Without a country code: the North American grouping, and numbers that begin with a trunk zero.
+AMERICAN = r"(?<![\d.,/-])(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[.-])[2-9]\d{2}[.-]\d{4}(?![\d/-]|[.,]\d)"
+TRUNK = (r"(?<![\d.,/-])(?:0[1-9](?:[ .-]\d{2}){4}|\(0[1-9]\d{1,3}\) ?\d{3,4}[ -]?\d{3,4}|0[1-9]\d{1,3}[ /-]\d{3,4} ?\d{3,4})"
+         r"(?![\d/-]|[.,]\d)")
+PERSONAL = "|".join([EMAIL, ADDRESS, DATE, PHONE, SOCIAL, IBAN, SECRET, NUMBERS, AMERICAN, TRUNK])
 
 ROUNDS = 8
 # Days from 1900-01-01 to 2100-01-01, as 150 * 487.
 FIRST_DAY, DAY_HIGH, DAY_LOW = "1900-01-01", 150, 487
-TRIAL_KEY = "trial key, set your own"
+TRIAL_KEY = "trial key, set your own"  # of the jobs over trial tables only
 
 
 def _round_value(key: str, kind: str, i: Column, half: Column) -> Column:
@@ -130,6 +136,65 @@ def _phone(value: Column, key: str, undo: bool) -> Column:
         c, permute_digits(F.substring(d, F.length(c) + 1, F.length(d)), key, "phone", undo)))))
 
 
+def _trunk(value: Column, key: str, undo: bool) -> Column:
+    """All digits after the zero and the next one are permuted."""
+    return _let(_digits(value), lambda d: _refill(value, F.concat(F.substring(d, 1, 2), permute_digits(
+        F.substring(d, F.lit(3), F.length(d)), key, "trunk", undo))))
+
+
+def _american(value: Column, key: str, undo: bool) -> Column:
+    """Area and exchange stay within 200 to 999, as those of all such numbers."""
+    part = lambda d, at, n: F.substring(d, at, n).cast("bigint")
+    pair = _let(_digits(value), lambda d: feistel((part(d, 1, 3) - 200) * 800 + part(d, 4, 3) - 200, part(d, 7, 4),
+                                                  F.lit(640_000), F.lit(10_000), key, "american", undo))
+    return _let(pair, lambda p: _refill(value, F.concat(
+        (F.floor(p["high"] / 800) + 200).cast("string"), (p["high"] % 800 + 200).cast("string"),
+        F.lpad(p["low"].cast("string"), 4, "0"))))
+
+
+def _social_parts(value: Column) -> Column:
+    return F.transform(F.split(value, "-"), lambda p: p.cast("bigint"))
+
+
+def _social_exists(value: Column) -> Column:
+    """Areas 000, 666 and from 900 on, group 00 and serial 0000 are never issued."""
+    return _let(_social_parts(value), lambda p: p[0].between(1, 899) & (p[0] != 666) & (p[1] > 0) & (p[2] > 0))
+
+
+def _social(value: Column, key: str, undo: bool) -> Column:
+    """Another number that could be issued: 898 areas, 99 groups and 9999 serials."""
+    pair = _let(_social_parts(value), lambda p: feistel(
+        (p[0] - F.when(p[0] > 666, 2).otherwise(1)) * 99 + p[1] - 1, p[2] - 1, F.lit(898 * 99), F.lit(9999), key,
+        "social", undo))
+    area = lambda p: _let(F.floor(p["high"] / 99), lambda a: a + F.when(a >= 665, 2).otherwise(1))
+    return _let(pair, lambda p: F.concat_ws("-", F.lpad(area(p).cast("string"), 3, "0"), F.lpad(
+        (p["high"] % 99 + 1).cast("string"), 2, "0"), F.lpad((p["low"] + 1).cast("string"), 4, "0")))
+
+
+def _remainder(account: Column) -> Column:
+    """An account number, letters read as 10 to 35, modulo 97."""
+    def add(rest: Column, char: Column) -> Column:
+        return F.when(char.rlike("[0-9]"), (rest * 10 + char.cast("int")) % 97).otherwise(
+            (rest * 100 + F.ascii(char) - 55) % 97)
+
+    return F.aggregate(F.split(account, ""), F.lit(0), add)
+
+
+def _iban_exists(value: Column) -> Column:
+    plain = F.replace(value, F.lit(" "))
+    return _let(plain, lambda v: _remainder(F.concat(F.substring(v, F.lit(5), F.length(v)), F.substring(v, 1, 4))) == 1)
+
+
+def _iban(value: Column, key: str, undo: bool) -> Column:
+    """The account's digits are permuted; country and letters stay, and new check digits follow from them."""
+    country = F.substring(value, 1, 2)
+    account = F.substring(value, F.lit(5), F.length(value))
+    new = _let(_digits(account), lambda d: _refill(account, F.when(
+        F.length(d) >= 2, permute_digits(d, key, "iban", undo)).otherwise(d)))
+    return _let(new, lambda a: F.concat(country, F.lpad((98 - _remainder(F.concat(
+        F.replace(a, F.lit(" ")), country, F.lit("00")))).cast("string"), 2, "0"), a))
+
+
 def _address(value: Column, key: str, undo: bool) -> Column:
     part = lambda a, i: a[i].cast("bigint")
     pair = _let(F.split(value, r"\."), lambda a: feistel(part(a, 0) * 256 + part(a, 1), part(a, 2) * 256 + part(a, 3),
@@ -148,9 +213,18 @@ def _date(value: Column, key: str, undo: bool) -> Column:
     number = F.datediff(_as_date(value), F.lit(FIRST_DAY).cast("date"))
     pair = feistel(F.floor(number / DAY_LOW), number % DAY_LOW, F.lit(DAY_HIGH), F.lit(DAY_LOW), key, "date", undo)
     day = _let(pair, lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["high"] * DAY_LOW + p["low"]).cast("int")))
-    return _let(day, lambda d: F.when(value.contains("-"), F.date_format(d, "yyyy-MM-dd"))
-                .when(F.try_to_date(value, "M/d/yyyy").isNotNull(),
-                      F.date_format(d, "M/d/yyyy")).otherwise(F.date_format(d, "d/M/yyyy")))
+    month_first = F.try_to_date(value, "M/d/yyyy").isNotNull()
+
+    def slashed(d: Column) -> Column:
+        def wide(number: Column, at: int) -> Column:  # zeros up to the width that was there
+            width = F.length(F.split(value, "/")[at])
+            return F.when(number < 10, F.lpad(number.cast("string"), width, "0")).otherwise(number.cast("string"))
+
+        month, day = F.month(d), F.day(d)
+        return F.concat_ws("/", wide(F.when(month_first, month).otherwise(day), 0),
+                           wide(F.when(month_first, day).otherwise(month), 1), F.year(d).cast("string"))
+
+    return _let(day, lambda d: F.when(value.contains("-"), F.date_format(d, "yyyy-MM-dd")).otherwise(slashed(d)))
 
 
 def _token(value: Column, key: str) -> Column:
@@ -160,8 +234,10 @@ def _token(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
     """The pseudonym of one personal value; null if it fails validation and stays as it is.
 
-    Cards must pass the Luhn check, addresses have parts up to 255, dates exist. E-mail names and
-    hexadecimal secrets have no number format: keyed digests replace them, which ``undo`` leaves.
+    Cards must pass the Luhn check and account numbers theirs, addresses have parts up to 255, dates exist and
+    social security numbers could be issued; pseudonyms do so too. Slash dates keep their zeros; where a part
+    of one digit got two, ``undo`` writes it with a zero. E-mail names and hexadecimal secrets have no number format:
+    keyed digests replace them, which ``undo`` leaves.
     """
     name = F.concat(F.lit("u"), F.substring(_token(F.lower(value), key), 1, 14), F.lit("@"),
                     F.substring_index(value, "@", -1))
@@ -170,27 +246,32 @@ def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
                                                       _address(value, key, undo)))
             .when(value.rlike(f"^{DATE}$"), F.when(_as_date(value).isNotNull(), _date(value, key, undo)))
             .when(value.startswith("+"), _phone(value, key, undo))
-            .when(value.rlike(f"^{SOCIAL}$"), _let(permute_digits(_digits(value), key, "social", undo),
-                                                   lambda d: _refill(value, d)))
-            .when(value.rlike("[A-Fa-f]"), F.lit(None) if undo else F.substring(_token(value, key), F.lit(1),
+            .when(value.rlike(f"^{SOCIAL}$"), F.when(_social_exists(value), _social(value, key, undo)))
+            .when(value.rlike(f"^{IBAN}$") & _iban_exists(value), _iban(value, key, undo))
+            .when(value.rlike(f"^(?:{AMERICAN})$"), _american(value, key, undo))
+            .when(value.rlike(f"^(?:{TRUNK})$"), _trunk(value, key, undo))
+            .when(value.rlike(f"^{SECRET}$"), F.lit(None) if undo else F.substring(_token(value, key), F.lit(1),
                                                                                F.length(value)))
             .when(F.call_function("luhn_check", _digits(value)), _card(value, key, undo)))
 
 
-def pseudonymise(docs: DataFrame, key: str = TRIAL_KEY, undo: bool = False) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
     """Replace personal values in whole texts by pseudonyms and count them in ``n_replaced``.
 
-    E-mail addresses, IPv4 addresses, dates, phone numbers with a country code, social security
-    numbers, payment cards and hexadecimal secrets are replaced; what fails validation stays. Null
-    texts stay null. All other columns pass through (an ``n_replaced`` among them is replaced).
+    E-mail addresses, IPv4 addresses, dates, phone numbers, social security numbers, payment cards, international
+    account numbers and hexadecimal secrets are replaced; what fails validation stays. Phone numbers without a country
+    code count if they are grouped as in North America or begin with a zero. Null texts stay null. All other columns
+    pass through (an ``n_replaced`` among them is replaced). Whoever knows ``key`` can undo the pseudonyms.
 
     Where a card stands in a row of numbers that can be read as another card too, ``undo`` may take
     the wrong one.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     text = F.col("text")
 
     def replaced(value: Column) -> Column:
-        parts = F.when(value.rlike(r"^\d[\d -]{12,}$"), _split_cards(value)).otherwise(F.array(F.lit(""), value))
+        parts = F.when(value.rlike(r"^(?=\d(?:[ -]?\d){12})[\d -]+$"), _split_cards(value)).otherwise(F.array(F.lit(""), value))
         return F.transform(parts, lambda p, i: F.struct(
             p.alias("old"), F.when(i % 2 == 1, pseudonym(p, key, undo)).alias("new")))
 
@@ -205,7 +286,7 @@ def pseudonymise(docs: DataFrame, key: str = TRIAL_KEY, undo: bool = False) -> D
                 F.flatten(values), lambda p: p["new"].isNotNull())), F.lit(0))))
 
 
-def hide_personal_data(docs: DataFrame, key: str = TRIAL_KEY) -> DataFrame:
+def hide_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in ``text`` and, where there is such a column, ``n_chars`` to match."""
     out = pseudonymise(docs, key).select(*docs.columns)
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out

@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflux.llm.words import slices, split_words
+from plantflux.llm.words import drawn, slices, split_words
+from plantflux.session import cut_lineage
 
 BITS = 16  # of the hashed weights
 SCORED = "doc_id long, expected_grade double, tail_probability double, kept boolean"
@@ -106,11 +107,12 @@ def fit_grades(texts: pa.Array, grades: np.ndarray, levels: int, rounds: int = 8
     return GradeModel(*value)
 
 
-def grade_documents(docs: DataFrame, ratings: DataFrame, levels: int, max_rows: int = 2_500,
+def grade_documents(docs: DataFrame, ratings: DataFrame, levels: int, max_rows: int = 2_500, max_bytes: int = 32_000_000,
                     least: int = 1, tail: float = 0.5) -> DataFrame:
     """Expected grade of every whole text, learnt from ``ratings(doc_id, grade)`` with grades 0 to levels - 1.
 
-    Fits on at most about ``max_rows`` rated documents chosen by a hash of their id. Returns
+    Fits on at most about ``max_rows`` rated documents, and ``max_bytes`` of their text, chosen by hashes of their
+    ids. Returns
     ``doc_id``, ``expected_grade``, ``tail_probability`` (of grade ``least`` or better) and ``kept``
     (whether that reaches ``tail``). Null and empty texts are graded by their rates alone, ratings
     that are null or out of range are ignored, and without any rating all grades are equally likely.
@@ -118,10 +120,14 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, levels: int, max_rows:
     """
     ratings = (ratings.where(F.col("grade").between(0, levels - 1) & F.col("doc_id").isNotNull())
                .groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade")))
-    share = min(1.0, max_rows / max(1, ratings.count()))
-    chosen = ratings.where(F.pmod(F.xxhash64("doc_id", F.lit("grade")), F.lit(1_000_000)) <= int(share * 1_000_000))
+    n = ratings.count()
     # About max_rows rows of two numbers, so the documents are not shuffled for the join.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toArrow()
+    sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(ratings.where(drawn("grade", max_rows, n))),
+                                                            "doc_id"))
+    if n > max_rows and sample.isEmpty():
+        raise ValueError(f"none of the {n} ratings drawn belongs to a document")
+    size = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sample = sample.where(drawn("bytes", max_bytes, size)).orderBy("doc_id").toArrow()
     model = fit_grades(sample.column("text").combine_chunks(), sample.column("grade").to_numpy().astype(np.int64), levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

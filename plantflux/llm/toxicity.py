@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
+from plantflux.llm.words import drawn
 from plantflux.session import cut_lineage
 
 # Pronouns that address the reader, in English, German, French and Spanish.
@@ -121,18 +122,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, lex
     are null are ignored; if all labels are alike, every text later gets that label's value.
     """
     labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, max_rows / max(1, labels.count()))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000))
-    chosen = labels.where(draw < int(share * 1_000_000) + (share == 1.0))
+    n = labels.count()
+    chosen = labels.where(drawn("sample", max_rows, n))
     # At most about max_rows rows of two numbers, so the documents are not shuffled for the join.
     sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    if n > max_rows and sample.isEmpty():
+        raise ValueError(f"none of the {n} labels drawn belongs to a document")
     seen = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    lexicon = learn_lexicon(sample, lexicon_size, min_docs)
+    calibrating = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
+    lexicon = learn_lexicon(sample.where(~calibrating), lexicon_size, min_docs)
     if len(seen) < 2:
         return ToxicityModel(lexicon, None, None, float(next(iter(seen), 0)))
     rows = cut_lineage(sample.select("doc_id", F.col("toxic").cast("double").alias("label"),
                                      feature_column(F.col("text"), lexicon).alias("features"))).coalesce(4)
-    calibrating = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
     trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1, maxBins=32).fit(rows.where(~calibrating))
     held = with_margin(trees, rows.where(calibrating))
     if not held.head(1):

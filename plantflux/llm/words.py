@@ -7,6 +7,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Words are runs of anything but these bytes: [^\x20\x09-\x0D]+
 SPACE = np.zeros(256, dtype=bool)
@@ -113,3 +115,12 @@ def slices(table: pa.RecordBatch | pa.Table, column: str, most: int = 4_000_000)
         total += size
     if len(sizes) > begin:
         yield table.slice(begin)
+
+
+def drawn(purpose: str, most: int, rows: int) -> Column:
+    """A condition that draws about ``most`` of so many rows by a hash of their ``doc_id``.
+
+    The bound lies in the whole range of 64-bit hashes, so a share of any size draws its rows.
+    """
+    bound = min((1 << 63) - 1, int((1 << 64) * (most / max(rows, 1)) - (1 << 63)))
+    return F.xxhash64("doc_id", F.lit(purpose)) <= bound

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plantflux.llm import exact_dedup, near_dedup, packing, passages, pseudonyms, quality, sampling, tokens, toxicity
 from plantflux.llm.components import components
-from plantflux.llm.words import ngrams, same_text, split_words
+from plantflux.llm.words import drawn, ngrams, same_text, split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keep_id long, score string, row int"
@@ -228,6 +228,32 @@ def test_cards_beside_other_numbers(spark):
     assert [back[i]["text"] for i in (0, 1, 7, 8)] == [rows[i] for i in (0, 1, 7, 8)]
 
 
+def test_formats_are_kept_and_undone(spark):
+    # Made-up personal data.
+    rows = ["01/02/2001", "1/2/2001", "25/12/2001", "123-45-6789", "899-99-9999", "DE89 3704 0044 0532 0130 00",
+            "GB82WEST12345698765432", "212-555-0123", "(415) 555-0199", "030 1234567", "01 23 45 67 89", "(0221) 123 4567"]
+    stay = ["000-12-3456", "666-12-3456", "900-12-3456", "123-00-4567", "123-45-0000", "DE88 3704 0044 0532 0130 00",
+            "1.234-555-0123", "112-555-0123", "20.30.40", "0.123 4567"]
+    docs = spark.createDataFrame(list(enumerate(rows + stay)), "doc_id long, text string")
+    out = pseudonyms.pseudonymise(docs, "k")
+    new, back = by_id(out), by_id(pseudonyms.pseudonymise(out, "k", undo=True))
+    for i, text in enumerate(rows):
+        assert new[i]["n_replaced"] == 1 and new[i]["text"] != text, text
+        if i != 1:  # a part of one digit may get two
+            assert re.sub(r"\d", "9", new[i]["text"]) == re.sub(r"\d", "9", text)
+            assert back[i]["text"] == text
+    assert [new[i]["text"] for i in range(len(rows), len(rows + stay))] == stay
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymise(docs, "")
+
+
+def test_pseudonyms_of_very_long_words(spark):
+    # Made-up texts: one word of a million letters, and many at signs.
+    rows = [(1, "a" * 1_000_000), (2, "ACGT" * 250_000 + " a.b@example.com"), (3, "a@" * 100_000), (4, "a-" * 300_000 + "@b")]
+    out = by_id(pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k"))
+    assert [out[i]["n_replaced"] for i in (1, 2, 3, 4)] == [0, 1, 0, 0]
+
+
 def test_phone_numbers_in_other_groupings(spark):
     # Made-up phone numbers.
     rows = ["+33 1 23 45 67 89", "+33123456789", "+49 30 1234567", "+49 (30) 123-4567", "+45 12 34 56 78",
@@ -290,6 +316,14 @@ def labelled(spark, n=600):
     return spark.createDataFrame([*rows, (None, None, None, None)], "doc_id long, text string, toxic int, quality int")
 
 
+def test_samples_of_any_share(spark):
+    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    assert ids.where(drawn("x", 10, 10)).count() == 20_000
+    assert 4_700 < ids.where(drawn("x", 1, 4)).count() < 5_300
+    many = 10 ** 11  # as if there were so many labels
+    assert ids.where(drawn("x", 20_000_000, many)).count() < 20 and ids.where(drawn("x", 10 ** 8, many)).count() > 5
+
+
 def test_toxicity_on_held_out_rows(spark, empty):
     rows = labelled(spark)
     docs, labels = rows.select("doc_id", "text", F.lit(1).alias("features")), rows.select("doc_id", "toxic")
