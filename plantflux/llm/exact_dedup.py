@@ -34,7 +34,7 @@ def exact_duplicates(docs: DataFrame, salts: int = 16,
     Copies are first merged inside each task (the map side of the first aggregation), then by
     digest and salt, then the winners of the salts globally. Every step groups by digest and full
     content, so texts that share a digest are never merged. Documents then find their group by
-    digest, length and a second hash.
+    digest, length, a second hash and their salt, so copies of one text stay spread over tasks.
 
     Rows of one ``doc_id`` and text count singly in ``group_size`` and share ``kept``. Rows without
     ``doc_id`` count, and stay only if their whole group has none. An empty table gives an empty
@@ -42,14 +42,16 @@ def exact_duplicates(docs: DataFrame, salts: int = 16,
     """
     rows = docs.select(F.col("doc_id"), fold_case(F.col("text")).alias("folded"))
     rows = rows.select("doc_id", "folded", digest(F.col("folded")).alias("text_sha256"))
-    salted = (rows.groupBy("text_sha256", "folded", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")
+    salted = (rows.groupBy("text_sha256", "folded", salt)
               .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("rows")))
     groups = (salted.groupBy("text_sha256", "folded")
-              .agg(F.max("keep_id").alias("keep_id"), F.sum("rows").alias("group_size")))
+              .agg(F.max("keep_id").alias("keep_id"), F.sum("rows").alias("group_size"), F.collect_set("salt").alias("salts")))
     key = [F.col("text_sha256").alias("text_sha256"), F.length("folded").alias("length"),
            F.xxhash64("folded").alias("second")]
-    return (rows.select("doc_id", *key)
-            .join(groups.select("keep_id", "group_size", *key), ["text_sha256", "length", "second"])
+    return (rows.select("doc_id", *key, salt)
+            .join(groups.select("keep_id", "group_size", *key, F.explode("salts").alias("salt")),
+                  ["text_sha256", "length", "second", "salt"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256"))
 

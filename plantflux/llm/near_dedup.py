@@ -20,6 +20,7 @@ PERCENT = 85  # least similarity: shared shingles in percent of all
 # A pair at the least similarity shares none of the bands with probability (1 - 0.85^5)^25 = 4e-7.
 BANDS, ROWS = 25, 5
 HASHES = BANDS * ROWS
+SALTS = 16
 BATCH = 25  # signature values compared before the next decision
 MISS = 1e-5  # probability of a similar pair at which a candidate is given up
 BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 1_500_000  # most of one group that a task compares with as many others
@@ -232,8 +233,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     sketches = cut_lineage(docs.select("doc_id", "text").mapInArrow(_sketch, SKETCH))
     full = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    distinct = cut_lineage(full.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "signature"))
-                                                      .alias("s")).select("set_id", "s.*"))
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))  # spreads the copies of one set when they find their group
+    distinct = cut_lineage(full.groupBy("set_id").agg(
+        F.min(F.struct("doc_id", "n_shingles", "bands", "signature")).alias("s"), F.collect_set(salt).alias("salts"))
+        .select("set_id", "salts", "s.*"))
 
     banded = distinct.select("doc_id", F.explode("bands").alias("band"), F.lit(1).alias("weight"))
     plausible = links(banded, "band", BLOCK_DOCS, 40_000, distinct.select("doc_id", "signature"), _plausible)
@@ -243,9 +246,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     confirmed = links(clusters, "component", BLOCK_SHINGLES, BLOCK_SHINGLES, docs.select("doc_id", "text"), _confirmed)
 
     groups = components(confirmed).withColumnRenamed("node", "first_id")
-    firsts = distinct.select("set_id", F.col("doc_id").alias("first_id")).join(groups, "first_id", "left")
+    firsts = distinct.select("set_id", F.col("doc_id").alias("first_id"), "salts").join(groups, "first_id", "left")
+    firsts = firsts.withColumn("salt", F.explode("salts")).drop("salts")
     component = F.coalesce("component", "first_id", "doc_id")
-    return (sketches.select("doc_id", "n_shingles", "set_id").join(firsts, "set_id", "left")
+    return (sketches.select("doc_id", "n_shingles", "set_id", salt.alias("salt")).join(firsts, ["set_id", "salt"], "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
