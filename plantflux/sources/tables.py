@@ -18,6 +18,7 @@ CHECKPOINTS = "checkpoints"
 TAG_MAP = "tag_map"
 FETCHES = "fetches"
 FETCH_REPLIES = "fetch_replies"
+TURBINE_SAMPLES = "turbine_samples"
 
 CHECKPOINT_SCHEMA = "export string, plant string, tag string, last_ts timestamp, run_ts timestamp"
 

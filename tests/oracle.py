@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("readings", "responses", "tag_catalog", "cells", "checkpoints", "tag_map")
+TABLES = ("readings", "responses", "tag_catalog", "cells", "checkpoints", "tag_map", "turbine_samples")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
