@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from plantflux.functions.numeric import good_value
 from plantflux.functions.timefuncs import floor_div, instant_micros, interval_micros, to_datetime
-from plantflux.session import bounded_broadcast
+from plantflux.session import bounded_broadcast, cut_lineage
 
 KEYS = ("server", "tag")
 
@@ -85,7 +85,7 @@ def needed_readings(readings: DataFrame, starts: DataFrame, keys=KEYS, reach=CAR
 
     ``starts`` holds keys and ``_blo``, where each tag's range starts (epoch microseconds). Returned are
     all readings from ``reach`` before the earliest start, a bound that the Parquet scan gets, and for
-    tags silent between the two their last kept sample before. Only for such tags is older history read.
+    tags silent between the two their last kept sample before (``last_samples``).
     """
     first = starts.agg(F.min("_blo")).first()[0]
     if first is None:
@@ -94,13 +94,32 @@ def needed_readings(readings: DataFrame, starts: DataFrame, keys=KEYS, reach=CAR
     fields = [*keys, "ts", "seq", "value", "is_good"]
     recent = readings.where(F.col("ts") >= begin).select(*fields)
     heard = recent.where(F.col("ts") < edge).select(*keys).distinct()
-    silent = bounded_broadcast(starts.select(*keys).distinct().join(heard, on=list(keys), how="left_anti"))
-    if silent.isEmpty():
-        return recent
+    silent = starts.select(*keys).distinct().join(heard, on=list(keys), how="left_anti")
+    older = last_samples(readings.select(*fields), silent, first - interval_micros(reach), keys, reach)
+    return recent if older is None else recent.unionByName(older)
+
+
+def last_samples(readings: DataFrame, tags: DataFrame, before, keys=KEYS, reach=CARRY_REACH) -> DataFrame | None:
+    """Each given tag's last kept sample before an instant, found by looking back in ever longer steps.
+
+    The first step reads ``reach`` of history, each further one twice as much as the one before, and only for tags
+    not found yet. So the history read follows how long tags were silent, not how long it is. None if no tag
+    has an earlier sample.
+    """
+    upto, span, found = instant_micros(before), interval_micros(reach), None
     key = order_key(F.unix_micros("ts"), F.col("seq"), latest_first=True)
-    older = (readings.where(F.col("ts") < begin).join(silent, on=list(keys)).groupBy(*keys)
-             .agg(*[F.max_by(F.col(c), key).alias(c) for c in fields[len(keys):]]))
-    return recent.unionByName(older)
+    fields = [c for c in readings.columns if c not in keys]
+    missing = bounded_broadcast(tags.select(*keys).distinct())
+    while not missing.isEmpty():
+        older = readings.where(F.col("ts") < F.lit(to_datetime(upto)))
+        if older.isEmpty():
+            break
+        older = older.where(F.col("ts") >= F.lit(to_datetime(upto - span))).join(missing, on=list(keys))
+        older = cut_lineage(older.groupBy(*keys).agg(*[F.max_by(F.col(c), key).alias(c) for c in fields]))
+        found = older if found is None else found.unionByName(older)
+        missing = bounded_broadcast(missing.join(older.select(*keys), on=list(keys), how="left_anti"))
+        upto, span = upto - span, 2 * span
+    return None if found is None else found.select(*readings.columns)
 
 
 # Most rows one (tag, chunk) window group may hold when chunks are sized per tag.

@@ -138,11 +138,12 @@ def _finish(df: DataFrame) -> DataFrame:
 
 def summarize(readings: DataFrame, start=None, end=None, interval="1h", *, method: str = "step",
               label: str = "start", max_hold=None, chunk=None, where: Column | None = None, test_every=None,
-              counts: bool = False, bounds: DataFrame | None = None, keys=KEYS,
+              counts: bool = False, bounds: DataFrame | None = None, tags: DataFrame | None = None, keys=KEYS,
               keep_empty: bool = False) -> DataFrame:
     """Time-weighted statistics per ``(keys, bucket)``.
 
-    ``start``/``end`` fix one range for every tag. Alternatively ``bounds`` gives
+    ``start``/``end`` fix one range for every tag; with ``tags`` (keys) only these are summarised, and older history is
+    read only as far back as their carried-in values need. Alternatively ``bounds`` gives
     each tag its own range (columns keys, ``range_start``, ``range_end``) and
     ``end``, when given, is used as a literal scan bound.
 
@@ -164,6 +165,9 @@ def summarize(readings: DataFrame, start=None, end=None, interval="1h", *, metho
         chunk_us = None
     max_hold_us = interval_micros(max_hold) if max_hold is not None else None
     r = readings
+    if tags is not None and bounds is None:
+        bounds = tags.select(*keys, F.lit(to_datetime(start)).alias("range_start"),
+                             F.lit(to_datetime(end)).alias("range_end")).distinct()
     if bounds is not None:
         b = bounded_broadcast(bounds.select(*keys, F.unix_micros("range_start").alias("_blo"),
                                             F.unix_micros("range_end").alias("_bhi")))

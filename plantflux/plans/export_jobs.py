@@ -19,6 +19,7 @@ from plantflux.operators import channels as ch
 from plantflux.operators import incremental as inc
 from plantflux.operators import reshape
 from plantflux.plans import exports as ex
+from plantflux.plans.late_buckets import late_candidates
 from plantflux.plans.stream_jobs import new_state_dir
 from plantflux.sinks import files
 from plantflux.sinks.progress_log import ProgressLog
@@ -176,9 +177,9 @@ def late_data_rewind(spark: SparkSession, folder: str) -> DataFrame:
     eff = ck.groupBy("export", "plant", "tag").agg(F.max(F.struct("last_ts", "run_ts")).alias("_m")).select(
         "export", "plant", "tag", "_m.last_ts", "_m.run_ts")
     step = interval_micros(SOLAR_INTERVAL)
-    r = tables.readings(spark, folder).select("tag", "ts", "seq", "received_at")
-    late = r.join(bounded_broadcast(eff), on="tag").where(
-        (F.unix_micros("ts") < F.unix_micros("last_ts") + F.lit(step)) & (F.col("received_at") > F.col("run_ts")))
+    eff = bounded_broadcast(eff.withColumn("_end", F.unix_micros("last_ts") + F.lit(step)))
+    r = late_candidates(tables.readings(spark, folder), eff, "_end").select("tag", "ts", "seq", "received_at")
+    late = r.join(eff, on="tag").where((F.unix_micros("ts") < F.col("_end")) & (F.col("received_at") > F.col("run_ts")))
     agg = late.groupBy("export", "plant", "tag").agg(F.count_distinct("seq").alias("late_rows"),
                                                      F.min("ts").alias("first_late_ts"))
     anchor = instant_micros(REWIND_ANCHOR)

@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantflux.functions.timefuncs import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, instant_micros
+from plantflux.functions.timefuncs import (MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, instant_micros,
+                                           to_datetime)
 from plantflux.operators.catalog import catalog_points
+from plantflux.operators.samples import KEYS
 from plantflux.operators.summaries import event_weighted, summarize
+from plantflux.operators.summary_store import SummaryStore
+from plantflux.plans.stream_jobs import new_state_dir
 from plantflux.sources import tables
 
 # Reporting period of the fleet reports: two weeks of March 2024, UTC.
@@ -201,3 +205,43 @@ FROM nexts WHERE good AND t >= {_DAY_LO} GROUP BY ALL"""
 
 EVENT_WEIGHTED_STATS_SQL = _EVENT
 SAMPLE_STD_SQL = _select(_EVENT, "server, tag, bucket_ts, std")
+
+
+# The store takes in everything received before this time at once, later arrivals day by day.
+STORE_LOADED = "2024-03-10 00:00:00"
+
+MAINTAIN_SUMMARY_STORE_SQL = f"""
+WITH kept AS (
+  SELECT server, tag, epoch_us(ts) AS t, value, coalesce(is_good AND isfinite(value), false) AS good
+  FROM readings WHERE ts < TIMESTAMP '{PERIOD_END}' QUALIFY row_number() OVER (PARTITION BY server, tag, ts ORDER BY seq) = 1),
+held AS (SELECT *, coalesce(lead(t) OVER (PARTITION BY server, tag ORDER BY t), {instant_micros(PERIOD_END)}) AS e FROM kept),
+periods AS (
+  SELECT 'total' AS level, {instant_micros(PERIOD_START)} AS b, {instant_micros(PERIOD_END)} AS f
+  UNION ALL SELECT 'day', {instant_micros(PERIOD_START)} + range * {MICROS_PER_DAY},
+                   {instant_micros(PERIOD_START)} + (range + 1) * {MICROS_PER_DAY} FROM range(0, 14)),
+pieces AS (
+  SELECT server, tag, level, b, value, least(e, f) - greatest(t, b) AS w, (t >= b)::INT AS own
+  FROM held JOIN periods ON t < f AND e > b WHERE good),
+means AS (SELECT server, tag, level, b, sum(value * w) / sum(w) AS avg, sum(w) AS covered, sum(own)::BIGINT AS n_good,
+                 min(value) AS min, max(value) AS max FROM pieces GROUP BY ALL)
+SELECT server, tag, level, make_timestamp(b) AS period_ts, any_value(avg) AS avg, any_value(m.min) AS min,
+       any_value(m.max) AS max, round(sqrt(sum(w * (value - avg) ** 2) / any_value(covered)), 6) AS std,
+       any_value(covered) / 60e6 AS covered_minutes, any_value(n_good) AS n_good
+FROM pieces JOIN means m USING (server, tag, level, b) GROUP BY server, tag, level, b"""
+
+
+def maintain_summary_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and overall statistics of every tag from stored hourly summaries, kept up to date as readings arrive."""
+    r = tables.readings(spark, folder)
+    store = SummaryStore(spark, new_state_dir(spark, "summary-store"))
+    loaded = F.lit(to_datetime(STORE_LOADED))
+    arrived = r.where(F.col("received_at") < loaded)
+    store.refresh(arrived, arrived)
+    days = r.where(F.col("received_at") >= loaded).select(F.to_date("received_at").alias("day")).distinct().collect()
+    for day in sorted(row["day"] for row in days):
+        until = F.date_add(F.lit(day), 1).cast("timestamp")
+        store.refresh(r.where(F.col("received_at") < until),
+                      r.where((F.col("received_at") >= F.lit(day).cast("timestamp")) & (F.col("received_at") < until)))
+    return store.periods(PERIOD_START, PERIOD_END).select(
+        *KEYS, "level", "period_ts", "avg", "min", "max", F.round("std", 6).alias("std"),
+        (F.col("covered_us") / 60e6).alias("covered_minutes"), "n_good")
