@@ -15,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantflux.llm.words import drawn
 from plantflux.session import checkpoint_dir, cut_lineage
 
 DICTIONARY_FRAME = 0x184D2A5D  # skippable frame that holds the dictionary, first in the file
@@ -38,17 +39,6 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", uri))
 
 
-def train_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from a bounded sample of pages chosen by hash; empty if there is too little text."""
-    share = int(1_000_000_000 * min(1.0, SAMPLE_PAGES / max(1, pages.count())))
-    drawn = F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000_000)) < share
-    rows = pages.where(drawn & (F.col("html") != "")).select(F.substring("html", 1, SAMPLE_CHARS).alias("html")).collect()
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, [r["html"].encode() for r in rows]).as_bytes()
-    except (zstandard.ZstdError, ValueError):  # fewer samples than training needs
-        return b""
-
-
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record; a revisit keeps the HTTP header but not the payload."""
     uri = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url or "urn:none")
@@ -64,6 +54,20 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def train_dictionary(pages: DataFrame) -> bytes:
+    """A dictionary from the archived records of a bounded sample of pages; empty if there is too little text.
+
+    Pages are chosen by hash, and of very long ones only the beginning is looked at.
+    """
+    chosen = pages.where(drawn("dictionary", SAMPLE_PAGES, pages.count(), ("page_id", "url")))
+    rows = chosen.select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS).alias("html")).collect()
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [
+            record(r["page_id"], r["url"], r["html"].encode(), None) for r in rows]).as_bytes()
+    except (zstandard.ZstdError, ValueError):  # fewer samples than training needs
+        return b""
+
+
 def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0) -> DataFrame:
     """Write one record per row of ``pages(page_id, url, html)`` and return the ``archive`` files written.
 

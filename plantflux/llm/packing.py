@@ -20,7 +20,7 @@ WINDOW = 1024  # tokens of a sequence
 END = 0  # token after each document
 LEAST_PIECE = 256  # tokens; shorter pieces only where a document or a sequence ends
 PART_TOKENS = 2_000_000  # tokens that one task packs
-LEAST_RUN = 8 * WINDOW  # tokens of one source that stay together
+LEAST_RUN = WINDOW  # tokens of one source that stay together
 CHUNK = 1 << 16  # most tokens of a document in one row
 
 TOKENS = "doc_id long, source string, task int, at long, start long, length long, doc_tokens long, ids binary"
@@ -57,11 +57,15 @@ def unpack_ids(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
 
 
-def taken_before(part: int, parts: int, first: int, run: int, total: int) -> int:
-    """Tokens of a source in the parts before ``part`` if its runs lie in turn from part ``first`` on, past the end."""
-    runs = -(-total // run)
-    count = max(0, min(runs, parts - first + part) - (parts - first)) + max(0, min(runs, part - first))
-    return min(total, count * run)
+def taken_before(part: int, parts: int, first: int, runs: int, total: int) -> int:
+    """Tokens of a source in the parts before ``part``.
+
+    Its ``runs`` runs, equal up to one token, lie evenly spread over all parts from part ``first`` on, past the end.
+    """
+    def tokens(begin: int, end: int) -> int:  # of the runs that lie so many parts behind the first
+        return -(-end * runs // parts) * total // runs - (-(-begin * runs // parts) * total // runs) if end > begin else 0
+
+    return tokens(0, part - first) + tokens(parts - first, min(parts, parts - first + part))
 
 
 def fill_windows(queues: dict[str, deque], share: dict[str, float], credit: dict[str, float]) -> Iterator[tuple]:
@@ -104,15 +108,15 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Pack all documents, each followed by token 0, into sequences of 1024 tokens.
 
     Every sequence holds the sources in their share of all tokens, as nearly as pieces of at least
-    ``LEAST_PIECE`` tokens allow. The tokens of each source are dealt to parts of bounded size in
-    runs; within a part deficit round-robin fills the sequences. What a source got too little or too
+    ``LEAST_PIECE`` tokens allow. The tokens of each source are dealt to parts of bounded size in equal
+    runs, one for each part or, from rare sources, for evenly spread ones; within a part deficit round-robin fills the sequences. What a source got too little or too
     much of carries over to the next sequence, and a part opens with what the parts before it leave
     by their sizes. Only the last sequence of a part is short.
 
     Returns a row per piece: ``doc_id``, ``start`` in its document, ``length``, ``ids`` (its token ids
     as little-endian 32-bit numbers), ``doc_tokens`` of the document, ``sequence_id``, ``offset`` in
-    the sequence and ``source``. A sequence is the ``ids`` of its pieces joined by ``offset``. Null texts are empty documents, null sources one source named
-    ``''``. Repeated rows are packed like any others. Other columns are ignored.
+    the sequence and ``source``. A sequence is the ``ids`` of its pieces joined by ``offset``. Null texts are empty
+    documents, null sources one source named ``''``. Repeated rows are packed like any others. Other columns are ignored.
     """
     tokens = cut_lineage(tokenise(docs, tokenizer or default_file()))
     sums = tokens.groupBy("source", "task").agg(F.sum("length").alias("n"))
@@ -123,13 +127,16 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     everything = sums.agg(F.sum("n")).first()[0] or 0
     parts = 1 + everything // PART_TOKENS
 
-    run = F.greatest(F.ceil(F.col("total") / parts), F.lit(LEAST_RUN)).cast("long")
+    # Decimals: positions times runs outgrow 64 bits in large corpora.
+    run_of = "CAST((CAST({} + 1 AS DECIMAL(38, 0)) * runs - 1) DIV total AS BIGINT)"
+    edge = "CAST((CAST({} AS DECIMAL(38, 0)) * total) DIV runs AS BIGINT)"
+    runs = F.greatest(F.lit(1), F.least(F.lit(parts), F.expr(f"total DIV {LEAST_RUN}"))).cast("long")
     placed = (tokens.join(sums.drop("n"), ["source", "task"]).withColumn("at", F.col("at") + F.col("base"))
-              .withColumn("run", run).withColumn("first", F.pmod(F.xxhash64("source"), F.lit(parts)))
-              .withColumn("k", F.explode(F.sequence(F.expr("at div run"), F.expr("(at + length - 1) div run"))))
-              .withColumn("part", (F.col("first") + F.col("k")) % parts)
-              .withColumn("skip", F.greatest(F.col("k") * F.col("run") - F.col("at"), F.lit(0)))
-              .withColumn("n", F.least((F.col("k") + 1) * F.col("run") - F.col("at"), "length") - F.col("skip")))
+              .withColumn("runs", runs).withColumn("first", F.pmod(F.xxhash64("source"), F.lit(parts)))
+              .withColumn("k", F.explode(F.sequence(F.expr(run_of.format("at")), F.expr(run_of.format("at + length - 1")))))
+              .withColumn("part", (F.col("first") + F.expr(f"k * {parts} DIV runs")) % parts)
+              .withColumn("skip", F.greatest(F.expr(edge.format("k")) - F.col("at"), F.lit(0)))
+              .withColumn("n", F.least(F.expr(edge.format("(k + 1)")) - F.col("at"), "length") - F.col("skip")))
 
     def pack(table: pa.Table) -> pa.Table:
         rows = table.sort_by([("source", "ascending"), ("at", "ascending"), ("skip", "ascending")]).to_pylist()
@@ -138,9 +145,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             source = row["source"]
             if source not in queues:
                 queues[source], share[source] = deque(), row["total"] / everything
-                credit[source] = row["total"] * part / parts - taken_before(part, parts, row["first"], row["run"],
+                credit[source] = row["total"] * part / parts - taken_before(part, parts, row["first"], row["runs"],
                                                                            row["total"])
-                credit[source] = max(-WINDOW, min(WINDOW, credit[source]))
             queues[source].append([i, row["skip"], row["n"]])
         out, last, ids = [], {}, None
         for source, i, start, n, window, offset in fill_windows(queues, share, credit):
@@ -153,7 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         types = [*[pa.int64()] * 3, pa.binary(), *[pa.int64()] * 3, pa.string()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
-    return (placed.select("part", "doc_id", "source", "at", "start", "doc_tokens", "ids", "skip", "n", "total", "run",
+    return (placed.select("part", "doc_id", "source", "at", "start", "doc_tokens", "ids", "skip", "n", "total", "runs",
                           "first").groupBy("part").applyInArrow(pack, PIECES))
 
 

@@ -117,10 +117,10 @@ def slices(table: pa.RecordBatch | pa.Table, column: str, most: int = 4_000_000)
         yield table.slice(begin)
 
 
-def drawn(purpose: str, most: int, rows: int) -> Column:
-    """A condition that draws about ``most`` of so many rows by a hash of their ``doc_id``.
+def drawn(purpose: str, most: int, rows: int, key=("doc_id",)) -> Column:
+    """A condition that draws about ``most`` of so many rows by a hash of their ``key``.
 
     The bound lies in the whole range of 64-bit hashes, so a share of any size draws its rows.
     """
     bound = min((1 << 63) - 1, int((1 << 64) * (most / max(rows, 1)) - (1 << 63)))
-    return F.xxhash64("doc_id", F.lit(purpose)) <= bound
+    return F.xxhash64(*key, F.lit(purpose)) <= bound

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from plantflux.llm import exact_dedup, near_dedup, packing, passages, pseudonyms, quality, sampling, tokens, toxicity
 from plantflux.llm.components import components
@@ -166,6 +167,38 @@ def test_packing(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_ids_equal_those_of_the_tokenizer():
+    theirs, ours = Tokenizer.from_file(tokens.default_file()), tokens.load_encoding(tokens.default_file())
+    rnd = random.Random(8)
+    odd = "aZ 09\n\t\r\u00a0\u2003'sll.,!?-_é한字🙂\u0301\u200d\x00\u0660٣Ⅷ"
+    for text in [*(t or "" for t in texts().values()), *("".join(rnd.choices(odd, k=rnd.randrange(60))) for _ in range(3000))]:
+        assert tokens.encode(ours, text).tolist() == theirs.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+@pytest.mark.parametrize("parts, runs, total", [(10, 10, 10_007), (10, 3, 3_500), (7, 1, 5), (1, 1, 9), (13, 12, 12_300)])
+def test_runs_lie_evenly_in_parts(parts, runs, total):
+    for first in range(parts):
+        held = [0] * parts
+        for k in range(runs):
+            held[(first + k * parts // runs) % parts] += (k + 1) * total // runs - k * total // runs
+        assert [packing.taken_before(p, parts, first, runs, total) for p in range(parts + 1)] == [
+            sum(held[:p]) for p in range(parts + 1)]
+
+
+def test_every_part_holds_every_source(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PART_TOKENS", 40_000)
+    source = F.when(F.col("id") % 25 == 0, "rare").when(F.col("id") % 3 == 0, "some").otherwise("most")
+    docs = spark.range(1500).select(F.col("id").alias("doc_id"), source.alias("source"),
+                                    F.repeat(F.lit("word "), 200).alias("text")).repartition(3)
+    rows = packing.pack_documents(docs).groupBy(F.shiftright("sequence_id", 32).alias("part"), "source").agg(
+        F.sum("length").alias("n")).collect()
+    total, parts = sum(r["n"] for r in rows), {r["part"] for r in rows}
+    assert total == 1500 * 202 or total == 1500 * 201
+    for name in ("rare", "some", "most"):
+        held = [r["n"] for r in rows if r["source"] == name]
+        assert len(held) == len(parts) == 8 and max(held) - min(held) <= 1
+
+
 def test_packed_query_sums_the_ids_up(docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     got = packing.packed_documents(docs.sparkSession, str(tmp_path)).where("doc_id = 6").first()
