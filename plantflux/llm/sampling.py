@@ -93,23 +93,23 @@ def lattice(segments: list[str], pieces: Pieces) -> Lattice:
     alive = np.searchsorted(-lengths[order], -np.arange(longest + 1), side="right")  # segments that reach position t
     at = np.concatenate([[0], np.cumsum(alive)])
     begin = (np.cumsum(lengths) - lengths)[order]
-    char = [codes[begin[:n] + t] for t, n in enumerate(alive[1:])]
+    # For every node but the first ones: the character before it, and the node before that.
+    char = np.concatenate([codes[begin[:n] + t] for t, n in enumerate(alive[1:])])
+    back = np.arange(at[1], at[-1]) - np.repeat(alive[:-1], alive[1:])
 
     weight = np.full((at[-1], LONGEST), -np.inf, dtype=np.float32)
     piece = np.zeros((at[-1], LONGEST), dtype=np.int32)
-    for start in range(longest):
-        h = np.zeros(alive[start + 1], np.uint64)
-        for size in range(min(LONGEST, longest - start)):
-            end = start + size + 1
-            h = h[:alive[end]] * HASH + char[end - 1] + ONE
-            test = np.flatnonzero(pieces.maybe[(h * SPREAD) >> np.uint64(44)])
-            place = np.minimum(np.searchsorted(pieces.keys, h[test]), len(pieces.keys) - 1)
-            hit = pieces.keys[place] == h[test]
-            node = at[end] + test[hit]
-            weight[node, size], piece[node, size] = pieces.log_weight[place[hit]], pieces.ids[place[hit]]
-            if size == 0:  # characters without a piece are spelt as bytes
-                bare = np.flatnonzero(np.isinf(weight[at[end]:at[end + 1], 0]))
-                weight[at[end] + bare, 0], piece[at[end] + bare, 0] = -25.0, -char[start][bare].astype(np.int64)
+    h = np.zeros(at[-1], np.uint64)  # of the characters that end at each node
+    for size in range(min(LONGEST, longest)):
+        first, skip = at[size + 1], at[size + 1] - at[1]
+        h[first:] = h[back[skip:]] * HASH + char[skip:] + ONE
+        test = np.flatnonzero(pieces.maybe[(h[first:] * SPREAD) >> np.uint64(44)]) + first
+        place = np.minimum(np.searchsorted(pieces.keys, h[test]), len(pieces.keys) - 1)
+        hit = pieces.keys[place] == h[test]
+        weight[test[hit], size], piece[test[hit], size] = pieces.log_weight[place[hit]], pieces.ids[place[hit]]
+        if size == 0:  # characters without a piece are spelt as bytes
+            bare = np.flatnonzero(np.isinf(weight[first:, 0]))
+            weight[first + bare, 0], piece[first + bare, 0] = -25.0, -char[bare].astype(np.int64)
 
     reach = np.zeros(at[-1], dtype=np.float64)
     chance = np.ones((at[-1], LONGEST), dtype=np.float32)

@@ -316,6 +316,13 @@ def test_sampled_pieces_decode_and_repeat(docs, empty):
     assert sampling.sample_pieces(empty).count() == 0
 
 
+def test_long_text_without_spaces():
+    pieces = sampling.load_pieces(sampling.default_file())
+    text = "".join(chr(0x4E00 + i * 7919 % 5000) + "ab"[i % 2] for i in range(10_000))
+    ids, _ = sampling.sample([text, "a"], np.arange(2), pieces)
+    assert sampling.decode(ids[:-len(sampling.sample(["a"], np.array([1]), pieces)[0])].tolist(), pieces) == text
+
+
 def test_runs_of_spaces_can_be_one_piece():
     pieces = sampling.load_pieces(sampling.default_file())
     text = "if x:\n" + " " * 16 + "\n" + " " * 5 + "y  "
