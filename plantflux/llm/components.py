@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantflux.session import cut_lineage
 
-MANY_EDGES = 500  # from so many edges on, a node's edges are spread over tasks
-MANY_NODES = 1_000_000  # of them at most
+SALTS = 16  # tasks that share the edges of one node
 
 
-def _with_lowest(edges: DataFrame, lowest: DataFrame, rows: int) -> DataFrame:
-    """``edges`` with ``low`` of their node ``u``; no task gets all edges of a node that has very many.
+def _with_lowest(edges: DataFrame, lowest: Column) -> tuple[DataFrame, DataFrame]:
+    """``edges(u, v)`` with ``low``, and each node's ``low``: ``lowest`` over its ``v``.
 
-    Such nodes are sent to every task: there are at most ``MANY_NODES`` of them, whatever the number of edges.
+    A node's edges are grouped by salt first and meet their ``low`` again by salt, so no task gets all
+    edges of a node that has very many.
     """
-    many = max(MANY_EDGES, 2 * rows // MANY_NODES)
-    hot = F.broadcast(lowest.where(F.col("n") > many).drop("n"))
-    rest = edges.join(hot.select("u"), "u", "left_anti")
-    return edges.join(hot, "u").unionByName(rest.join(lowest.where(F.col("n") <= many).drop("n"), "u"))
+    edges = edges.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)))
+    low = (edges.groupBy("u", "salt").agg(F.min("v").alias("v")).groupBy("u")
+           .agg(lowest.alias("low"), F.collect_set("salt").alias("salts")))
+    spread = low.select("u", "low", F.explode("salts").alias("salt"))
+    return edges.join(spread, ["u", "salt"]).drop("salt"), low.drop("salts")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -36,12 +37,10 @@ def components(edges: DataFrame) -> DataFrame:
     while (state := tuple(now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())) != last:
         last = state
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"), F.count(F.lit(1)).alias("n"))
-        large = (_with_lowest(both, lowest, 2 * state[0]).where("v > u")
-                 .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
-        lowest = large.groupBy("u").agg(F.min("v").alias("low"), F.count(F.lit(1)).alias("n"))
-        small = (_with_lowest(large, lowest, 2 * state[0]).where("v <> low")
-                 .select(F.col("v").alias("u"), F.col("low").alias("v")))
+        large, _ = _with_lowest(both, F.least(F.min("v"), F.col("u")))
+        large = large.where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        small, lowest = _with_lowest(large, F.min("v"))
+        small = small.where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         now = cut_lineage(small.unionByName(lowest.select("u", F.col("low").alias("v"))).distinct())
     found = now.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = now.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
