@@ -121,3 +121,13 @@ def test_workbooks_held_as_rows(spark, tmp_path):
     got = {(r["source"], r["row_no"], r["text"]) for r in sheets.decode_workbooks(files).collect()}
     assert got == {("a.xlsx", 0, "Plant"), ("a.xlsx", 0, "Tag")}
     assert {r["source"] for r in sheets.not_workbooks(files).collect()} == {"~$a.xlsx", "none.xlsx"}
+
+
+def test_other_archives_are_no_workbooks(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "letter.docx", "w") as archive:  # made up: a text document
+        archive.writestr("word/document.xml", "<w/>")
+    _write_xlsx(str(tmp_path / "list.xlsx"), {"Channel_Tags": {"A1": "PlantName"}})
+    files = spark.createDataFrame([(f.name, f.read_bytes()) for f in tmp_path.iterdir()] + [("none", None)],
+                                  "source string, content binary")
+    assert {r["source"] for r in sheets.not_workbooks(files).collect()} == {"letter.docx", "none"}
+    assert [r["text"] for r in sheets.decode_workbooks(files).collect()] == ["PlantName"]
