@@ -73,6 +73,36 @@ def counter_steps(readings: DataFrame, start, days: int) -> DataFrame:
     return steps.select(*KEYS, day.alias("day"), "step")
 
 
+def daily_energy(readings: DataFrame, power: DataFrame, start, days: int) -> DataFrame:
+    """Held power times hours per day of covered time: keys, ``day``, ``energy`` and ``covered_hours``.
+
+    ``power`` holds the lower-cased names of the tags that count."""
+    end = to_datetime(instant_micros(start) + days * MICROS_PER_DAY)
+    hours = F.col("covered_us") / F.lit(float(MICROS_PER_HOUR))
+    return summarize(readings_of(readings, power), start, end, "1d").select(
+        *KEYS, F.to_date("bucket_ts").alias("day"), (F.col("avg") * hours).alias("energy"),
+        hours.alias("covered_hours"))
+
+
+def specific_yield(readings: DataFrame, inverters: DataFrame, start, days: int) -> DataFrame:
+    """Daily energy of each inverter per installed capacity, compared with the median of its plant's inverters.
+
+    ``inverters`` holds ``source``, ``row_no``, ``plant``, ``group_name``, ``dc_cap_mw``, ``server`` and ``tag`` (power
+    in kW). Days without covered time give no row. ``relative_yield`` is NULL unless the median is above 0.
+    """
+    listed = cut_lineage(_lowered(inverters).drop(*KEYS))
+    energy = _lowered(daily_energy(readings, listed, start, days)).join(listed, on=_LOWER)
+    about = ["source", "row_no", "plant", "group_name", "dc_cap_mw"]
+    per = energy.groupBy(*about, "day").agg((F.sum("energy") / 1000).alias("energy_mwh"),
+                                            F.max("covered_hours").alias("covered_hours"))
+    per = per.withColumn("specific_yield", F.col("energy_mwh") / F.col("dc_cap_mw"))
+    median = F.median("specific_yield").over(Window.partitionBy("plant", "day"))
+    relative = F.when(F.col("plant_median") > 0, F.col("specific_yield") / F.col("plant_median"))
+    return (per.withColumn("plant_median", median).withColumn("relative_yield", relative)
+            .select("source", "row_no", "plant", "group_name", "day", "energy_mwh", "covered_hours", "specific_yield",
+                    "plant_median", "relative_yield"))
+
+
 def energy_balance(readings: DataFrame, listed: DataFrame, start, days: int, *, inverter_label: str,
                    revenue_label: str, counter_label: str) -> DataFrame:
     """Daily energy per plant three ways: inverter power (kW), revenue meter power (MW) and the meter's counter (MWh).
@@ -83,10 +113,7 @@ def energy_balance(readings: DataFrame, listed: DataFrame, start, days: int, *,
     tags = cut_lineage(_lowered(listed.where(F.col("label").isin(inverter_label, revenue_label, counter_label)))
                        .select("plant", "label", *_LOWER).distinct())
     power, counters = tags.where(F.col("label") != counter_label), tags.where(F.col("label") == counter_label)
-    end = to_datetime(instant_micros(start) + days * MICROS_PER_DAY)
-    held = summarize(readings_of(readings, power), start, end, "1d")
-    held = held.select(*KEYS, F.to_date("bucket_ts").alias("day"),
-                       (F.col("avg") * F.col("covered_us") / F.lit(float(MICROS_PER_HOUR))).alias("energy"))
+    held = daily_energy(readings, power, start, days).drop("covered_hours")
     moved = counter_steps(readings_of(readings, counters), start, days).withColumnRenamed("step", "energy")
     rows = (_lowered(held).join(power, on=_LOWER)
             .unionByName(_lowered(moved).join(counters, on=_LOWER)))

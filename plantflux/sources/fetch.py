@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 RESULT_SCHEMA = ("request_id long, kind string, tag string, ts timestamp, value double, error string")
 
@@ -55,50 +56,38 @@ def fetch_batches(requests: DataFrame, fetch: Callable[[list[str], object, objec
     return requests.select("request_id", "tags", "slice_start", "slice_end").mapInPandas(run, RESULT_SCHEMA)
 
 
-HISTORY_SCHEMA = "fetch_id long, kind string, tag string, ts timestamp, value double, error string"
+def _last_list(position: Column, size: Column, min_tags: int) -> Column:
+    """Where the list begins that a tag is last asked with, when its list is halved down to ``min_tags``."""
+    def halve(part: Column, _: Column) -> Column:
+        half = F.shiftright(part["size"], 1)
+        lower = F.struct(part["begin"].alias("begin"), half.alias("size"))
+        upper = F.struct((part["begin"] + half).alias("begin"), (part["size"] - half).alias("size"))
+        return F.when(part["size"] <= min_tags, part).when(position < part["begin"] + half, lower).otherwise(upper)
 
+    whole = F.struct(F.lit(0).alias("begin"), size.alias("size"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(31)), whole, halve)["begin"]
 
-def answer_from_pages(pages: pd.DataFrame) -> Callable[[list[str]], list[tuple]]:
-    """A fetch function that answers tag lists from received pages (``tag``, ``page_no``, ``status``, ``points``).
 
-    A list fails if any of its tags has a page whose status is not ``Good``. Of points repeated on a later page the
-    first page's counts.
-    """
-    failed, series = {}, {}
-    for tag, status, points in pages.sort_values(["tag", "page_no"])[["tag", "status", "points"]].itertuples(
-            index=False):
-        if status != "Good":
-            failed.setdefault(tag, status)
-        for point in (points if points is not None else []):
-            series.setdefault(tag, {}).setdefault(point["ts"], point["value"])
-
-    def fetch(tags: list[str]) -> list[tuple]:
-        for tag in tags:
-            if tag in failed:
-                raise ValueError(failed[tag])
-        return [(tag, ts, value) for tag in tags for ts, value in series.get(tag, {}).items()]
-
-    return fetch
-
-
-def replay_fetches(fetches: DataFrame, replies: DataFrame, min_tags: int = 2) -> DataFrame:
-    """Bulk requests answered from the pages received for them, with failing tag lists halved.
+def history_of_fetches(fetches: DataFrame, replies: DataFrame, min_tags: int = 2) -> DataFrame:
+    """The series that bulk requests bring when a failing tag list is halved down to ``min_tags``.
 
-    Every request (``fetch_id``, ``tags``; NULL and repeated tags are asked for once or not at all) meets its pages in
-    one task; a request is bounded by its tag list and time range. Rows are ``kind='point'`` or, for the tags
-    of a list that still fails at ``min_tags``, ``kind='dropped'`` with the error.
+    A list fails if any of its tags has a page whose status is not ``Good``. So a tag is lost exactly if its smallest
+    list holds such a tag, whatever happened to the larger ones. Rows are ``kind='point'``, or ``kind='dropped'``
+    with the status of the list's first failing tag. NULL and repeated tags are asked for once or not at all; of
+    points repeated on a later page the first page's counts.
     """
-    def replay(request: pd.DataFrame, pages: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        fetch = answer_from_pages(pages)
-        for fetch_id, tags in zip(request["fetch_id"], request["tags"]):
-            wanted = list(dict.fromkeys(t for t in tags if t is not None))
-            points, dropped = fetch_with_halving(wanted, fetch, min_tags)
-            rows += [(fetch_id, "point", tag, ts, value, None) for tag, ts, value in points]
-            rows += [(fetch_id, "dropped", tag, None, None, error) for tag, error in dropped]
-        out = pd.DataFrame(rows, columns=["fetch_id", "kind", "tag", "ts", "value", "error"])
-        return out.astype({"ts": "datetime64[us]", "value": "float64"})
-
-    pages = replies.select("fetch_id", "tag", "page_no", "status", "points")
-    return (fetches.select("fetch_id", "tags").groupBy("fetch_id").cogroup(pages.groupBy("fetch_id"))
-            .applyInPandas(replay, HISTORY_SCHEMA))
+    wanted = F.array_distinct(F.filter("tags", lambda tag: tag.isNotNull()))
+    asked = (fetches.select("fetch_id", F.size(wanted).alias("_size"), F.posexplode(wanted).alias("_pos", "tag"))
+             .select("fetch_id", "tag", "_pos", _last_list(F.col("_pos"), F.col("_size"), min_tags).alias("_list")))
+    failed = (replies.where(~F.col("status").eqNullSafe("Good")).groupBy("fetch_id", "tag")
+              .agg(F.min_by(F.coalesce("status", F.lit("no status")), "page_no").alias("_status")))
+    lost = (asked.join(failed, on=["fetch_id", "tag"]).groupBy("fetch_id", "_list")
+            .agg(F.min_by("_status", "_pos").alias("error")))
+    outcome = asked.join(lost, on=["fetch_id", "_list"], how="left").select("fetch_id", "tag", "error")
+    order = F.col("page_no").cast("long") * F.lit(1 << 32) + F.col("_n")
+    points = (replies.select("fetch_id", "tag", "page_no", F.posexplode("points").alias("_n", "_p"))
+              .groupBy("fetch_id", "tag", F.col("_p.ts").alias("ts")).agg(F.min_by("_p.value", order).alias("value")))
+    kept = outcome.where(F.col("error").isNull()).join(points, on=["fetch_id", "tag"])
+    dropped = outcome.where(F.col("error").isNotNull())
+    return (kept.select("fetch_id", F.lit("point").alias("kind"), "tag", "ts", "value", "error")
+            .unionByName(dropped.withColumn("kind", F.lit("dropped")), allowMissingColumns=True))

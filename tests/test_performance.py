@@ -7,9 +7,9 @@ import json
 
 import pytest
 
-from plantflux.operators.performance import energy_balance, power_curves
+from plantflux.operators.performance import energy_balance, power_curves, specific_yield
 from plantflux.operators.validation import review_listings
-from plantflux.sources.fetch import replay_fetches
+from plantflux.sources.fetch import history_of_fetches
 from plantflux.sources.responses import rejected_requests, request_series
 from tests.conftest import make_readings, ts
 
@@ -47,6 +47,21 @@ def test_energy_balance(spark):
     assert got[0]["inverter_mwh"] == pytest.approx(3.0) and got[1]["inverter_mwh"] is None
 
 
+def test_specific_yield_against_the_plants_median(spark):
+    inverters = spark.createDataFrame(
+        [("book", 3, "P", "I1", 2.0, "s1", "a"), ("book", 4, "P", "I2", 1.0, "S1", "B"),
+         ("copy", 3, "P", "I1", 1.0, "S1", "A"), ("book", 9, "Q", "I1", 1.0, "S1", "C")],
+        "source string, row_no int, plant string, group_name string, dc_cap_mw double, server string, tag string")
+    r = make_readings(spark, [("A", "2024-03-01 06:00", 1000.0, True), ("A", "2024-03-01 18:00", 0.0, False),
+                              ("B", "2024-03-01 12:00", 500.0, True), ("B", "2024-03-01 16:00", 0.0, False),
+                              ("C", "2024-03-01 12:00", 0.0, True), ("C", "2024-03-01 13:00", None, False)])
+    got = {(g["source"], g["row_no"]): g for g in specific_yield(r, inverters, "2024-03-01 00:00:00", 2).collect()}
+    assert {k: (g["energy_mwh"], g["covered_hours"], g["specific_yield"], g["plant_median"]) for k, g in got.items()} == {
+        ("book", 3): (12.0, 12.0, 6.0, 6.0), ("book", 4): (2.0, 4.0, 2.0, 6.0), ("copy", 3): (12.0, 12.0, 12.0, 6.0),
+        ("book", 9): (0.0, 1.0, 0.0, 0.0)}
+    assert got["copy", 3]["relative_yield"] == 2.0 and got["book", 9]["relative_yield"] is None
+
+
 def page(response_id, request_id, page_no, points, status="Good"):
     """A received page with made-up points (minute, value) of tag A."""
     data = {"A": [{"t": f"2024-03-01T00:{m:02d}:00Z", "v": v} for m, v in points]}
@@ -66,7 +81,7 @@ def test_request_series_whole_requests_only(spark):
     assert [(g["request_id"], g["status"]) for g in rejected_requests(pages).collect()] == [(2, "good")]
 
 
-def test_replayed_fetch_halves_to_the_failing_pair(spark):
+def test_fetched_lists_are_halved_to_the_failing_pair(spark):
     when = dt.datetime(2024, 3, 1)
     fetches = spark.createDataFrame([(1, ["A", None, "B", "C", "A", "D"]), (2, ["E"])],
                                     "fetch_id long, tags array<string>")
@@ -74,7 +89,7 @@ def test_replayed_fetch_halves_to_the_failing_pair(spark):
         [(1, "A", 1, "Good", [(when, 5.0)]), (1, "A", 0, "Good", [(when, 1.0)]), (1, "B", 0, "Good", [(when, None)]),
          (1, "C", 0, "Good", [(when, 3.0)]), (1, "D", 0, "Good", [(when, 4.0)]), (1, "D", 1, "Error", None)],
         "fetch_id long, tag string, page_no int, status string, points array<struct<ts:timestamp,value:double>>")
-    got = {(g["fetch_id"], g["kind"], g["tag"], g["value"]) for g in replay_fetches(fetches, replies).collect()}
+    got = {(g["fetch_id"], g["kind"], g["tag"], g["value"]) for g in history_of_fetches(fetches, replies).collect()}
     assert got == {(1, "point", "A", 1.0), (1, "point", "B", None), (1, "dropped", "C", None), (1, "dropped", "D", None)}
 
 
