@@ -142,3 +142,11 @@ def test_export_to_a_uri_and_its_audit(spark, solar, tmp_path, monkeypatch):
     storage.delete_file(f"{host}/{second}")
     assert not any(r["complete"] for r in compare_delivered(run.values, read_delivered(spark, host)).collect())
     assert read_delivered(spark, f"{host}/none").count() == 0
+
+
+def test_delivered_cells_are_not_broadcast(spark, solar, tmp_path):
+    """However little room they take when stored, there is one cell per delivered value."""
+    run = ex.run_export(spark, *solar, spark.createDataFrame([], LOG), None, ex.SOLAR, "2024-01-07", state_dir=str(tmp_path))
+    cells = run.values.select("file", "ordinal", "bucket_ts", F.lit(None).cast("string").alias("problem"))
+    plan = compare_delivered(run.values, cells)._jdf.queryExecution().executedPlan().toString()
+    assert any("SortMergeJoin [file" in line for line in plan.splitlines())
