@@ -88,3 +88,14 @@ def test_plot_values_keep_extremes_once(spark):
     out = retrieval.plot_values(make_readings(spark, rows), "2024-01-01 00:00", "2024-01-01 01:00", 1).collect()
     assert sorted(r["value"] for r in out) == [1.0, 4.0, 5.0, 9.0]
     assert dt.datetime(2024, 1, 1, 0, 10) in [r["ts"] for r in out]
+
+
+def test_grid_does_not_look_samples_up_again(spark, monkeypatch):
+    def unwanted(*args, **kwargs):
+        raise AssertionError("readings joined with their picked samples")
+
+    monkeypatch.setattr(retrieval, "fetch_picked", unwanted)
+    readings = make_readings(spark, [("A", "2024-01-01 00:30", 1.0, True, 5, "Run"), ("A", "2024-01-01 00:30", 8.0, True, 6, "No"),
+                                     ("A", "2024-01-01 00:30", 1.0, True, 5, "Run"), ("A", "2024-01-01 02:30", 3.0, True, 7)])
+    got = retrieval.interpolate_grid(readings, "2024-01-01 00:00", "2024-01-01 03:00", "1h").orderBy("ts").collect()
+    assert [(r["value"], r["text_value"]) for r in got] == [(None, None), (1.5, "Run"), (2.5, "Run"), (3.0, None)]
