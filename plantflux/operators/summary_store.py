@@ -8,14 +8,14 @@ therefore change just the hours that they fall into, and any period of whole hou
 from __future__ import annotations
 
 from pyarrow.fs import FileType
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantflux import storage
 from plantflux.functions.numeric import good_value
 from plantflux.functions.timefuncs import MICROS_PER_DAY, MICROS_PER_HOUR, floor_div, instant_micros, to_datetime
 from plantflux.operators.samples import KEYS, kept_samples
-from plantflux.session import bounded_broadcast
+from plantflux.session import BROADCAST_MAX_ROWS, cut_lineage
 
 FIELDS = ["first_t", "last_t", "last_value", "last_good", "n_good", "weight", "mean", "squares", "low", "high"]
 
@@ -23,13 +23,14 @@ FIELDS = ["first_t", "last_t", "last_value", "last_good", "n_good", "weight", "m
 def hourly_partials(readings: DataFrame) -> DataFrame:
     """One row per tag and hour with samples: keys, ``hour`` (since 1970) and ``FIELDS``.
 
+    ``readings`` holds their ``hour`` too, and is not moved again if it comes partitioned by keys and hour.
+
     ``weight`` is the time in microseconds in which good values are held between the hour's samples; ``mean``,
     ``squares`` (weighted squared deviations from it), ``low`` and ``high`` are over that time. ``first_t`` and ``last_t``
     are the times of its first and last sample.
     """
-    kept = kept_samples(readings.select(*KEYS, "ts", "seq", "value", "is_good"))
-    rows = kept.select(*KEYS, F.unix_micros("ts").alias("t"), "value", good_value("is_good", "value").alias("good"))
-    rows = rows.withColumn("hour", floor_div(F.col("t"), MICROS_PER_HOUR))
+    kept = kept_samples(readings.select(*KEYS, "hour", "ts", "seq", "value", "is_good"), keys=(*KEYS, "hour"))
+    rows = kept.select(*KEYS, "hour", F.unix_micros("ts").alias("t"), "value", good_value("is_good", "value").alias("good"))
     hour = Window.partitionBy(*KEYS, "hour")
     width = F.when(F.col("good"), F.lead("t").over(hour.orderBy("t")) - F.col("t")).cast("double")
     rows = rows.withColumn("w", width)
@@ -62,20 +63,23 @@ class SummaryStore:
         Only readings from the first to the last of these hours are scanned. A repeated refresh changes nothing.
         """
         hours = new.select(*KEYS, floor_div(F.unix_micros("ts"), MICROS_PER_HOUR).alias("hour")).distinct()
-        hours = bounded_broadcast(hours)
+        hours = cut_lineage(hours)
+        few = hours.count() <= BROADCAST_MAX_ROWS
         first, last = hours.agg(F.min("hour"), F.max("hour")).first()
         if first is None:
             return
         begin, end = (to_datetime(h * MICROS_PER_HOUR) for h in (first, last + 1))
         rows = readings.where((F.col("ts") >= F.lit(begin)) & (F.col("ts") < F.lit(end)))
-        rows = rows.withColumn("hour", floor_div(F.unix_micros("ts"), MICROS_PER_HOUR)).join(
-            hours, [*KEYS, "hour"], "left_semi")
+        rows = rows.select(*KEYS, floor_div(F.unix_micros("ts"), MICROS_PER_HOUR).alias("hour"), "ts", "seq", "value",
+                           "is_good").join(hours.hint("broadcast" if few else "merge"), [*KEYS, "hour"], "left_semi")
+        if few:
+            rows = rows.repartition(*KEYS, "hour")
         done = [int(n.split("=")[1]) for n in storage.names_in(self.folder, FileType.Directory) if n.startswith("refresh=")]
         hourly_partials(rows).write.parquet(storage.join(self.folder, f"refresh={max(done, default=0) + 1}"))
 
     def hours(self) -> DataFrame:
         """The current summary of every tag and hour."""
-        stored = self.spark.read.option("basePath", self.folder).parquet(self.folder)
+        stored = self.spark.read.option("basePath", self.folder).parquet(self.folder).repartition(*KEYS)
         return stored.groupBy(*KEYS, "hour").agg(*[F.max_by(c, "refresh").alias(c) for c in FIELDS])
 
     def periods(self, start, end) -> DataFrame:
@@ -91,19 +95,26 @@ class SummaryStore:
         upto = F.lead("first_t").over(Window.partitionBy(*KEYS).orderBy("hour"))
         rows = rows.withColumn("upto", F.least(F.coalesce(upto, F.lit(hi)), F.lit(hi)))
         day = lambda t: floor_div(t, MICROS_PER_DAY)
-        inside = rows.where(F.col("hour") * MICROS_PER_HOUR >= lo).select(
-            *KEYS, day(F.col("first_t")).alias("day"), "n_good", "weight", "mean", "squares", "low", "high")
-        held = rows.where(F.col("last_good")).withColumn("last_t", F.greatest("last_t", F.lit(lo))).where("last_t < upto")
-        held = held.withColumn("day", F.explode(F.sequence(day(F.col("last_t")), day(F.col("upto") - 1))))
+        rows = rows.withColumn("last_t", F.greatest("last_t", F.lit(lo)))
+        # A tag's rows stay together from here on: each hour gives its own part and, per day, what it holds afterwards.
+        value = F.col("last_value")
+
+        def held_on(d: Column) -> Column:
+            width = F.least(F.col("upto"), (d + 1) * MICROS_PER_DAY) - F.greatest("last_t", d * MICROS_PER_DAY)
+            return F.struct(d.alias("day"), F.lit(0).cast("long").alias("n_good"), width.cast("double").alias("weight"),
+                            value.alias("mean"), F.lit(0.0).alias("squares"), value.alias("low"), value.alias("high"))
+
+        own = F.array(F.struct(day(F.col("first_t")).alias("day"), "n_good", "weight", "mean", "squares", "low", "high"))
+        held = F.transform(F.sequence(day(F.col("last_t")), day(F.col("upto") - 1)), held_on)
+        own = F.when(F.col("hour") * MICROS_PER_HOUR >= lo, own)
+        held = F.when(F.col("last_good") & (F.col("last_t") < F.col("upto")), held)
+        parts = rows.select(*KEYS, F.explode(F.flatten(F.array_compact(F.array(own, held)))).alias("_part")).select(
+            *KEYS, "_part.*")
         midnight = F.col("day") * F.lit(MICROS_PER_DAY)
-        width = F.least(F.col("upto"), midnight + F.lit(MICROS_PER_DAY)) - F.greatest("last_t", midnight)
-        held = held.select(*KEYS, "day", F.lit(0).cast("long").alias("n_good"), width.cast("double").alias("weight"),
-                           F.col("last_value").alias("mean"), F.lit(0.0).alias("squares"),
-                           F.col("last_value").alias("low"), F.col("last_value").alias("high"))
         levels = F.array(
             F.struct(F.lit("day").alias("level"), F.greatest(midnight, F.lit(lo)).alias("period")),
             F.struct(F.lit("total").alias("level"), F.lit(lo).alias("period")))
-        parts = inside.unionByName(held).withColumn("_p", F.explode(levels)).select("*", "_p.*")
+        parts = parts.withColumn("_p", F.explode(levels)).select("*", "_p.*")
         whole = Window.partitionBy(*KEYS, "level", "period")
         mean = F.sum(F.col("weight") * F.col("mean")).over(whole) / F.sum("weight").over(whole)
         parts = parts.withColumn("avg", F.when(F.sum("weight").over(whole) > 0, mean))

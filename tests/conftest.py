@@ -68,3 +68,8 @@ def make_cells(spark, source, sheet, grid):
             if text is not None:
                 rows.append((source, sheet, r, c, text))
     return spark.createDataFrame(rows, CELL_SCHEMA)
+
+
+def exchanges(df) -> int:
+    """How often a query moves rows by key."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")

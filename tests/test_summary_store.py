@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from conftest import make_readings
+from conftest import exchanges, make_readings
 from pyspark.sql import functions as F
 
 from plantflux.operators.samples import last_samples
@@ -51,3 +51,10 @@ def test_search_back_reads_only_what_it_needs(spark):
     assert {r["tag"]: r["covered_us"] / 86400e6 for r in week.collect()} == {"A": 5, "B": 5, "C": 1}
     plan = summarize(readings, "2024-03-05", "2024-03-10", "5d", tags=tags.where("tag = 'A'"))._jdf.queryExecution().toString()
     assert "2024-02-27" in plan  # the scan's lower bound
+
+
+def test_periods_move_stored_hours_once(spark, tmp_path):
+    readings = make_readings(spark, [("A", "2024-01-01 05:00", 7.0, True), ("A", "2024-01-02 06:00", 8.0, True)])
+    store = SummaryStore(spark, str(tmp_path / "store"))
+    store.refresh(readings, readings)
+    assert exchanges(store.periods("2024-01-01", "2024-01-03")) == 1
