@@ -41,3 +41,12 @@ def test_command_line_finds_jobs():
     from plantflux.__main__ import find_job
     from plantflux.plans.summary_reports import time_weighted_avg
     assert find_job("time_weighted_avg") is time_weighted_avg
+
+
+def test_rows_meet_before_they_are_widened(spark):
+    long = spark.createDataFrame([("f", dt.datetime(2024, 1, 1), i, f"t{i}", "Avg", f"t{i}", float(i)) for i in range(30)],
+                                 "file string, bucket_ts timestamp, ordinal int, tag string, statistic string, "
+                                 "column_name string, value double")
+    plan = reshape.to_wide(long, ("file",))._jdf.queryExecution().executedPlan().toString()
+    moved = plan[:plan.rindex("pivotfirst")].count("Exchange hashpartitioning(file")
+    assert "pivotfirst" in plan and "REPARTITION_BY_COL" in plan[plan.rindex("pivotfirst"):] and moved <= 1
