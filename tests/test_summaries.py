@@ -6,9 +6,10 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantflux.operators.summaries import event_weighted, summarize
-from tests.conftest import make_readings, ts
+from tests.conftest import exchanges, make_readings, ts
 
 # One irregular series: 10, 20, 40, bad, 30, 30 at 00:00, 00:04, 00:10, 00:15, 00:18, 00:20.
 SERIES = [
@@ -55,7 +56,6 @@ def test_whole_range_and_carry_in(series):
 
 
 def test_filtered(series):
-    from pyspark.sql import functions as F
     out = _rows(summarize(series, "2024-01-01 00:00", "2024-01-01 00:20", "10m", where=F.col("_v") >= 20))
     assert out[ts("2024-01-01 00:00")]["avg"] == pytest.approx(20)
     assert out[ts("2024-01-01 00:10")]["avg"] == pytest.approx(37.142857, abs=1e-6)
@@ -128,3 +128,13 @@ def test_a_hot_day_is_cut_below_a_day(spark):
     assert split["avg"] == pytest.approx(whole["avg"]) and split["std"] == pytest.approx(whole["std"])
     assert (split["min"], split["max"], split["covered_us"], split["n_good"], split["n_bad"]) == \
         (whole["min"], whole["max"], whole["covered_us"], whole["n_good"], whole["n_bad"])
+
+
+def test_samples_of_a_bucket_move_once(series):
+    assert exchanges(event_weighted(series, "2024-01-01 00:00", "10m")) == 1
+
+
+def test_tests_within_a_bucket_move_no_more_rows(series):
+    span = ("2024-01-01 00:00", "2024-01-01 01:00", "1h")
+    tested = summarize(series, *span, where=F.col("_v") >= 0, test_every="10m")
+    assert exchanges(tested) == exchanges(summarize(series, *span))
