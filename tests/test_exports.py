@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import io
 import os
 import zipfile
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +98,11 @@ def test_battery_names_and_plain_csv(spark, inputs, tmp_path):
     assert names and all("BEST-File01_" in n and n.endswith(".csv") for n in names)
     df = pd.read_csv(os.path.join(run.run_dir, "staging", names[0]))
     assert df.columns[0] == "timestamp"
+
+
+def test_wide_file_takes_the_first_filled_value():
+    times = [dt.datetime(2024, 1, 1, 0, m, tzinfo=dt.timezone.utc) for m in (10, 0, 0, 0)]
+    long = pa.table({"bucket_ts": pa.array(times, pa.timestamp("us", "UTC")), "ordinal": pa.array([1, 3, 3, 2], pa.int32()),
+                     "column_name": ["a", "c", "c", "b"], "value": pa.array([1.5, None, 2.0, None])})
+    assert files._csv_bytes(long).decode().splitlines() == [
+        "timestamp,a,b,c", "2024-01-01 00:00:00,,,2.0", "2024-01-01 00:10:00,1.5,,"]
