@@ -9,6 +9,7 @@ from conftest import make_cells, make_readings, ts
 from pyspark.sql import functions as F
 
 from plantflux import storage
+from plantflux.plans import export_jobs
 from plantflux.plans import exports as ex
 from plantflux.plans.delivery_audit import compare_delivered, read_delivered
 from plantflux.sinks import files
@@ -150,3 +151,25 @@ def test_delivered_cells_are_not_broadcast(spark, solar, tmp_path):
     cells = run.values.select("file", "ordinal", "bucket_ts", F.lit(None).cast("string").alias("problem"))
     plan = compare_delivered(run.values, cells)._jdf.queryExecution().executedPlan().toString()
     assert any("SortMergeJoin [file" in line for line in plan.splitlines())
+
+
+def test_daily_runs_read_their_own_days(spark, solar, tmp_path, monkeypatch):
+    """Each run gets its day's readings and the value carried into it, and late rows change only later runs."""
+    late = make_readings(spark, [("P.INV1.KW", "2024-01-01 23:30", 500.0, True, 1000)]).withColumn(
+        "received_at", F.lit(ts("2024-01-02 12:00")))
+    log = spark.createDataFrame([("solar", "P", "P.INV1.KW", ts("2023-12-31 23:50"), ts("2024-01-01"))], LOG)
+    names = spark.createDataFrame([], "map_file string, row_no int, old_tag string, new_tag string")
+    readings = solar[0].unionByName(late)
+    for name, table in zip(("readings", "cells", "tag_catalog", "checkpoints", "tag_map"), (readings, *solar[1:], log, names)):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    got, run_export = [], ex.run_export
+
+    def spy(spark, seen, *args, **options):
+        got.append(seen.count())
+        return run_export(spark, seen, *args, **options)
+
+    monkeypatch.setattr(ex, "run_export", spy)
+    rows = export_jobs.replay_daily_runs(spark, str(tmp_path), ex.SOLAR, "2024-01-01", 3, str(tmp_path / "state")).collect()
+    assert len(rows) == 3 * 144 and all(r["run_no"] == r["bucket_ts"].day for r in rows)
+    assert all(r["value"] == 24 * (r["bucket_ts"].day - 1) + r["bucket_ts"].hour for r in rows)
+    assert got[0] == 24 and max(got) < 24 + 10

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from plantflux.operators.samples import needed_readings
 from plantflux.operators.summaries import event_weighted, summarize
 from tests.conftest import exchanges, make_readings, ts
 
@@ -138,3 +139,17 @@ def test_tests_within_a_bucket_move_no_more_rows(series):
     span = ("2024-01-01 00:00", "2024-01-01 01:00", "1h")
     tested = summarize(series, *span, where=F.col("_v") >= 0, test_every="10m")
     assert exchanges(tested) == exchanges(summarize(series, *span))
+
+
+def test_ranges_read_the_readings_once(spark, tmp_path):
+    path = str(tmp_path / "readings")
+    make_readings(spark, [("A", "2023-12-01 00:00", 1.0, True), ("A", "2024-01-01 00:00", 1.0, True), ("A", "2024-01-02 00:30", 3.0, True),
+                          ("B", "2024-01-02 00:00", 9.0, True)]).write.parquet(path)
+    bounds = spark.createDataFrame([("S1", "A", ts("2024-01-02"), ts("2024-01-02 01:00"))],
+                                   "server string, tag string, range_start timestamp, range_end timestamp")
+    out = summarize(spark.read.parquet(path), end="2024-01-02 01:00", interval="1h", bounds=bounds)
+    assert [(r["tag"], r["avg"]) for r in out.collect()] == [("A", 2.0)]
+    assert not any(path in f for f in out.inputFiles())
+    starts = spark.createDataFrame([("S1", "A", ts("2024-01-02"))], "server string, tag string, _blo timestamp")
+    needed = needed_readings(spark.read.parquet(path), starts.withColumn("_blo", F.unix_micros("_blo")))
+    assert {(r["tag"], r["ts"].day) for r in needed.collect()} == {("A", 1), ("A", 2)} and needed.count() == 2
