@@ -50,3 +50,15 @@ def test_rows_meet_before_they_are_widened(spark):
     plan = reshape.to_wide(long, ("file",))._jdf.queryExecution().executedPlan().toString()
     moved = plan[:plan.rindex("pivotfirst")].count("Exchange hashpartitioning(file")
     assert "pivotfirst" in plan and "REPARTITION_BY_COL" in plan[plan.rindex("pivotfirst"):] and moved <= 1
+
+
+def test_wide_rows_are_shared_out_by_their_size(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "TASK_BYTES", 200)
+    long = spark.createDataFrame([("f", dt.datetime(2024, 1, 1 + d), i, f"t{i}", "Avg", f"t{i}", float(i))
+                                  for i in range(25) for d in range(7)],
+                                 "file string, bucket_ts timestamp, ordinal int, tag string, statistic string, "
+                                 "column_name string, value double")
+    wide = reshape.to_wide(long, ("file",))
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert ", 7), REPARTITION_BY_NUM" in plan and "SortMergeJoin" not in plan
+    assert [r["25"] for r in wide.collect()] == [24.0] * 7
