@@ -54,3 +54,12 @@ def test_hot_tag_is_split_below_a_day_when_all_time_is_read(spark):
     cols = ["tag", "_t", "_next_t"]
     assert sorted(map(tuple, split.select(*cols).collect()), key=str) == \
         sorted(map(tuple, successive_samples(df, chunk="30d").select(*cols).collect()), key=str)
+
+
+def test_samples_beside_the_range_need_no_pass_of_their_own(spark, tmp_path):
+    spark.createDataFrame(_rows(), SCHEMA).write.parquet(str(tmp_path / "rows"))
+    lo, hi = (F.lit(instant_micros(BASE + dt.timedelta(hours=h))) for h in (2, 8))
+    seq = sample_sequence(spark.read.parquet(str(tmp_path / "rows")), lo=lo, hi=hi, chunk_unit_us=HOUR, look_ahead=True)
+    assert seq._jdf.queryExecution().optimizedPlan().toString().count("received_at") == 2
+    cold = [r["_t"] for r in seq.where("tag = 'COLD'").orderBy("_t").collect()]
+    assert cold == [instant_micros(BASE + dt.timedelta(minutes=37 * i)) for i in range(3, 12)]
