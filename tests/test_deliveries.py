@@ -75,6 +75,35 @@ def test_grown_slice_is_sent_again(spark, solar, tmp_path):
     assert last(second) == last(clean) == {"P.INV1.KW": "2024-01-06 23:50:00"}
 
 
+def summarised(spark, run):
+    """The saved buckets of a run's summaries."""
+    return [str(r["bucket_ts"]) for r in spark.read.parquet(os.path.join(run.run_dir, "summaries")).collect()]
+
+
+def test_rerun_summarises_only_what_is_missing(spark, solar, tmp_path):
+    def refuse_first(path):
+        if "_202401010000_" in os.path.basename(path):
+            raise OSError("refused")
+
+    args = dict(state_dir=str(tmp_path), attempts=1)
+    first = ex.run_export(spark, *solar, spark.createDataFrame([], LOG), None, ex.SOLAR, "2024-01-07", copy=refuse_first, **args)
+    again = ex.run_export(spark, *solar, first.checkpoints, None, ex.SOLAR, "2024-01-07", copy=lambda path: None, **args)
+    assert len(summarised(spark, first)) == 6 * 144
+    assert len(summarised(spark, again)) == 4 * 144 and max(summarised(spark, again)) == "2024-01-04 23:50:00"
+    assert again.values.count() == 6 * 144
+
+
+def test_files_are_filled_from_one_row_per_covered_bucket(spark, tmp_path):
+    readings = make_readings(spark, [("W.MAST.WS", "2024-01-02 12:00", 5.0, True), ("W.MAST.WS", "2024-01-02 13:00", 0.0, False)])
+    run = ex.run_export(spark, readings, wind_cells(spark), catalog(spark, "W.MAST.WS"), spark.createDataFrame([], LOG), None,
+                        ex.TURBINES, "2024-01-03", state_dir=str(tmp_path))
+    assert len(summarised(spark, run)) == 6
+    files_of = {r["asset"]: (r["n_rows"], r["n_columns"], r["file"]) for r in run.manifest.collect()}
+    assert {k: v[:2] for k, v in files_of.items()} == {"T1": (288, 4), "T2": (288, 4)}
+    cells = read_delivered(spark, os.path.join(run.run_dir, "staging"))
+    assert all(r["complete"] for r in compare_delivered(run.values, cells).collect())
+
+
 def test_rewound_checkpoint_is_sent_again(spark, solar, tmp_path):
     none = spark.createDataFrame([], LOG)
     run = ex.run_export(spark, *solar, none, None, ex.SOLAR, "2024-01-07", state_dir=str(tmp_path))
